@@ -74,14 +74,14 @@ def classifier_summary(model: M.Model, df: DataFrame) -> dict:
     return out
 
 
-def regression_summary(model: M.Model, df: DataFrame, median: str = "exact", accuracy: int = 10_000) -> dict:
+def regression_summary(model: M.Model, df: DataFrame, median: str | None = "exact", accuracy: int = 10_000) -> dict:
     """The six regression metrics of ``model`` on ``df``.
 
     With e = y - prediction: ``r2_score`` is 1 - mean(e^2)/var(y) and
     ``explained_variance`` 1 - var(e)/var(y), both with divisor n; the log
     error uses log(1 + max(v, 0)).  ``median='approx'`` takes the median
     absolute error from ``percentile_approx`` (rank error about n/accuracy)
-    instead of the exact order statistic.
+    instead of the exact order statistic; ``median=None`` skips it.
     """
     label = M._resolve(df, model.label)
     rows = df.where(F.col(label).isNotNull())
@@ -103,8 +103,10 @@ def regression_summary(model: M.Model, df: DataFrame, median: str = "exact", acc
     n = int(r["n"])
     if median == "approx":
         med = float(r["med"]) if r["med"] is not None else None
-    else:
+    elif median == "exact":
         med = exact_median(scored, F.abs(e), n)
+    else:
+        med = None
     var_y = r["var_y"]
 
     def _explained(v):
