@@ -203,3 +203,32 @@ def bike_trips_load(spark: SparkSession, base: str) -> DataFrame:
     job.store.write_table(unknown.withColumn("reason", F.lit("unknown_start_station")), "bike_trips_quarantine")
     job.store.write_table(clean, "bike_trips_clean")
     return job.store.read_table("bike_trips_clean")
+
+
+# ---------------------------------------------------------------------------
+# reference SQL (DuckDB, over views named after the tables) for the
+# relational jobs above; the tests compare each job with its statement
+# ---------------------------------------------------------------------------
+
+BUSIEST_STATION_SQL = """
+SELECT start_station_name
+FROM bike_trips
+WHERE start_time >= TIMESTAMPTZ '2019-01-01 00:00:00+00' AND start_time < TIMESTAMPTZ '2020-01-01 00:00:00+00'
+GROUP BY start_station_name
+ORDER BY COUNT(*) DESC, start_station_name
+LIMIT 1
+"""
+
+BIKE_TRIPS_LOAD_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips),
+spelling AS (
+  SELECT trim(subscriber_type) AS s, lower(trim(subscriber_type)) AS k, COUNT(*) AS n
+  FROM t WHERE subscriber_type IS NOT NULL GROUP BY 1, 2),
+best AS (
+  SELECT k, s AS rider_type FROM (
+    SELECT k, s, ROW_NUMBER() OVER (PARTITION BY k ORDER BY n DESC, s) AS r FROM spelling) WHERE r = 1)
+SELECT t.trip_id, t.start_time, t.start_station_id, trim(t.start_station_name) AS start_station_name,
+       st.address, b.rider_type, t.duration_minutes
+FROM t JOIN bike_stations st ON t.start_station_id = st.station_id
+LEFT JOIN best b ON lower(trim(t.subscriber_type)) = b.k
+"""

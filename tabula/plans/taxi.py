@@ -244,3 +244,77 @@ def rides_load(spark: SparkSession, base: str) -> DataFrame:
     job.store.write_table(bad, "rides_quarantine")
     job.store.write_table(clean, "rides", partition_by=["pickup_month"])
     return job.store.read_table("rides").select(*rides.columns, "duration_seconds")
+
+
+# ---------------------------------------------------------------------------
+# reference SQL (DuckDB, over views named after the tables) for the
+# relational jobs above; the tests compare each job with its statement
+# ---------------------------------------------------------------------------
+
+RIDES_PER_MONTH_SQL = """
+SELECT date_trunc('month', timezone('UTC', pickup_datetime)) AS month, COUNT(*) AS trips
+FROM taxi_rides GROUP BY 1 ORDER BY 1
+"""
+
+SPEED_BY_HOUR_SQL = """
+WITH r AS (
+  SELECT timezone('UTC', pickup_datetime) AS pickup, trip_distance,
+         FLOOR(epoch(dropoff_datetime) - epoch(pickup_datetime)) AS seconds
+  FROM taxi_rides
+  WHERE trip_distance > 0 AND fare_amount / trip_distance BETWEEN 2 AND 10
+    AND dropoff_datetime > pickup_datetime)
+SELECT CAST(hour(pickup) AS BIGINT) AS hour, ROUND(AVG(trip_distance / seconds) * 3600, 1) AS speed
+FROM r
+WHERE year(pickup) = 2015 AND seconds > 0
+GROUP BY 1 ORDER BY 1
+"""
+
+FARE_TRAINING_SET_SQL = """
+SELECT tolls_amount + fare_amount AS total_fare,
+       ['Sun', 'Mon', 'Tues', 'Wed', 'Thurs', 'Fri', 'Sat'][dayofweek(timezone('UTC', pickup_datetime)) + 1]
+         AS dayofweek,
+       CAST(hour(timezone('UTC', pickup_datetime)) AS BIGINT) AS hourofday,
+       pickup_longitude AS pickuplon, pickup_latitude AS pickuplat,
+       dropoff_longitude AS dropofflon, dropoff_latitude AS dropofflat,
+       passenger_count AS passengers
+FROM taxi_rides
+WHERE trip_distance > 0 AND fare_amount > 0
+  AND CAST('0x' || substr(md5(strftime(timezone('UTC', pickup_datetime), '%Y-%m-%d %H:%M:%S')), 1, 15) AS BIGINT)
+      % 1000 = 1
+"""
+
+FARE_PROFILE_SQL = """
+SELECT COUNT(fare_amount) AS num_fares, MIN(fare_amount) AS low_fare, MAX(fare_amount) AS high_fare,
+       AVG(fare_amount) AS avg_fare, STDDEV_SAMP(fare_amount) AS stddev
+FROM taxi_rides
+WHERE trip_distance > 0 AND fare_amount BETWEEN 6 AND 200
+"""
+
+FARE_PROFILE_IN_BOX_SQL = """
+SELECT COUNT(fare_amount) AS num_fares, MIN(fare_amount) AS low_fare, MAX(fare_amount) AS high_fare,
+       AVG(fare_amount) AS avg_fare, STDDEV_SAMP(fare_amount) AS stddev
+FROM taxi_rides
+WHERE trip_distance > 0 AND fare_amount BETWEEN 6 AND 200
+  AND pickup_longitude > -75 AND pickup_longitude < -73 AND dropoff_longitude > -75 AND dropoff_longitude < -73
+  AND pickup_latitude > 40 AND pickup_latitude < 42 AND dropoff_latitude > 40 AND dropoff_latitude < 42
+"""
+
+RIDES_QUARANTINE_REPORT_SQL = """
+WITH ruled AS (
+  SELECT CASE
+    WHEN NOT (dropoff_datetime > pickup_datetime) THEN 'dropoff_not_after_pickup'
+    WHEN NOT (trip_distance > 0) THEN 'distance_not_positive'
+    WHEN NOT (fare_amount > 0) THEN 'fare_not_positive'
+    WHEN NOT (pickup_longitude > -75 AND pickup_longitude < -73 AND dropoff_longitude > -75
+              AND dropoff_longitude < -73 AND pickup_latitude > 40 AND pickup_latitude < 42
+              AND dropoff_latitude > 40 AND dropoff_latitude < 42) THEN 'outside_box'
+    ELSE 'valid' END AS rule
+  FROM taxi_rides),
+names(rule, pos) AS (VALUES ('dropoff_not_after_pickup', 0), ('distance_not_positive', 1),
+                            ('fare_not_positive', 2), ('outside_box', 3), ('valid', 4)),
+counts AS (SELECT rule, COUNT(*) AS rides FROM ruled GROUP BY rule)
+SELECT n.rule, COALESCE(c.rides, 0) AS rides,
+       COALESCE(c.rides, 0) / (SELECT COUNT(*) FROM taxi_rides) AS share
+FROM names n LEFT JOIN counts c USING (rule)
+ORDER BY n.pos
+"""

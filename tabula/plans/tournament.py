@@ -336,3 +336,79 @@ def team_stats_check(spark: SparkSession, base: str) -> DataFrame:
     job.store.write_table(tagged.where(F.col("__n") > 1).drop("__n"), "team_stats_quarantine")
     job.store.write_table(tagged.where(F.col("__n") == 1).drop("__n"), "team_stats_checked")
     return job.store.read_table("team_stats_checked").select(*stats.columns)
+
+
+# ---------------------------------------------------------------------------
+# reference SQL (DuckDB, over views named after the tables) for the
+# relational jobs above; the tests compare each job with its statement
+# ---------------------------------------------------------------------------
+
+GAMES_PER_SEASON_SQL = """
+SELECT season, COUNT(*) AS games_per_tournament FROM tourney_games GROUP BY season ORDER BY season
+"""
+
+TEAM_GAME_ROWS_SQL = """
+SELECT season, round, days_from_epoch, game_date, day, 'win' AS label,
+       win_seed AS seed, win_market AS market, win_name AS name, win_alias AS alias,
+       win_school_ncaa AS school_ncaa, lose_seed AS opponent_seed, lose_market AS opponent_market,
+       lose_name AS opponent_name, lose_alias AS opponent_alias, lose_school_ncaa AS opponent_school_ncaa
+FROM tourney_games
+UNION ALL
+SELECT season, round, days_from_epoch, game_date, day, 'loss' AS label,
+       lose_seed, lose_market, lose_name, lose_alias, lose_school_ncaa,
+       win_seed, win_market, win_name, win_alias, win_school_ncaa
+FROM tourney_games
+"""
+
+MATCHUP_TRAINING_SET_SQL = f"""
+WITH pairs AS (
+  SELECT season, label, seed, school_ncaa, opponent_seed, opponent_school_ncaa
+  FROM ({TEAM_GAME_ROWS_SQL}) WHERE season >= 2014
+  UNION ALL
+  SELECT season, label, seed, school_ncaa, opponent_seed, opponent_school_ncaa FROM tourney_results)
+SELECT p.season, p.label, p.seed, p.school_ncaa,
+       t.pace_rank, t.poss_40min, t.pace_rating, t.efficiency_rank, t.pts_100poss, t.efficiency_rating,
+       p.opponent_seed, p.opponent_school_ncaa,
+       o.pace_rank AS opp_pace_rank, o.poss_40min AS opp_poss_40min, o.pace_rating AS opp_pace_rating,
+       o.efficiency_rank AS opp_efficiency_rank, o.pts_100poss AS opp_pts_100poss,
+       o.efficiency_rating AS opp_efficiency_rating,
+       o.pace_rank - t.pace_rank AS pace_rank_diff, o.poss_40min - t.poss_40min AS pace_stat_diff,
+       o.pace_rating - t.pace_rating AS pace_rating_diff, o.efficiency_rank - t.efficiency_rank AS eff_rank_diff,
+       o.pts_100poss - t.pts_100poss AS eff_stat_diff, o.efficiency_rating - t.efficiency_rating AS eff_rating_diff
+FROM pairs p
+LEFT JOIN team_stats t ON p.school_ncaa = t.team AND p.season = t.season
+LEFT JOIN team_stats o ON p.opponent_school_ncaa = o.team AND p.season = o.season
+"""
+
+TOP_SEEDS_SQL = """
+SELECT school_ncaa, seed, region FROM tourney_seeds WHERE seed = 1
+"""
+
+ALL_MATCHUPS_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS label, a.school_ncaa AS team_school_ncaa, a.seed AS team_seed,
+       b.school_ncaa AS opp_school_ncaa, b.seed AS opp_seed
+FROM tourney_seeds a JOIN tourney_seeds b ON a.school_ncaa <> b.school_ncaa
+"""
+
+BRACKET_FEATURES_SQL = f"""
+WITH s AS (SELECT * FROM team_stats WHERE season = 2018)
+SELECT m.label, CAST(2019 AS BIGINT) AS season, m.team_seed AS seed, m.team_school_ncaa AS school_ncaa,
+       t.pace_rank, t.poss_40min, t.pace_rating, t.efficiency_rank, t.pts_100poss, t.efficiency_rating,
+       m.opp_seed AS opponent_seed, m.opp_school_ncaa AS opponent_school_ncaa,
+       o.pace_rank AS opp_pace_rank, o.poss_40min AS opp_poss_40min, o.pace_rating AS opp_pace_rating,
+       o.efficiency_rank AS opp_efficiency_rank, o.pts_100poss AS opp_pts_100poss,
+       o.efficiency_rating AS opp_efficiency_rating,
+       o.pace_rank - t.pace_rank AS pace_rank_diff, o.poss_40min - t.poss_40min AS pace_stat_diff,
+       o.pace_rating - t.pace_rating AS pace_rating_diff, o.efficiency_rank - t.efficiency_rank AS eff_rank_diff,
+       o.pts_100poss - t.pts_100poss AS eff_stat_diff, o.efficiency_rating - t.efficiency_rating AS eff_rating_diff
+FROM ({ALL_MATCHUPS_SQL}) m
+LEFT JOIN s t ON m.team_school_ncaa = t.team
+LEFT JOIN s o ON m.opp_school_ncaa = o.team
+"""
+
+TEAM_STATS_CHECK_SQL = """
+SELECT season, team_id, team, conf_name, poss_40min, pace_rank, pace_rating, pts_100poss, efficiency_rank,
+       efficiency_rating
+FROM (SELECT *, COUNT(*) OVER (PARTITION BY season, team_id) AS n FROM team_stats)
+WHERE n = 1
+"""

@@ -422,3 +422,81 @@ def model_warm_start(spark: SparkSession, base: str) -> DataFrame:
     continued = M.warm_start(stored, rows, features=RICH_FEATURES)
     job.save(continued)
     return job.weights(M.load_model(job.store, RETURN_RICH_MODEL))
+
+
+# ---------------------------------------------------------------------------
+# reference SQL (DuckDB, over views named after the tables) for the
+# relational jobs above; the tests compare each job with its statement
+# ---------------------------------------------------------------------------
+
+CONVERSION_RATE_SQL = """
+SELECT COUNT(DISTINCT fullVisitorId) AS total_visitors,
+       COUNT(DISTINCT CASE WHEN totals.transactions IS NOT NULL THEN fullVisitorId END) AS total_purchasers,
+       COUNT(DISTINCT CASE WHEN totals.transactions IS NOT NULL THEN fullVisitorId END)
+         / COUNT(DISTINCT fullVisitorId) AS conversion_rate
+FROM web_sessions
+"""
+
+TOP_PRODUCTS_SQL = """
+WITH hit AS (SELECT unnest(hits) AS h FROM web_sessions),
+     product AS (SELECT unnest(h.product) AS p FROM hit)
+SELECT p.v2ProductName AS v2ProductName, p.v2ProductCategory AS v2ProductCategory,
+       SUM(p.productQuantity) AS units_sold,
+       CAST((SUM(p.localProductRevenue) + 5000) // 10000 AS DOUBLE) / 100 AS revenue
+FROM product
+GROUP BY 1, 2
+ORDER BY revenue DESC NULLS LAST, 1, 2
+LIMIT 5
+"""
+
+HITS_FLATTEN_SQL = """
+WITH hit AS (SELECT fullVisitorId, visitId, date, unnest(hits) AS h FROM web_sessions),
+     product AS (SELECT fullVisitorId, visitId, date, h.hitNumber AS hitNumber,
+                        TRY_CAST(h.eCommerceAction.action_type AS BIGINT) AS action_type,
+                        unnest(h.product) AS p FROM hit)
+SELECT fullVisitorId, visitId, date, hitNumber, action_type,
+       p.v2ProductName AS v2ProductName, p.v2ProductCategory AS v2ProductCategory,
+       p.productQuantity AS productQuantity, p.localProductRevenue AS localProductRevenue
+FROM product
+"""
+
+SESSIONS_PER_SHARD_SQL = """
+SELECT table_suffix, COUNT(*) AS sessions, COUNT(DISTINCT fullVisitorId) AS visitors
+FROM web_sessions
+WHERE table_suffix BETWEEN '20160801' AND '20170631'
+GROUP BY table_suffix
+ORDER BY table_suffix
+"""
+
+VISITOR_LABELS_SQL = """
+SELECT fullVisitorId,
+       CAST(MAX(CASE WHEN totals.transactions > 0 AND totals.newVisits IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+         AS will_buy_on_return_visit
+FROM web_sessions
+GROUP BY fullVisitorId
+"""
+
+RETURN_BUYERS_SQL = f"""
+SELECT will_buy_on_return_visit, COUNT(*) AS total_visitors
+FROM ({VISITOR_LABELS_SQL})
+GROUP BY 1
+ORDER BY 1
+"""
+
+FIRST_VISIT_FEATURES_SQL = f"""
+SELECT COALESCE(s.totals.bounces, 0) AS bounces, COALESCE(s.totals.timeOnSite, 0) AS time_on_site,
+       l.will_buy_on_return_visit
+FROM web_sessions s JOIN ({VISITOR_LABELS_SQL}) l USING (fullVisitorId)
+WHERE s.totals.newVisits = 1
+ORDER BY time_on_site DESC, will_buy_on_return_visit DESC, bounces
+LIMIT 10
+"""
+
+ECOMMERCE_PROGRESS_SQL = """
+WITH hit AS (
+  SELECT fullVisitorId || CAST(visitId AS VARCHAR) AS unique_session_id, unnest(hits) AS h
+  FROM web_sessions WHERE totals.newVisits = 1)
+SELECT unique_session_id, MAX(TRY_CAST(h.eCommerceAction.action_type AS BIGINT)) AS latest_ecommerce_progress
+FROM hit
+GROUP BY unique_session_id
+"""
