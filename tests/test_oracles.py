@@ -38,8 +38,6 @@ JOBS = {
 
 ORDERED = {"rides_per_month", "speed_by_hour", "games_per_season", "sessions_per_shard", "top_products",
            "rides_quarantine_report", "return_buyers"}
-# Ties at the cut of a top-k make several answers right; compare those as sets of
-# the sort keys only.
 DATASETS = ["sf0.01", "odd"]
 
 
@@ -54,7 +52,10 @@ def test_job_matches_sql(spark, name, folder):
     if not os.path.exists(base):
         pytest.skip(f"no {folder} tables")
     if name == "bracket_features" and folder == "odd":
-        pytest.skip("the odd tables carry doubled team-season records, which this job rejects")
+        # the odd tables hold an entrant with two 2018 records: the job must refuse
+        with pytest.raises(ValueError, match="several statistics records"):
+            JOBS[name](spark, base)
+        return
     got = JOBS[name](spark, base)
     expected = duck(base).execute(ORACLES[name]).fetchall()
     actual = got.collect()
