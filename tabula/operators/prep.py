@@ -224,3 +224,18 @@ def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]], reason: str
     """(valid rows, quarantined rows with the first failed rule in ``reason``)."""
     tagged = df.withColumn(reason, first_failed_rule(rules))
     return tagged.where(F.col(reason).isNull()).drop(reason), tagged.where(F.col(reason).isNotNull())
+
+
+def distinct_for_layout(df: DataFrame, layout: str, spread: Sequence[str], files_per_value: int = 1) -> DataFrame:
+    """Drop exact repeats with the one shuffle that also lays rows out for a
+    write partitioned by ``layout``.
+
+    Rows are hash-partitioned on ``layout`` and a salt taken from ``spread``
+    columns of the row itself; that partitioning already clusters equal rows,
+    so the de-duplication needs no second exchange, and each task then writes
+    one file per ``layout`` value it holds.  ``files_per_value`` spreads a
+    large or hot value over that many tasks.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(files_per_value))
+    keyed = df.withColumn("__part", salt)
+    return keyed.repartition(layout, "__part").dropDuplicates().drop("__part")

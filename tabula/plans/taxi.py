@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from tabula.functions.columns import DAY_NAMES_LONG, hash_bucket, round_half_away, utc_year_range
 from tabula.operators import metrics as MET
 from tabula.operators import model as M
-from tabula.operators.prep import calendar_features, column_profile, distance_features, split_valid, within_box
+from tabula.operators.prep import (
+    calendar_features,
+    column_profile,
+    distance_features,
+    distinct_for_layout,
+    split_valid,
+    within_box,
+)
 from tabula.plans.common import Job
 
 FARE_MODEL = "fare_model"
@@ -226,7 +233,7 @@ def rides_quarantine_report(spark: SparkSession, base: str) -> DataFrame:
     ).orderBy("pos").drop("pos")
 
 
-def rides_load(spark: SparkSession, base: str) -> DataFrame:
+def rides_load(spark: SparkSession, base: str, files_per_month: int = 1) -> DataFrame:
     """Load rides into a clean table partitioned by pick-up month.
 
     Invalid rides go to the ``rides_quarantine`` table with the first failed
@@ -236,14 +243,15 @@ def rides_load(spark: SparkSession, base: str) -> DataFrame:
     job = Job(spark, base)
     rides = _rides(job)
     valid, bad = split_valid(rides, ride_rules(), "rule")
-    clean = valid.dropDuplicates().select(
+    timed = valid.select(
         "*",
         whole_seconds("pickup_datetime", "dropoff_datetime").alias("duration_seconds"),
         F.date_format("pickup_datetime", "yyyy-MM").alias("pickup_month"),
     )
+    clean = distinct_for_layout(timed, "pickup_month", ["pickup_datetime", "vendor_id"], files_per_month)
     job.store.write_table(bad, "rides_quarantine")
     job.store.write_table(clean, "rides", partition_by=["pickup_month"])
-    return job.store.read_table("rides").select(*rides.columns, "duration_seconds")
+    return job.store.read_table("rides", clean.schema).select(*rides.columns, "duration_seconds")
 
 
 # ---------------------------------------------------------------------------

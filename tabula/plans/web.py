@@ -500,3 +500,48 @@ SELECT unique_session_id, MAX(TRY_CAST(h.eCommerceAction.action_type AS BIGINT))
 FROM hit
 GROUP BY unique_session_id
 """
+
+
+# ---------------------------------------------------------------------------
+# loading
+# ---------------------------------------------------------------------------
+
+def is_day(column: str) -> Column:
+    """Eight digits that name a real calendar day ('20170631' does not)."""
+    parsed = F.try_to_timestamp(F.col(column), F.lit("yyyyMMdd"))
+    return F.col(column).rlike("^[0-9]{8}$") & (F.date_format(parsed, "yyyyMMdd") == F.col(column))
+
+
+def session_rules() -> list[tuple[str, Column]]:
+    """(reason, test a valid session passes), in checking order."""
+    return [
+        ("date_not_a_day", is_day("date")),
+        ("shard_not_a_day", is_day("table_suffix")),
+        ("shard_before_date", F.col("table_suffix") >= F.col("date")),
+    ]
+
+
+def sessions_load(
+    spark: SparkSession, base: str, shards: list[str] | None = None, files_per_shard: int = 1
+) -> DataFrame:
+    """Load the daily export shards into one clean session table.
+
+    Rows whose date or shard is not a real day, or whose shard precedes its
+    date, go to the ``sessions_quarantine`` table with a reason.  Exact repeats
+    (nested values included) are kept once.  Both tables are partitioned by
+    ``table_suffix`` and each load replaces only the shards it carries, so a
+    load of all shards, a load shard by shard in any order, and a rerun after
+    a stop all leave the same table.  Late rows stay under their own shard.
+    ``files_per_shard`` spreads each shard over that many writing tasks.
+    """
+    job = Job(spark, base)
+    sessions = _sessions(job)
+    if shards is not None:
+        sessions = sessions.where(F.col("table_suffix").isin(list(shards)))
+    from tabula.operators.prep import distinct_for_layout, split_valid
+
+    valid, bad = split_valid(sessions, session_rules(), "reason")
+    clean = distinct_for_layout(valid, "table_suffix", ["fullVisitorId", "visitId"], files_per_shard)
+    job.store.write_table(bad, "sessions_quarantine", partition_by=["table_suffix"], replace_partitions=True)
+    job.store.write_table(clean, "sessions", partition_by=["table_suffix"], replace_partitions=True)
+    return job.store.read_table("sessions", sessions.schema).select(*sessions.columns)

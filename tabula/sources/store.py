@@ -76,8 +76,13 @@ class Store:
         writer.parquet(path)
         return path
 
-    def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+    def read_table(self, name: str, schema=None) -> DataFrame:
+        """Read table ``name``; pass ``schema`` for a partitioned table so its
+        partition column keeps its declared type instead of an inferred one."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.table_path(name))
 
     def has_table(self, name: str) -> bool:
         try:
