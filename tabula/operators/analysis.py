@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,14 @@ def lift_at_fraction(
     of the tie key), so the part of the cut group inside the top set is exact.
     """
     rows = scored.select(F.col(score).cast("double").alias("s"), F.col(tie_key).alias("t"),
-                         F.col(label).cast("long").alias("y"))
+                         F.col(label).cast("long").alias("y")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _lift(spark, rows, fraction)
+    finally:
+        rows.unpersist()
+
+
+def _lift(spark: SparkSession, rows: DataFrame, fraction: float) -> DataFrame:
     total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos")).first()
     n, pos = int(total["n"]), int(total["pos"] or 0)
     schema = "top_rows long, hit_rate double, reach double, base_rate double, lift double"

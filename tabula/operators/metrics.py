@@ -9,6 +9,7 @@ order statistic for the median absolute error.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,15 @@ def classifier_summary(model: M.Model, df: DataFrame) -> dict:
     rows = df.where(F.col(label).isNotNull())
     y = F.when(F.col(label) == M._typed_literal(model.positive, model.label_type), 1.0).otherwise(0.0)
     scored = rows.select(y.alias("__y"), M.positive_probability(model, rows).alias("__p"))
+    # two numbers per row, read by the counts and again by the AUC
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _classifier_values(scored)
+    finally:
+        scored.unpersist()
+
+
+def _classifier_values(scored: DataFrame) -> dict:
     clipped = F.least(F.greatest(F.col("__p"), F.lit(EPS)), F.lit(1 - EPS))
     pred = F.col("__p") > 0.5
     pos = F.col("__y") == 1.0
@@ -87,6 +97,15 @@ def regression_summary(model: M.Model, df: DataFrame, median: str | None = "exac
     rows = df.where(F.col(label).isNotNull())
     y = F.col(label).cast("double")
     scored = rows.select(y.alias("y"), M.margin(model, rows).alias("p"))
+    # two numbers per row, read by the aggregation and again by the median search
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _regression_values(scored, median, accuracy)
+    finally:
+        scored.unpersist()
+
+
+def _regression_values(scored: DataFrame, median: str | None, accuracy: int) -> dict:
     e = F.col("y") - F.col("p")
     sle = F.pow(F.log1p(F.greatest(F.col("y"), F.lit(0.0))) - F.log1p(F.greatest(F.col("p"), F.lit(0.0))), 2)
     aggs = [

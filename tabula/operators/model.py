@@ -414,25 +414,27 @@ def fit(
     for f in features:
         _resolve(df, f.name)
     label_type = _label_type(df.schema[label].dataType)
-    train = df.where(F.col(label).isNotNull())
-    rows, fills, vocab, label_values = _statistics(train, label, features, max_vocabulary)
-    if rows == 0:
-        raise ModelError(f"no training rows for model {name!r}")
-    classes = _classes(label_values, label_type) if model_type == LOGISTIC else None
-    encoded = _encoded(train, features, vocab, fills, [_label_column(label, model_type, label_type, classes)])
-    width = sum(1 for f in features if f.kind == NUMERIC) + sum(len(v) for v in vocab.values())
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+    needed = [label] + [_resolve(df, f.name) for f in features]
+    # only the label and feature columns are kept, once, for the statistics
+    # pass and the solver's passes
+    train = df.where(F.col(label).isNotNull()).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        rows, fills, vocab, label_values = _statistics(train, label, features, max_vocabulary)
+        if rows == 0:
+            raise ModelError(f"no training rows for model {name!r}")
+        classes = _classes(label_values, label_type) if model_type == LOGISTIC else None
+        encoded = _encoded(train, features, vocab, fills, [_label_column(label, model_type, label_type, classes)])
+        width = sum(1 for f in features if f.kind == NUMERIC) + sum(len(v) for v in vocab.values())
         if model_type == LINEAR:
             solver = "normal" if width <= MAX_NORMAL_WIDTH else "l-bfgs"
             fitted = LinearRegression(solver=solver, regParam=reg, standardization=True).fit(encoded)
         else:
             fitted = LogisticRegression(
-                family="binomial", regParam=reg, standardization=True, maxIter=100, tol=1e-6
+                family="binomial", regParam=reg, standardization=True, maxIter=100, tol=1e-5
             ).fit(encoded)
         coefficients, intercept = fitted.coefficients.toArray(), fitted.intercept
     finally:
-        encoded.unpersist()
+        train.unpersist()
     numeric_weights, category_weights, b = _unpack(features, vocab, coefficients, intercept)
     return Model(
         name=name, model_type=model_type, label=label, label_type=label_type, features=list(features),
@@ -446,7 +448,7 @@ def warm_start(
     df: DataFrame,
     features: list[Feature] | None = None,
     max_iter: int = 25,
-    tol: float = 1e-6,
+    tol: float = 1e-5,
     reg: float = LOGISTIC_REG,
 ) -> Model:
     """Continue fitting a stored classifier on new rows, starting from its weights.
@@ -454,7 +456,8 @@ def warm_start(
     The features (names and kinds) must equal the stored ones.  Each step is
     one Newton (IRLS) step: the working response and weights come from the
     current coefficients as column expressions, and MLlib's distributed
-    normal-equation solver returns the next coefficients.  Category values
+    normal-equation solver returns the next coefficients.  Steps stop when no
+    weight moves by more than ``tol`` relative to the largest weight.  Category values
     new in these rows join the model starting from weight 0.
     """
     if model.model_type != LOGISTIC:
@@ -522,8 +525,10 @@ def _newton(current: Model, base: DataFrame, vocab, max_iter: int, tol: float, r
             + [abs(w - w0) for k in category_weights
                for (_, w), (_, w0) in zip(category_weights[k], current.category_weights[k])]
         )
+        scale = max([1.0, abs(b)] + [abs(w) for w in numeric_weights.values()]
+                    + [abs(w) for k in category_weights for _, w in category_weights[k]])
         current.intercept, current.numeric_weights, current.category_weights = b, numeric_weights, category_weights
-        if change < tol:
+        if change < tol * scale:
             break
     return current
 

@@ -35,60 +35,72 @@ def kth_key(df: DataFrame, key: Column, k: int):
 
     Raises ``ValueError`` if ``k`` is outside ``[1, row count]``.
     """
-    if k < 1:
-        raise ValueError(f"rank must be at least 1, got {k}")
+    return kth_keys(df, key, [k])[0]
+
+
+def kth_keys(df: DataFrame, key: Column, ks: list[int]) -> list:
+    """Values of ``key`` at each 1-based rank of ``ks``, sharing one grouping pass."""
     grouped = df.groupBy(key.alias("k")).agg(F.count(F.lit(1)).alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        region = grouped
-        target = k
-        seed = 17
-        while True:
-            size = region.count()
-            if size == 0:
-                raise ValueError(f"rank {k} is beyond the number of rows")
-            if size <= FINAL_CANDIDATES:
-                seen = 0
-                for r in region.orderBy("k").collect():
-                    seen += r["w"]
-                    if seen >= target:
-                        return r["k"]
-                raise ValueError(f"rank {k} is beyond the number of rows")
-            fraction = min(1.0, 8.0 * PIVOTS / size)
-            pivots = [
-                r["k"] for r in region.sample(fraction=fraction, seed=seed).select("k").distinct().orderBy("k").collect()
-            ]
-            seed += 1
-            if len(pivots) > PIVOTS:
-                step = len(pivots) / PIVOTS
-                pivots = [pivots[int(i * step)] for i in range(PIVOTS)]
-            if not pivots:
-                continue
-            bucket = sum((F.col("k") > _literal(p)).cast("int") for p in pivots)
-            counts = {
-                r["b"]: r["n"]
-                for r in region.groupBy(bucket.alias("b")).agg(F.sum("w").alias("n")).collect()
-            }
-            seen = 0
-            chosen = None
-            for b in range(len(pivots) + 1):
-                n = counts.get(b, 0)
-                if seen + n >= target:
-                    chosen = b
-                    break
-                seen += n
-            if chosen is None:
-                raise ValueError(f"rank {k} is beyond the number of rows")
-            target -= seen
-            region = region.where(bucket == chosen)
+        out = {}
+        for k in sorted(set(ks)):
+            out[k] = _search(grouped, k)
+        return [out[k] for k in ks]
     finally:
         grouped.unpersist()
 
 
+def _search(grouped: DataFrame, k: int):
+    """Key at rank ``k`` among distinct keys ``k`` with row counts ``w``."""
+    if k < 1:
+        raise ValueError(f"rank must be at least 1, got {k}")
+    region = grouped
+    target = k
+    seed = 17
+    while True:
+        size = region.count()
+        if size == 0:
+            raise ValueError(f"rank {k} is beyond the number of rows")
+        if size <= FINAL_CANDIDATES:
+            seen = 0
+            for r in region.orderBy("k").collect():
+                seen += r["w"]
+                if seen >= target:
+                    return r["k"]
+            raise ValueError(f"rank {k} is beyond the number of rows")
+        fraction = min(1.0, 8.0 * PIVOTS / size)
+        pivots = [
+            r["k"] for r in region.sample(fraction=fraction, seed=seed).select("k").distinct().orderBy("k").collect()
+        ]
+        seed += 1
+        if len(pivots) > PIVOTS:
+            step = len(pivots) / PIVOTS
+            pivots = [pivots[int(i * step)] for i in range(PIVOTS)]
+        if not pivots:
+            continue
+        bucket = sum((F.col("k") > _literal(p)).cast("int") for p in pivots)
+        counts = {
+            r["b"]: r["n"]
+            for r in region.groupBy(bucket.alias("b")).agg(F.sum("w").alias("n")).collect()
+        }
+        seen = 0
+        chosen = None
+        for b in range(len(pivots) + 1):
+            n = counts.get(b, 0)
+            if seen + n >= target:
+                chosen = b
+                break
+            seen += n
+        if chosen is None:
+            raise ValueError(f"rank {k} is beyond the number of rows")
+        target -= seen
+        region = region.where(bucket == chosen)
+
+
 def exact_median(df: DataFrame, value: Column, n: int):
     """Exact median of ``value`` over ``n`` non-NULL rows (mean of the two middle values if n is even)."""
     if n == 0:
         return None
     rows = df.where(value.isNotNull())
-    lo = kth_key(rows, value, (n + 1) // 2)
-    hi = lo if n % 2 else kth_key(rows, value, n // 2 + 1)
+    lo, hi = kth_keys(rows, value, [(n + 1) // 2, n // 2 + 1])
     return (float(lo) + float(hi)) / 2.0
