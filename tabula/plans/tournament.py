@@ -108,6 +108,15 @@ def _write_predictions(job: Job, scored: DataFrame, name: str) -> DataFrame:
     return job.store.read_table(name)
 
 
+def _stored_metrics(spark: SparkSession, model: M.Model) -> DataFrame:
+    return MET.metrics_frame(spark, model.metrics or {}, MET.CLASSIFIER_COLUMNS)
+
+
+def seed_eval(spark: SparkSession, base: str) -> DataFrame:
+    """The seed model's hold-out metrics, stored with it at fit time."""
+    return _stored_metrics(spark, seed_model(Job(spark, base)))
+
+
 def seed_predict(spark: SparkSession, base: str) -> DataFrame:
     """Score every team-game of the latest season with the seed model and
     store the predictions table."""
@@ -178,6 +187,11 @@ def stats_train(spark: SparkSession, base: str) -> DataFrame:
     return job.weights(job.save(train_stats_model(job)))
 
 
+def stats_eval(spark: SparkSession, base: str) -> DataFrame:
+    """The statistics model's hold-out metrics, stored with it at fit time."""
+    return _stored_metrics(spark, stats_model(Job(spark, base)))
+
+
 def stats_weights(spark: SparkSession, base: str) -> DataFrame:
     """The statistics model's weights, largest magnitude first."""
     job = Job(spark, base)
