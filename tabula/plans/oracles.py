@@ -1,10 +1,10 @@
-"""Reference SQL of the relational jobs, by job name (DuckDB dialect).
+"""Reference SQL of the relational jobs, by job function name (DuckDB dialect).
 
 Each statement reads views named after the input tables and states what its
 job returns; the tests compare the Spark job with it.
 """
 
-from tabula.plans import bikes, taxi, tournament, web
+from tabula.plans import bikes, relational, taxi, tournament, web
 
 ORACLES: dict[str, str] = {
     "conversion_rate": web.CONVERSION_RATE_SQL,
@@ -30,4 +30,7 @@ ORACLES: dict[str, str] = {
     "team_stats_check": tournament.TEAM_STATS_CHECK_SQL,
     "busiest_station": bikes.BUSIEST_STATION_SQL,
     "bike_trips_load": bikes.BIKE_TRIPS_LOAD_SQL,
+    "table_scan": relational.TABLE_SCAN_SQL,
+    "trips_at_known_stations": relational.TRIPS_AT_KNOWN_STATIONS_SQL,
+    "sharded_scan": relational.SHARDED_SCAN_SQL,
 }

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabula.plans import bikes, taxi, tournament, web
+from tabula.plans import bikes, relational, taxi, tournament, web
 from tabula.plans.oracles import ORACLES
 from tests.conftest import dataset, duck, same_rows
 
@@ -34,10 +34,13 @@ JOBS = {
     "team_stats_check": tournament.team_stats_check,
     "busiest_station": bikes.busiest_station,
     "bike_trips_load": bikes.bike_trips_load,
+    "table_scan": relational.table_scan,
+    "trips_at_known_stations": relational.trips_at_known_stations,
+    "sharded_scan": relational.sharded_scan,
 }
 
 ORDERED = {"rides_per_month", "speed_by_hour", "games_per_season", "sessions_per_shard", "top_products",
-           "rides_quarantine_report", "return_buyers"}
+           "rides_quarantine_report", "return_buyers", "sharded_scan"}
 DATASETS = ["sf0.01", "odd"]
 
 
