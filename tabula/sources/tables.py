@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def table_fingerprint(spark: SparkSession, base: str, name: str) -> str:
+    """Digest of the files that make up table ``name`` right now.
+
+    Built from the file listing Spark already holds for the scan (no data is
+    read).  Spark writers give every rewrite new file names, so a reload,
+    an appended shard or a removed file changes the digest.
+    """
+    files = sorted(read_table(spark, base, name).inputFiles())
+    digest = hashlib.md5()
+    for f in files:
+        digest.update(f.encode())
+        digest.update(b"\n")
+    return f"{len(files)}:{digest.hexdigest()}"
+
+
 def shard_range(df: DataFrame, lo: str, hi: str, column: str = "table_suffix") -> DataFrame:
     """Rows whose shard name lies in ``[lo, hi]``, compared as text.
 

@@ -227,3 +227,29 @@ def test_compare_models_has_one_row_per_model(spark, base):
     assert set(rows) == {"return_train", "return_rich_train", "fare_train", "fare_distance_train",
                          "seed_train", "stats_train"}
     assert rows["fare_train"].roc_auc is None and rows["seed_train"].rmse is None
+
+
+def test_stored_model_is_refitted_when_its_tables_change(spark, scratch):
+    # a private copy of the games table, so a file can be added to it
+    source = spark.read.parquet(dataset("sf0.001") + "/tourney_games.parquet")
+    base = scratch + "/data"
+    source.write.parquet(base + "/tourney_games.parquet")
+
+    def stored_id(job):
+        return [r["model_id"] for r in job.store.model_rows(tournament.SEED_MODEL)
+                .select("model_id").distinct().collect()]
+
+    job = Job(spark, base)
+    first = tournament.seed_model(job)
+    assert first.params["inputs"].keys() == {"tourney_games"}
+    fitted_id = stored_id(job)
+    again = tournament.seed_model(Job(spark, base))
+    assert stored_id(job) == fitted_id
+    assert again.intercept == pytest.approx(first.intercept)
+
+    # one more file in the table: the stored model no longer describes it
+    source.limit(3).write.mode("append").parquet(base + "/tourney_games.parquet")
+    refitted = tournament.seed_model(Job(spark, base))
+    assert stored_id(job) != fitted_id
+    assert refitted.params["inputs"] != first.params["inputs"]
+    assert M.stored_versions(job.store, tournament.SEED_MODEL) == 1
