@@ -53,7 +53,7 @@ def classifier_summary(model: M.Model, df: DataFrame) -> dict:
     """Confusion counts, the six classifier metrics and the row count of ``df``
     scored by ``model``; rows with a NULL label are left out."""
     label = M._resolve(df, model.label)
-    rows = df.where(F.col(label).isNotNull())
+    rows = M.prepare(model, df.where(F.col(label).isNotNull()))
     y = F.when(F.col(label) == M._typed_literal(model.positive, model.label_type), 1.0).otherwise(0.0)
     scored = rows.select(y.alias("__y"), M.positive_probability(model, rows).alias("__p"))
     # two numbers per row, read by the counts and again by the AUC
@@ -94,7 +94,7 @@ def regression_summary(model: M.Model, df: DataFrame, median: str | None = "exac
     instead of the exact order statistic; ``median=None`` skips it.
     """
     label = M._resolve(df, model.label)
-    rows = df.where(F.col(label).isNotNull())
+    rows = M.prepare(model, df.where(F.col(label).isNotNull()))
     y = F.col(label).cast("double")
     scored = rows.select(y.alias("y"), M.margin(model, rows).alias("p"))
     # two numbers per row, read by the aggregation and again by the median search

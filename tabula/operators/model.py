@@ -9,6 +9,14 @@ fit time.  Scoring turns those weights back into a column expression
 prediction runs inside whole-stage code generation, keeps every input column,
 and lets filters and column pruning pass through it.
 
+Spark finds a key in a literal map by scanning the map, so a lookup costs as
+much per row as the map holds.  A category feature with more than
+``MAP_LOOKUP_MAX`` values is therefore scored (and encoded for fitting)
+through a left join with its value table instead: broadcast while the table's
+estimated size is under ``BROADCAST_MAX_BYTES``, a shuffle join on the
+category value beyond that.  ``prepare`` adds those joined columns; ``predict``
+calls it itself.
+
 Decisions that hold for every model:
 
 * Features bind by name, case-insensitively; their order in the input does not
@@ -44,9 +52,14 @@ LINEAR = "linear"
 NUMERIC = "numeric"
 CATEGORY = "category"
 
-# Above this many category values in one model, map-literal scoring and the
-# driver-side coefficient table stop being small; such features need hashing.
-MAX_VOCABULARY = 20_000
+# MLlib returns a model's coefficients as one dense vector on the driver, and
+# the model is held there as plain data; above this many category values in
+# one model a feature must be hashed first.
+MAX_VOCABULARY = 1_000_000
+# Category features with more values than this look them up through a join.
+MAP_LOOKUP_MAX = 128
+# A value table up to this estimated size is broadcast to every task.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 # MLlib's normal-equation solver handles at most this many columns.
 MAX_NORMAL_WIDTH = 4096
 LINEAR_REG = 1e-6
@@ -79,6 +92,8 @@ class Model:
     classes: list | None = None
     metrics: dict | None = None
     params: dict = field(default_factory=dict)
+    # names the joined weight columns of this object's wide features
+    token: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
     # -- introspection ---------------------------------------------------
     @property
@@ -197,8 +212,50 @@ def _from_text(value: str, label_type: str):
 # scoring
 # ---------------------------------------------------------------------------
 
+def is_wide(values: list) -> bool:
+    """True for a category vocabulary looked up through a join."""
+    return len(values) > MAP_LOOKUP_MAX
+
+
+def join_values(df: DataFrame, key: Column, pairs: list[tuple[str, float]], out: str) -> DataFrame:
+    """``df`` with column ``out``: the number paired with ``key``'s value in
+    ``pairs`` (distinct keys), NULL where there is none.  Every row of ``df``
+    is kept once.  The table is broadcast only under ``BROADCAST_MAX_BYTES``
+    (estimated from the key lengths); otherwise both sides shuffle on the key.
+    """
+    schema = T.StructType([
+        T.StructField(f"{out}__key", T.StringType(), False),
+        T.StructField(out, T.DoubleType(), False),
+    ])
+    table = df.sparkSession.createDataFrame(pairs, schema)
+    size = sum(len(k.encode()) + 32 for k, _ in pairs)
+    if size <= BROADCAST_MAX_BYTES:
+        table = F.broadcast(table)
+    probe = f"{out}__probe"
+    keyed = df.withColumn(probe, key)
+    return keyed.join(table, F.col(probe) == F.col(f"{out}__key"), "left").drop(probe, f"{out}__key")
+
+
+def _weight_column(model: Model, name: str) -> str:
+    return f"__w_{model.token}_{name}"
+
+
+def prepare(model: Model, df: DataFrame) -> DataFrame:
+    """``df`` ready for ``margin``: the weight of each wide category feature
+    joined on as a column.  Unchanged for a model without wide features."""
+    for f in model.features:
+        if f.kind == CATEGORY and is_wide(model.category_weights[f.name]):
+            pairs = [(v, float(w)) for v, w in model.category_weights[f.name] if v is not None]
+            key = _category_value(F.col(_resolve(df, f.name)))
+            df = join_values(df, key, pairs, _weight_column(model, f.name))
+    return df
+
+
 def margin(model: Model, df: DataFrame) -> Column:
-    """Linear predictor of ``model`` over ``df``'s columns, as one expression."""
+    """Linear predictor of ``model`` over ``df``'s columns, as one expression.
+
+    A model with wide category features needs ``df = prepare(model, df)`` first.
+    """
     term = F.lit(float(model.intercept))
     for f in model.features:
         col = F.col(_resolve(df, f.name))
@@ -207,18 +264,21 @@ def margin(model: Model, df: DataFrame) -> Column:
             filled = F.coalesce(col.cast("double"), F.lit(float(model.fills.get(f.name, 0.0))))
             term = term + F.lit(w) * filled
             continue
-        null_weight = 0.0
-        pairs: list[Column] = []
-        for value, w in model.category_weights[f.name]:
-            if value is None:
-                null_weight = float(w)
-            else:
-                pairs.extend([F.lit(value), F.lit(float(w))])
+        weights = model.category_weights[f.name]
+        null_weight = next((float(w) for v, w in weights if v is None), 0.0)
         value_col = _category_value(col)
-        looked_up = (
-            F.coalesce(F.try_element_at(F.create_map(*pairs), value_col), F.lit(0.0))
-            if pairs else F.lit(0.0)
-        )
+        if is_wide(weights):
+            joined = _weight_column(model, f.name)
+            if joined not in df.columns:
+                raise ModelError(f"feature {f.name!r} of model {model.name!r} has {len(weights)} values; "
+                                 "score through prepare(model, df)")
+            looked_up = F.coalesce(F.col(joined), F.lit(0.0))
+        else:
+            pairs = [x for v, w in weights if v is not None for x in (F.lit(v), F.lit(float(w)))]
+            looked_up = (
+                F.coalesce(F.try_element_at(F.create_map(*pairs), value_col), F.lit(0.0))
+                if pairs else F.lit(0.0)
+            )
         term = term + F.when(value_col.isNull(), F.lit(null_weight)).otherwise(looked_up)
     return term
 
@@ -248,8 +308,10 @@ def predict(model: Model, df: DataFrame) -> DataFrame:
     The label may be absent, present or all NULL; it is never read.
     """
     out = f"predicted_{model.label}"
+    columns = df.columns
+    df = prepare(model, df)
     if model.model_type == LINEAR:
-        return df.select(margin(model, df).alias(out), *[F.col(c) for c in df.columns])
+        return df.select(margin(model, df).alias(out), *[F.col(c) for c in columns])
     p = positive_probability(model, df)
     scored = df.withColumn("__p", p)
     pos = _typed_literal(model.positive, model.label_type)
@@ -261,7 +323,7 @@ def predict(model: Model, df: DataFrame) -> DataFrame:
     return scored.select(
         F.when(F.col("__p") > 0.5, pos).otherwise(neg).alias(out),
         probs.alias(out + "_probs"),
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in columns],
     )
 
 
@@ -278,6 +340,10 @@ def _encoded(
 ) -> DataFrame:
     """``df`` with a ``features`` vector: numeric features (filled) first, then
     one indicator per known value of each category feature, in ``vocab`` order."""
+    for f in features:
+        if f.kind == CATEGORY and is_wide(vocab[f.name]):
+            pairs = [(v, float(i)) for i, v in enumerate(vocab[f.name]) if v is not None]
+            df = join_values(df, _category_value(F.col(_resolve(df, f.name))), pairs, f"__j_{f.name}")
     idx_cols: list[Column] = []
     numeric_cols: list[Column] = []
     for f in features:
@@ -289,10 +355,13 @@ def _encoded(
             continue
         values = vocab[f.name]
         n = len(values)
-        pairs = [x for i, v in enumerate(values) if v is not None for x in (F.lit(v), F.lit(float(i)))]
         null_index = next((float(i) for i, v in enumerate(values) if v is None), float(n))
         value_col = _category_value(col)
-        found = F.try_element_at(F.create_map(*pairs), value_col) if pairs else F.lit(None)
+        if is_wide(values):
+            found = F.col(f"__j_{f.name}")
+        else:
+            pairs = [x for i, v in enumerate(values) if v is not None for x in (F.lit(v), F.lit(float(i)))]
+            found = F.try_element_at(F.create_map(*pairs), value_col) if pairs else F.lit(None)
         index = F.when(value_col.isNull(), F.lit(null_index)).otherwise(
             F.coalesce(found.cast("double"), F.lit(float(n)))
         )
@@ -503,9 +572,10 @@ def warm_start(
 def _newton(current: Model, base: DataFrame, vocab, max_iter: int, tol: float, reg: float) -> Model:
     model = current
     for _ in range(max_iter):
-        eta = margin(current, base)
+        prepared = prepare(current, base)
+        eta = margin(current, prepared)
         mu = F.least(F.greatest(F.lit(1.0) / (F.lit(1.0) + F.exp(-eta)), F.lit(1e-10)), F.lit(1 - 1e-10))
-        step = base.select("*", eta.alias("__eta"), mu.alias("__mu"))
+        step = prepared.select(*[F.col(c) for c in base.columns], eta.alias("__eta"), mu.alias("__mu"))
         step = step.select(
             "*",
             (F.col("__eta") + (F.col("__y") - F.col("__mu")) / (F.col("__mu") * (1 - F.col("__mu")))).alias("__z"),

@@ -118,7 +118,7 @@ def _single_trips_at(job: Job, station) -> DataFrame:
 
 def _mean_prediction(job: Job, station) -> DataFrame:
     model = subscriber_model(job)
-    rows = _single_trips_at(job, station)
+    rows = M.prepare(model, _single_trips_at(job, station))
     return rows.agg(F.avg(M.margin(model, rows)).alias("avg_predicted_duration"))
 
 
@@ -142,7 +142,7 @@ def duration_model_job(spark: SparkSession, base: str) -> DataFrame:
     mae = MET.regression_summary(model, subscriber_rows(job), median=None)["mean_absolute_error"]
     first = busiest_key(trips_of_year(job), "start_station_name").first()
     station = first[0] if first else None
-    rows = _single_trips_at(job, F.lit(station).cast("string"))
+    rows = M.prepare(model, _single_trips_at(job, F.lit(station).cast("string")))
     out = rows.agg(F.count(F.lit(1)).alias("trips_scored"), F.avg(M.margin(model, rows)).alias("avg"))
     return out.select(
         F.lit(station).cast("string").alias("busiest_station"),
@@ -164,7 +164,7 @@ def model_store_reload(spark: SparkSession, base: str) -> DataFrame:
     fresh = spark.newSession()
     fresh_store = Store(fresh, namespace, root=store.root)
     reloaded = M.load_model(fresh_store, SUBSCRIBER_MODEL)
-    rows = subscriber_rows(job)
+    rows = M.prepare(reloaded, M.prepare(fitted, subscriber_rows(job)))
     both = rows.select(M.margin(fitted, rows).alias("a"), M.margin(reloaded, rows).alias("b"))
     diff = both.agg(F.count(F.lit(1)).alias("rows_scored"),
                     F.coalesce(F.max(F.abs(F.col("a") - F.col("b"))), F.lit(0.0)).alias("max_difference"))

@@ -53,7 +53,7 @@ def purchase_features(sessions: DataFrame) -> DataFrame:
 
 def predicted_purchases_by_country(sessions: DataFrame, model: M.Model) -> DataFrame:
     """Per country: sessions and sessions the model predicts will buy."""
-    rows = purchase_features(sessions)
+    rows = M.prepare(model, purchase_features(sessions))
     flag = M.predicted_value(model, rows).cast("long")
     return rows.groupBy("country").agg(
         F.count(F.lit(1)).alias("sessions"), F.sum(flag).cast("long").alias("predicted_purchases")

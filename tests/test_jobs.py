@@ -187,7 +187,7 @@ def test_approximate_median_is_within_rank_tolerance(spark, base):
         assert approx[k] == pytest.approx(exact[k])
     job = Job(spark, base)
     model = bikes.location_model(job)
-    rows = bikes.location_rows(job)
+    rows = M.prepare(model, bikes.location_rows(job))
     errs = sorted(r[0] for r in rows.select(F.abs(F.col("durationMinutes") - M.margin(model, rows))).collect())
     n = len(errs)
     rank = next(i for i, e in enumerate(errs) if e >= approx.median_absolute_error - 1e-9)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -158,3 +161,75 @@ def test_warm_start_refuses_changed_features(spark):
         M.warm_start(model, changed)
     with pytest.raises(M.ModelError):
         M.warm_start(model, df.withColumn("extra", F.lit(1.0)))
+
+
+def _wide_rows(spark):
+    """300 station-like values (one of them holding a third of the rows), a
+    NULL group, a numeric feature, repeated rows and a 0/1 label."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(1500):
+        g = "s000" if i % 3 == 0 else (None if i % 97 == 0 else f"s{rng.integers(1, 300):03d}")
+        x = float(rng.normal())
+        p = 1 / (1 + np.exp(-(0.8 * x + (0.5 if g and int(g[1:]) % 2 else -0.5))))
+        rows.append((g, x, int(rng.random() < p)))
+    rows += rows[:40]  # repeated rows
+    return spark.createDataFrame(rows, "g string, x double, label long")
+
+
+def test_wide_category_join_path_matches_map_lookup(spark, monkeypatch):
+    df = _wide_rows(spark)
+    probe = df.unionByName(spark.createDataFrame([("never-seen", 0.3, None)], "g string, x double, label long"))
+    joined = M.fit(df, "label", M.LOGISTIC, "m")
+    assert M.is_wide(joined.category_weights["g"])
+    by_join = {(r["g"], round(r["x"], 9)): r["predicted_label_probs"][0]["prob"]
+               for r in M.predict(joined, probe).collect()}
+    assert M.predict(joined, probe).count() == probe.count()
+
+    monkeypatch.setattr(M, "BROADCAST_MAX_BYTES", 0)  # shuffle join on the value
+    shuffled = {(r["g"], round(r["x"], 9)): r["predicted_label_probs"][0]["prob"]
+                for r in M.predict(joined, probe).collect()}
+    monkeypatch.setattr(M, "MAP_LOOKUP_MAX", 10**9)  # literal maps everywhere
+    mapped = M.fit(df, "label", M.LOGISTIC, "m")
+    by_map = {(r["g"], round(r["x"], 9)): r["predicted_label_probs"][0]["prob"]
+              for r in M.predict(mapped, probe).collect()}
+
+    assert mapped.intercept == pytest.approx(joined.intercept, abs=1e-9)
+    assert dict(mapped.category_weights["g"]) == pytest.approx(dict(joined.category_weights["g"]), abs=1e-9)
+    assert by_join.keys() == by_map.keys() == shuffled.keys()
+    for k in by_map:
+        assert by_join[k] == pytest.approx(by_map[k], abs=1e-12)
+        assert shuffled[k] == pytest.approx(by_map[k], abs=1e-12)
+    unseen = next(v for (g, _), v in by_join.items() if g == "never-seen")
+    x_only = 1 / (1 + np.exp(-(joined.intercept + joined.numeric_weights["x"] * 0.3)))
+    assert unseen == pytest.approx(x_only, abs=1e-12)
+
+
+def test_wide_margin_needs_prepared_rows(spark):
+    df = _wide_rows(spark)
+    model = M.fit(df, "label", M.LOGISTIC, "m")
+    with pytest.raises(M.ModelError):
+        M.margin(model, df)
+    prepared = M.prepare(model, df)
+    assert prepared.select(M.margin(model, prepared)).count() == df.count()
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
+def test_wide_category_plan_broadcasts_only_under_the_bound(spark, monkeypatch):
+    df = _wide_rows(spark)
+    model = M.fit(df, "label", M.LOGISTIC, "m")
+    small = _plan(M.predict(model, df))
+    assert "BroadcastHashJoin" in small
+    monkeypatch.setattr(M, "BROADCAST_MAX_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = _plan(M.predict(model, df))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
