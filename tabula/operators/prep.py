@@ -18,6 +18,8 @@ from tabula.functions.columns import hash_bucket, weekday_name
 # Entrant lists above this size are not a tournament field; all-pairs output
 # grows with the square of it.
 MAX_PAIR_ENTRANTS = 4096
+# Output folders whose row counts are gathered to size their salts.
+MAX_LAYOUT_VALUES = 100_000
 
 
 def _col(c: str | Column) -> Column:
@@ -226,16 +228,44 @@ def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]], reason: str
     return tagged.where(F.col(reason).isNull()).drop(reason), tagged.where(F.col(reason).isNotNull())
 
 
-def distinct_for_layout(df: DataFrame, layout: str, spread: Sequence[str], files_per_value: int = 1) -> DataFrame:
+def distinct_for_layout(
+    df: DataFrame,
+    layout: str,
+    spread: Sequence[str],
+    rows_per_file: int = 1_000_000,
+    files_per_value: int | None = None,
+) -> DataFrame:
     """Drop exact repeats with the one shuffle that also lays rows out for a
     write partitioned by ``layout``.
 
     Rows are hash-partitioned on ``layout`` and a salt taken from ``spread``
     columns of the row itself; that partitioning already clusters equal rows,
     so the de-duplication needs no second exchange, and each task then writes
-    one file per ``layout`` value it holds.  ``files_per_value`` spreads a
-    large or hot value over that many tasks.
+    one file per ``layout`` value it holds.
+
+    Each value gets as many salts as it has ``rows_per_file`` rows, from a
+    count per value taken first (a scan of the columns the rules and
+    ``layout`` need, reduced map-side).  A value holding a third of all rows
+    is spread over many tasks while a small value stays one file.  The count
+    table has one row per output folder; it is broadcast after a size check,
+    and past ``MAX_LAYOUT_VALUES`` every value takes the session's shuffle
+    partition count of salts instead.  ``files_per_value`` fixes the salt
+    count for every value and skips the count.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(files_per_value))
-    keyed = df.withColumn("__part", salt)
+    hashed = F.xxhash64(*[F.col(c) for c in spread])
+    if files_per_value is None:
+        counts = df.groupBy(layout).agg(F.count(F.lit(1)).alias("__rows"))
+        found = counts.limit(MAX_LAYOUT_VALUES + 1).collect()
+        if len(found) > MAX_LAYOUT_VALUES:
+            files_per_value = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        else:
+            salts = df.sparkSession.createDataFrame(
+                [(r[layout], max(1, -(-r["__rows"] // rows_per_file))) for r in found],
+                counts.select(layout).schema.add("__salts", "long", False),
+            )
+            keyed = df.join(F.broadcast(salts), layout, "left").withColumn(
+                "__part", F.pmod(hashed, F.coalesce(F.col("__salts"), F.lit(1)))
+            ).drop("__salts")
+            return keyed.repartition(layout, "__part").dropDuplicates().drop("__part")
+    keyed = df.withColumn("__part", F.pmod(hashed, F.lit(files_per_value)))
     return keyed.repartition(layout, "__part").dropDuplicates().drop("__part")

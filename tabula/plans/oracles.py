@@ -21,6 +21,7 @@ ORACLES: dict[str, str] = {
     "fare_profile": taxi.FARE_PROFILE_SQL,
     "fare_profile_in_box": taxi.FARE_PROFILE_IN_BOX_SQL,
     "rides_quarantine_report": taxi.RIDES_QUARANTINE_REPORT_SQL,
+    "rides_load": taxi.RIDES_LOAD_SQL,
     "games_per_season": tournament.GAMES_PER_SEASON_SQL,
     "team_game_rows": tournament.TEAM_GAME_ROWS_SQL,
     "matchup_training_set": tournament.MATCHUP_TRAINING_SET_SQL,

@@ -233,12 +233,15 @@ def rides_quarantine_report(spark: SparkSession, base: str) -> DataFrame:
     ).orderBy("pos").drop("pos")
 
 
-def rides_load(spark: SparkSession, base: str, files_per_month: int = 1) -> DataFrame:
+def rides_load(
+    spark: SparkSession, base: str, files_per_month: int | None = None, rows_per_file: int = 2_000_000
+) -> DataFrame:
     """Load rides into a clean table partitioned by pick-up month.
 
     Invalid rides go to the ``rides_quarantine`` table with the first failed
     rule; exact repeats among valid rides are kept once; ``duration_seconds``
-    is added.  A rerun replaces both tables.
+    is added.  A rerun replaces both tables.  A month is spread over one
+    writing task per ``rows_per_file`` rides, or over ``files_per_month``.
     """
     job = Job(spark, base)
     rides = _rides(job)
@@ -248,7 +251,8 @@ def rides_load(spark: SparkSession, base: str, files_per_month: int = 1) -> Data
         whole_seconds("pickup_datetime", "dropoff_datetime").alias("duration_seconds"),
         F.date_format("pickup_datetime", "yyyy-MM").alias("pickup_month"),
     )
-    clean = distinct_for_layout(timed, "pickup_month", ["pickup_datetime", "vendor_id"], files_per_month)
+    clean = distinct_for_layout(timed, "pickup_month", ["pickup_datetime", "vendor_id"],
+                                rows_per_file, files_per_month)
     job.store.write_table(bad, "rides_quarantine")
     job.store.write_table(clean, "rides", partition_by=["pickup_month"])
     return job.store.read_table("rides", clean.schema).select(*rides.columns, "duration_seconds")
@@ -307,6 +311,18 @@ WHERE trip_distance > 0 AND fare_amount BETWEEN 6 AND 200
   AND pickup_latitude > 40 AND pickup_latitude < 42 AND dropoff_latitude > 40 AND dropoff_latitude < 42
 """
 
+RIDES_LOAD_SQL = """
+SELECT DISTINCT *,
+       CAST(FLOOR(epoch(dropoff_datetime) - epoch(pickup_datetime)) AS BIGINT) AS duration_seconds
+FROM taxi_rides
+WHERE (dropoff_datetime > pickup_datetime) IS TRUE
+  AND (trip_distance > 0) IS TRUE
+  AND (fare_amount > 0) IS TRUE
+  AND (pickup_longitude > -75 AND pickup_longitude < -73 AND dropoff_longitude > -75
+       AND dropoff_longitude < -73 AND pickup_latitude > 40 AND pickup_latitude < 42
+       AND dropoff_latitude > 40 AND dropoff_latitude < 42) IS TRUE
+"""
+
 RIDES_QUARANTINE_REPORT_SQL = """
 WITH ruled AS (
   SELECT CASE

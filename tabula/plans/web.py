@@ -522,7 +522,11 @@ def session_rules() -> list[tuple[str, Column]]:
 
 
 def sessions_load(
-    spark: SparkSession, base: str, shards: list[str] | None = None, files_per_shard: int = 1
+    spark: SparkSession,
+    base: str,
+    shards: list[str] | None = None,
+    files_per_shard: int | None = None,
+    rows_per_file: int = 200_000,
 ) -> DataFrame:
     """Load the daily export shards into one clean session table.
 
@@ -532,7 +536,8 @@ def sessions_load(
     ``table_suffix`` and each load replaces only the shards it carries, so a
     load of all shards, a load shard by shard in any order, and a rerun after
     a stop all leave the same table.  Late rows stay under their own shard.
-    ``files_per_shard`` spreads each shard over that many writing tasks.
+    A shard is spread over one writing task per ``rows_per_file`` sessions
+    (nested rows are large), or over ``files_per_shard``.
     """
     job = Job(spark, base)
     sessions = _sessions(job)
@@ -541,7 +546,8 @@ def sessions_load(
     from tabula.operators.prep import distinct_for_layout, split_valid
 
     valid, bad = split_valid(sessions, session_rules(), "reason")
-    clean = distinct_for_layout(valid, "table_suffix", ["fullVisitorId", "visitId"], files_per_shard)
+    clean = distinct_for_layout(valid, "table_suffix", ["fullVisitorId", "visitId"],
+                                rows_per_file, files_per_shard)
     job.store.write_table(bad, "sessions_quarantine", partition_by=["table_suffix"], replace_partitions=True)
     job.store.write_table(clean, "sessions", partition_by=["table_suffix"], replace_partitions=True)
     return job.store.read_table("sessions", sessions.schema).select(*sessions.columns)

@@ -84,3 +84,19 @@ def test_box_is_strict(spark, value, expected):
     df = spark.createDataFrame([(value, 41.0)], "lon double, lat double")
     cond = prep.within_box(["lon"], ["lat"], (-75.0, -73.0), (40.0, 42.0))
     assert df.select(cond).first()[0] is expected
+
+
+def test_layout_dedupe_spreads_a_hot_value_and_stays_exact(spark):
+    # one day holds almost every row, with many repeats; another day is tiny
+    rows = [("20170101", i % 500, "x") for i in range(3000)] + [("20170102", 1, "y")] * 2 + [("20170103", 7, None)]
+    df = spark.createDataFrame(rows, "day string, k long, v string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = prep.distinct_for_layout(df, "day", ["k"], rows_per_file=100)
+        got = sorted(out.collect(), key=lambda r: (r["day"], r["k"]))
+        tasks = {r[0] for r in out.where(F.col("day") == "20170101").select(F.spark_partition_id()).collect()}
+        small = {r[0] for r in out.where(F.col("day") == "20170102").select(F.spark_partition_id()).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [tuple(r) for r in got] == sorted(set(rows), key=lambda r: (r[0], r[1]))
+    assert len(tasks) > 1 and len(small) == 1
