@@ -190,17 +190,26 @@ def pair_features(
 
 
 def all_pairs(df: DataFrame, key: str, columns: Sequence[str], left: str, right: str) -> DataFrame:
-    """Every ordered pair of two rows with different ``key``.
-
-    The input is a bounded entrant list (checked against ``MAX_PAIR_ENTRANTS``);
-    the right side is broadcast, and the output has n(n-1) rows by definition.
+    """Every ordered pair of two rows with different ``key``; the output has
+    n(n-1) rows (fewer with repeated keys) by definition.
+
+    Up to ``MAX_PAIR_ENTRANTS`` rows the right side is broadcast.  Beyond that
+    the rows are split into g hash groups of about that size and every group
+    meets every group through an equi-join on (left group, right group), each
+    side copied g times: all pairs still come out, and each join task holds
+    the rows of one group pair.
     """
     n = df.count()
-    if n > MAX_PAIR_ENTRANTS:
-        raise ValueError(f"{n} entrants exceed the pairing limit of {MAX_PAIR_ENTRANTS}")
     a = df.select(*[F.col(c).alias(left + c) for c in columns])
     b = df.select(*[F.col(c).alias(right + c) for c in columns])
-    return a.join(F.broadcast(b), F.col(left + key) != F.col(right + key), "inner")
+    different = F.col(left + key) != F.col(right + key)
+    if n <= MAX_PAIR_ENTRANTS:
+        return a.join(F.broadcast(b), different, "inner")
+    g = -(-n // MAX_PAIR_ENTRANTS)
+    every = F.explode(F.sequence(F.lit(0), F.lit(g - 1)))
+    a = a.select("*", F.pmod(F.xxhash64(left + key), F.lit(g)).alias("__gl"), every.alias("__gr"))
+    b = b.select("*", every.alias("__gl"), F.pmod(F.xxhash64(right + key), F.lit(g)).alias("__gr"))
+    return a.join(b, ["__gl", "__gr"], "inner").where(different).drop("__gl", "__gr")
 
 
 def busiest_key(df: DataFrame, key: str) -> DataFrame:

@@ -42,6 +42,20 @@ class Job:
         M.save_model(self.store, model)
         return model
 
+    def stamp(self, table: str, sources) -> None:
+        """Record the fingerprints of ``sources`` as the inputs of stored
+        ``table``; no sources marks the table as not a whole load."""
+        rows = list(self.inputs(sources).items())
+        stamp = self.spark.createDataFrame(rows, "source string, fingerprint string").coalesce(1)
+        self.store.write_table(stamp, f"_inputs_{table}")
+
+    def is_fresh(self, table: str) -> bool:
+        """True if stored ``table`` was loaded whole from the tables' current files."""
+        if not (self.store.has_table(table) and self.store.has_table(f"_inputs_{table}")):
+            return False
+        stamped = {r["source"]: r["fingerprint"] for r in self.store.read_table(f"_inputs_{table}").collect()}
+        return bool(stamped) and self.inputs(stamped) == stamped
+
     def is_current(self, model: M.Model) -> bool:
         """True while every table the model was fitted on has the same files."""
         stamped = model.params.get("inputs")

@@ -34,4 +34,5 @@ ORACLES: dict[str, str] = {
     "table_scan": relational.TABLE_SCAN_SQL,
     "trips_at_known_stations": relational.TRIPS_AT_KNOWN_STATIONS_SQL,
     "sharded_scan": relational.SHARDED_SCAN_SQL,
+    "shard_range_scan": relational.SHARD_RANGE_SCAN_SQL,
 }

@@ -24,10 +24,11 @@ def table_scan(spark: SparkSession, base: str) -> DataFrame:
 def session_shards(spark: SparkSession, base: str) -> DataFrame:
     """The clean session table, one folder per daily shard, read as one table.
 
-    It is loaded from the export first if this dataset has none yet.
+    It is loaded whole from the export first unless the stored table was
+    loaded whole from the export's current files.
     """
     job = Job(spark, base)
-    if not job.store.has_table("sessions"):
+    if not job.is_fresh("sessions"):
         web.sessions_load(spark, base)
     return job.store.read_table("sessions", WEB_SESSIONS)
 
@@ -68,6 +69,15 @@ SELECT t.trip_id, t.start_time, t.start_station_id, t.start_station_name, s.addr
 FROM bike_trips t JOIN bike_stations s ON t.start_station_id = s.station_id
 """
 
+SHARD_RANGE_SCAN_SQL = """
+WITH valid AS (
+  SELECT DISTINCT * FROM web_sessions
+  WHERE try_strptime(date, '%Y%m%d') IS NOT NULL AND try_strptime(table_suffix, '%Y%m%d') IS NOT NULL
+    AND table_suffix >= date)
+SELECT fullVisitorId, visitId, date, table_suffix, totals.transactions AS transactions
+FROM valid WHERE table_suffix BETWEEN '20170701' AND '20170801'
+"""
+
 SHARDED_SCAN_SQL = """
 WITH valid AS (
   SELECT DISTINCT * FROM web_sessions

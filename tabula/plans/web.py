@@ -550,4 +550,5 @@ def sessions_load(
                                 rows_per_file, files_per_shard)
     job.store.write_table(bad, "sessions_quarantine", partition_by=["table_suffix"], replace_partitions=True)
     job.store.write_table(clean, "sessions", partition_by=["table_suffix"], replace_partitions=True)
+    job.stamp("sessions", ["web_sessions"] if shards is None else [])
     return job.store.read_table("sessions", sessions.schema).select(*sessions.columns)

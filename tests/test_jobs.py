@@ -253,3 +253,27 @@ def test_stored_model_is_refitted_when_its_tables_change(spark, scratch):
     assert stored_id(job) != fitted_id
     assert refitted.params["inputs"] != first.params["inputs"]
     assert M.stored_versions(job.store, tournament.SEED_MODEL) == 1
+
+
+def test_clean_sessions_are_reloaded_when_the_export_changes(spark, scratch):
+    from tabula.plans import relational
+
+    source = spark.read.parquet(dataset("sf0.001") + "/web_sessions.parquet")
+    base = scratch + "/data"
+    source.write.parquet(base + "/web_sessions.parquet")
+    first = relational.session_shards(spark, base).count()
+    job = Job(spark, base)
+    assert job.is_fresh("sessions")
+    files = sorted(job.store.read_table("sessions").inputFiles())
+    relational.session_shards(spark, base)
+    assert sorted(job.store.read_table("sessions").inputFiles()) == files  # reused, not reloaded
+
+    # three sessions new to the export, valid and distinct from every stored row
+    added = source.where(F.col("table_suffix") >= F.col("date")).limit(3).withColumn(
+        "visitId", F.col("visitId") + F.lit(10**12))
+    added.write.mode("append").parquet(base + "/web_sessions.parquet")
+    assert not job.is_fresh("sessions")
+    assert relational.session_shards(spark, base).count() == first + 3
+
+    web.sessions_load(spark, base, shards=["20170801"])  # a partial load is not a whole one
+    assert not job.is_fresh("sessions")

@@ -100,3 +100,16 @@ def test_layout_dedupe_spreads_a_hot_value_and_stays_exact(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [tuple(r) for r in got] == sorted(set(rows), key=lambda r: (r[0], r[1]))
     assert len(tasks) > 1 and len(small) == 1
+
+
+def test_all_pairs_beyond_the_broadcast_bound_gives_the_same_pairs(spark, monkeypatch):
+    # 40 entrants, one school listed twice and one without a name
+    rows = [(f"school{i:02d}", i % 16 + 1) for i in range(38)] + [("school05", 9), (None, 3)]
+    df = spark.createDataFrame(rows, "name string, seed long")
+    small = sorted(map(tuple, prep.all_pairs(df, "name", ["name", "seed"], "a_", "b_").collect()), key=str)
+    monkeypatch.setattr(prep, "MAX_PAIR_ENTRANTS", 7)  # six hash groups
+    grouped = prep.all_pairs(df, "name", ["name", "seed"], "a_", "b_")
+    assert sorted(map(tuple, grouped.collect()), key=str) == small
+    brute = sorted(((a, s, b, t) for a, s in rows for b, t in rows if a is not None and b is not None and a != b),
+                   key=str)
+    assert small == brute
