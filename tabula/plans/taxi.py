@@ -18,6 +18,7 @@ from tabula.operators.prep import (
     column_profile,
     distance_features,
     distinct_for_layout,
+    first_failed_rule,
     split_valid,
     within_box,
 )
@@ -219,11 +220,11 @@ def ride_rules() -> list[tuple[str, Column]]:
 def rides_quarantine_report(spark: SparkSession, base: str) -> DataFrame:
     """Rides counted under the first validity rule they fail, or 'valid', with shares."""
     job = Job(spark, base)
-    valid, bad = split_valid(_rides(job), ride_rules(), "rule")
-    counts = bad.groupBy("rule").agg(F.count(F.lit(1)).alias("rides")).unionByName(
-        valid.agg(F.count(F.lit(1)).alias("rides")).select(F.lit("valid").alias("rule"), "rides")
-    )
+    # one scan, reduced map-side to one row per rule
+    ruled = _rides(job).select(F.coalesce(first_failed_rule(ride_rules()), F.lit("valid")).alias("rule"))
+    counts = ruled.groupBy("rule").agg(F.count(F.lit(1)).alias("rides"))
     names = spark.createDataFrame([(r, i) for i, r in enumerate(RULES + ["valid"])], "rule string, pos int")
+    # the total runs over the five rule rows only
     every = Window.partitionBy()
     out = names.join(counts, "rule", "left").select(
         "rule", "pos", F.coalesce(F.col("rides"), F.lit(0)).alias("rides")
