@@ -383,8 +383,11 @@ def _encoded(
     return assembled.select(*[c for c in assembled.columns if not c.startswith("__")])
 
 
-def _statistics(train: DataFrame, label: str, features: list[Feature], max_vocabulary: int):
-    """Row count, numeric means, category vocabularies and label values in one pass.
+def _statistics(
+    train: DataFrame, label: str, features: list[Feature], max_vocabulary: int, label_values: bool = True
+):
+    """Row count, numeric means, category vocabularies and (for a classifier,
+    ``label_values``) the label's values in one pass.
 
     Each row is unpacked into (feature, value, number) entries and grouped on
     (feature, value): category values come out distinct, numeric features
@@ -393,8 +396,9 @@ def _statistics(train: DataFrame, label: str, features: list[Feature], max_vocab
     """
     entries = [F.struct(F.lit("\u0000rows").alias("f"), F.lit(None).cast("string").alias("v"),
                         F.lit(1.0).alias("x"))]
-    entries.append(F.struct(F.lit("\u0000label").alias("f"), F.col(label).cast("string").alias("v"),
-                            F.lit(None).cast("double").alias("x")))
+    if label_values:
+        entries.append(F.struct(F.lit("\u0000label").alias("f"), F.col(label).cast("string").alias("v"),
+                                F.lit(None).cast("double").alias("x")))
     for f in features:
         col = F.col(_resolve(train, f.name))
         if f.kind == NUMERIC:
@@ -488,7 +492,9 @@ def fit(
     # pass and the solver's passes
     train = df.where(F.col(label).isNotNull()).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows, fills, vocab, label_values = _statistics(train, label, features, max_vocabulary)
+        rows, fills, vocab, label_values = _statistics(
+            train, label, features, max_vocabulary, label_values=model_type == LOGISTIC
+        )
         if rows == 0:
             raise ModelError(f"no training rows for model {name!r}")
         classes = _classes(label_values, label_type) if model_type == LOGISTIC else None
@@ -544,7 +550,7 @@ def warm_start(
     if label_type != model.label_type:
         raise ModelError(f"label type changed from {model.label_type} to {label_type}")
     train = df.where(F.col(label).isNotNull())
-    rows, _, new_vocab, _ = _statistics(train, label, model.features, MAX_VOCABULARY)
+    rows, _, new_vocab, _ = _statistics(train, label, model.features, MAX_VOCABULARY, label_values=False)
     if rows == 0:
         raise ModelError("no rows to continue fitting on")
     vocab: dict[str, list[str | None]] = {}

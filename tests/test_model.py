@@ -233,3 +233,14 @@ def test_wide_category_plan_broadcasts_only_under_the_bound(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_continuous_label_does_not_count_against_the_vocabulary(spark):
+    # 5,000 distinct label values, one category with three values, a bound of 10
+    df = spark.range(5000).select(
+        (F.col("id") % 3).cast("string").alias("g"), (F.col("id") * 0.37 + (F.col("id") % 3)).alias("y"))
+    model = M.fit(df, "y", M.LINEAR, "m", max_vocabulary=10)
+    assert len(model.category_weights["g"]) == 3
+    wide = spark.range(5000).select(F.col("id").cast("string").alias("g"), (F.col("id") * 0.37).alias("y"))
+    with pytest.raises(M.ModelError):
+        M.fit(wide, "y", M.LINEAR, "m", max_vocabulary=10)
