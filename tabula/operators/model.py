@@ -577,6 +577,10 @@ def warm_start(
 
 def _newton(current: Model, base: DataFrame, vocab, max_iter: int, tol: float, reg: float) -> Model:
     model = current
+    width = sum(1 for f in model.features if f.kind == NUMERIC) + sum(len(v) for v in vocab.values())
+    # the weighted least-squares step is exact either way; the normal
+    # equations are limited in width
+    solver = "normal" if width <= MAX_NORMAL_WIDTH else "l-bfgs"
     for _ in range(max_iter):
         prepared = prepare(current, base)
         eta = margin(current, prepared)
@@ -590,7 +594,7 @@ def _newton(current: Model, base: DataFrame, vocab, max_iter: int, tol: float, r
         encoded = _encoded(step, model.features, vocab, model.fills,
                            [F.col("__z").alias("label"), F.col("__w").alias("weight")])
         fitted = LinearRegression(
-            solver="normal", regParam=reg, standardization=True, weightCol="weight"
+            solver=solver, regParam=reg, standardization=True, weightCol="weight"
         ).fit(encoded)
         numeric_weights, category_weights, b = _unpack(
             model.features, vocab, fitted.coefficients.toArray(), fitted.intercept

@@ -244,3 +244,21 @@ def test_continuous_label_does_not_count_against_the_vocabulary(spark):
     wide = spark.range(5000).select(F.col("id").cast("string").alias("g"), (F.col("id") * 0.37).alias("y"))
     with pytest.raises(M.ModelError):
         M.fit(wide, "y", M.LINEAR, "m", max_vocabulary=10)
+
+
+def test_warm_start_past_the_normal_equation_width_reaches_the_same_optimum(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    n = 400
+    x = rng.normal(size=n)
+    g = rng.integers(0, 2, size=n)
+    y = (rng.random(n) < 1 / (1 + np.exp(-(-0.5 + 1.2 * x + 0.8 * g)))).astype(int)
+    df = spark.createDataFrame([(float(a), "u" if b else "v", int(c)) for a, b, c in zip(x, g, y)],
+                               "x double, g string, label long")
+    old = M.fit(df.limit(100), "label", M.LOGISTIC, "m")
+    normal = M.warm_start(old, df, reg=1e-9)
+    monkeypatch.setattr(M, "MAX_NORMAL_WIDTH", 2)  # force the iterative solver
+    iterative = M.warm_start(old, df, reg=1e-9)
+    assert iterative.numeric_weights["x"] == pytest.approx(normal.numeric_weights["x"], abs=5e-3)
+    a, b = dict(iterative.category_weights["g"]), dict(normal.category_weights["g"])
+    assert a["u"] - a["v"] == pytest.approx(b["u"] - b["v"], abs=5e-3)
+    assert iterative.intercept + a["v"] == pytest.approx(normal.intercept + b["v"], abs=5e-3)
