@@ -22,21 +22,28 @@ from tabula.sources.tables import read_table
 CAPACITY = 2048
 END_ID = 0
 SLICE_ROWS = 1000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
+
+
+#: How byte-level vocabularies write each byte as one character: printable ones as themselves, others from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 
 
 class WordTokens:
     """Token ids of words, each distinct word tokenized once while it stays cached.
 
-    The tokenizer treats white space as a boundary that no token crosses, so the
-    ids of a text are those of its words in order.
+    The tokenizer ignores case and treats white space as a boundary that no token
+    crosses, so the ids of a text are those of its words in order. Marks after a
+    plain Latin word are tokens of their own, and such a word goes straight to the merge table.
     """
 
     def __init__(self, file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(file).encode_batch_fast
+        tokenizer = Tokenizer.from_file(file)
+        self.encode, self.merge = tokenizer.encode_batch_fast, tokenizer.model.tokenize
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -44,7 +51,7 @@ class WordTokens:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         done = []
         for text in texts:
-            words = text.split()
+            words = (text if b"<|" in text else text.lower()).split()  # names of special tokens keep their case
             found = list(map(self.recent.get, words))
             if None in found:
                 self.learn({w for w, ids in zip(words, found) if ids is None})
@@ -55,11 +62,34 @@ class WordTokens:
         return done
 
     def learn(self, words: set[bytes]) -> None:
-        known = {w: ids for w in words if (ids := self.older.get(w)) is not None}
-        self.recent |= known
-        new = list(words - known.keys())
-        for word, coded in zip(new, self.encode([w.decode() for w in new], add_special_tokens=False)):
-            self.recent[word] = np.array(coded.ids, dtype="<u4").tobytes()
+        recent, older, others = self.recent, self.older, []
+        for word in words:
+            if (ids := older.get(word)) is None:
+                core = word.rstrip(b".,")
+                ids = recent.get(core) or older.get(core) or self.plain(core)
+                if ids is None:
+                    others.append(word)
+                    continue
+                recent[core] = ids
+                if marks := word[len(core):]:
+                    if marks not in recent:
+                        recent[marks] = self.coded([marks])[0]
+                    ids += recent[marks]
+            recent[word] = ids
+        recent.update(zip(others, self.coded(others)))
+
+    def plain(self, word: bytes) -> bytes | None:
+        """Ids of a word of Latin letters, which is one unit to the tokenizer; None for others."""
+        word = word.lower()
+        text = word.decode()
+        if not word.isalpha():
+            if not text.isalpha() or max(text) > "\u024f" or text != text.lower():
+                return None
+            text = word.decode("latin-1").translate(BYTE_CHARACTERS)
+        return b"".join([u.id.to_bytes(4, "little") for u in self.merge(text)])
+
+    def coded(self, words: list[bytes]) -> list[bytes]:
+        return [np.array(c.ids, dtype="<u4").tobytes() for c in self.encode([w.decode() for w in words], add_special_tokens=False)]
 
 
 _tokenizers: dict[str, WordTokens] = {}  # kept by a Python worker from one task to the next
