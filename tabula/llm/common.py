@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +71,38 @@ def meeting_blocks(items: DataFrame, group: list[str], item: str, most: int) ->
     )
 
 
+FILTER_BITS = 1 << 26
+
+
+def bitmap(numbers: DataFrame, bits: int = FILTER_BITS) -> bytes:
+    """A map of ``bits`` bits with those of column ``number`` (taken modulo ``bits``) set; its size is fixed."""
+    place = F.pmod("number", F.lit(bits)) + 1
+    chunks = (
+        numbers.groupBy(F.bitmap_bucket_number(place).alias("chunk"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()  # bits / 8 bytes at most
+    )
+    whole = bytearray(bits // 8)
+    for chunk in chunks:
+        at = (chunk["chunk"] - 1) * len(chunk["bits"])
+        whole[at:at + len(chunk["bits"])] = chunk["bits"]
+    return bytes(whole[:bits // 8])
+
+
+def may_be_in(numbers: DataFrame, column: str) -> Column:
+    """False only for values of ``column`` that aren't among ``numbers``: spares a shuffle most rows before an exact join."""
+    known = np.frombuffer(bitmap(numbers), np.uint8)
+    if not known.any():
+        return F.lit(False)
+    shared = numbers.sparkSession.sparkContext.broadcast(known)  # FILTER_BITS / 8 bytes
+
+    @F.arrow_udf("boolean")
+    def check(values: pa.Array) -> pa.Array:
+        at = values.to_numpy(zero_copy_only=False) % FILTER_BITS
+        return pa.array(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
+
+    return check(column)
+
+
 class Union:
     """Disjoint sets over the items of one block."""
 

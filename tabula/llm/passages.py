@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tabula.llm.common import Union, meeting_blocks, runs, settle, utf8
+from tabula.llm.common import Union, may_be_in, meeting_blocks, runs, settle, utf8
 from tabula.llm.graph import components
 from tabula.sources.tables import read_table
 
@@ -140,7 +140,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     lowest = settle(buckets.groupBy("band", "key").agg(F.min("mark").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n"))
     colliding = components(buckets.join(lowest, ["band", "key"]).where("mark != low"), "mark", "low")
     members = settle(colliding.withColumnRenamed("node", "mark").unionByName(colliding.select(F.col("root").alias("mark"), "root")).distinct())
-    texts = settle(found.select("mark", "words").join(members, "mark").groupBy("mark", "root").agg(F.min("words").alias("words")))
+    likely = found.select("mark", "words").where(may_be_in(members.select(F.col("mark").alias("number")), "mark"))
+    texts = settle(likely.join(members, "mark").groupBy("mark", "root").agg(F.min("words").alias("words")))
     linked = components(similar_links(texts)).withColumnRenamed("node", "mark")
     places = found.select("doc_id", "paragraph", "start", "end", "mark").join(linked, "mark", "left").withColumn("passage", F.coalesce("root", "mark"))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "paragraph")

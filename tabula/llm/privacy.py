@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tabula.llm.common import ROW_KEY, row_key, settle
+from tabula.llm.common import ROW_KEY, bitmap, row_key, settle
 from tabula.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "linked", "telling")
@@ -123,20 +123,10 @@ def places_of(docs: DataFrame, terms: DataFrame) -> DataFrame:
     A bitmap of fixed size, set from the terms' checksums, lets each task skip
     other words without holding the terms; the join afterwards is exact.
     """
-    bit = F.crc32("term") % FILTER_BITS + 1
-    chunks = (
-        terms.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("chunk"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()  # FILTER_BITS at most
-    )
-    bitmap = np.zeros(FILTER_BITS + 8, dtype=np.uint8)
-    for chunk in chunks:
-        bits = np.unpackbits(np.frombuffer(chunk["bits"], np.uint8), bitorder="little")
-        at = (chunk["chunk"] - 1) * len(bits)
-        bitmap[at:at + len(bits)] = bits[:len(bitmap) - at]
-    packed = np.packbits(bitmap).tobytes()
+    packed = bitmap(terms.select(F.crc32("term").alias("number")), FILTER_BITS)
 
     def find(batches):
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8)).tobytes()
+        bits = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").tobytes()
         known: dict[str, str | None] = {}
         for batch in batches:
             row, terms, spans = [], [], []
