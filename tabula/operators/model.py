@@ -41,7 +41,9 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -502,7 +504,9 @@ def fit(
         width = sum(1 for f in features if f.kind == NUMERIC) + sum(len(v) for v in vocab.values())
         if model_type == LINEAR:
             solver = "normal" if width <= MAX_NORMAL_WIDTH else "l-bfgs"
-            fitted = LinearRegression(solver=solver, regParam=reg, standardization=True).fit(encoded)
+            fitted = LinearRegression(solver=solver, regParam=reg, standardization=True, maxIter=1000, tol=1e-9).fit(encoded)
+            if solver != "normal" and fitted.summary.totalIterations >= 1000:
+                raise ModelError(f"the fit of {name!r} has not converged")
         else:
             fitted = LogisticRegression(
                 family="binomial", regParam=reg, standardization=True, maxIter=100, tol=1e-5
@@ -522,18 +526,16 @@ def warm_start(
     model: Model,
     df: DataFrame,
     features: list[Feature] | None = None,
-    max_iter: int = 25,
-    tol: float = 1e-5,
-    reg: float = LOGISTIC_REG,
+    reg: float | None = None,
 ) -> Model:
     """Continue fitting a stored classifier on new rows, starting from its weights.
 
-    The features (names and kinds) must equal the stored ones.  Each step is
-    one Newton (IRLS) step: the working response and weights come from the
-    current coefficients as column expressions, and MLlib's distributed
-    normal-equation solver returns the next coefficients.  Steps stop when no
-    weight moves by more than ``tol`` relative to the largest weight.  Category values
-    new in these rows join the model starting from weight 0.
+    The features (names and kinds) must equal the stored ones.  Solver,
+    encoding and penalty are those of :func:`fit`, so continuing on the rows a
+    model was fitted on leaves it where it is.  Category values new in these
+    rows start from weight 0; values without a row here keep their weight.
+    Rows of one class alone have no finite optimum and move no weight.  It is
+    an error if the solver stops before it has converged.
     """
     if model.model_type != LOGISTIC:
         raise ModelError("warm start is defined for classifiers")
@@ -549,68 +551,47 @@ def warm_start(
     label_type = _label_type(df.schema[label].dataType)
     if label_type != model.label_type:
         raise ModelError(f"label type changed from {model.label_type} to {label_type}")
-    train = df.where(F.col(label).isNotNull())
-    rows, _, new_vocab, _ = _statistics(train, label, model.features, MAX_VOCABULARY, label_values=False)
-    if rows == 0:
-        raise ModelError("no rows to continue fitting on")
-    vocab: dict[str, list[str | None]] = {}
-    for f in model.features:
-        if f.kind == CATEGORY:
-            known = [v for v, _ in model.category_weights[f.name]]
-            added = [v for v in new_vocab[f.name] if v not in set(known)]
-            vocab[f.name] = known + added
-    current = Model(**{**model.__dict__})
-    current.category_weights = {
-        k: [(v, dict(model.category_weights[k]).get(v, 0.0)) for v in vocab[k]] for k in vocab
-    }
-    y = F.when(F.col(label) == _typed_literal(model.positive, model.label_type), 1.0).otherwise(0.0)
-    base = train.select(*[F.col(_resolve(train, f.name)) for f in model.features], y.alias("__y"))
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    needed = [label] + [_resolve(df, f.name) for f in model.features]
+    train = df.where(F.col(label).isNotNull()).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        current = _newton(current, base, vocab, max_iter, tol, reg)
+        rows, _, here, labels = _statistics(train, label, model.features, MAX_VOCABULARY, label_values=True)
+        if rows == 0:
+            raise ModelError("no rows to continue fitting on")
+        known = {f: dict(weights) for f, weights in model.category_weights.items()}
+        start = [model.numeric_weights[f.name] for f in model.features if f.kind == NUMERIC]
+        start += [known[f.name].get(v, 0.0) for f in model.features if f.kind == CATEGORY for v in here[f.name]]
+        encoded = _encoded(train, model.features, here, model.fills,
+                           [_label_column(label, LOGISTIC, label_type, model.classes)])
+        coefficients, intercept = start, model.intercept
+        if len(set(labels)) > 1:
+            fitted = _continued(encoded, start, intercept, model.params.get("reg", LOGISTIC_REG) if reg is None else reg)
+            coefficients, intercept = fitted.coefficients.toArray(), fitted.intercept
+        numeric_weights, moved, intercept = _unpack(model.features, here, coefficients, intercept)
     finally:
-        base.unpersist()
-    current.metrics = None
-    current.params = {**model.params, "warm_start_rows": rows}
-    return current
-
-
-def _newton(current: Model, base: DataFrame, vocab, max_iter: int, tol: float, reg: float) -> Model:
-    model = current
-    width = sum(1 for f in model.features if f.kind == NUMERIC) + sum(len(v) for v in vocab.values())
-    # the weighted least-squares step is exact either way; the normal
-    # equations are limited in width
-    solver = "normal" if width <= MAX_NORMAL_WIDTH else "l-bfgs"
-    for _ in range(max_iter):
-        prepared = prepare(current, base)
-        eta = margin(current, prepared)
-        mu = F.least(F.greatest(F.lit(1.0) / (F.lit(1.0) + F.exp(-eta)), F.lit(1e-10)), F.lit(1 - 1e-10))
-        step = prepared.select(*[F.col(c) for c in base.columns], eta.alias("__eta"), mu.alias("__mu"))
-        step = step.select(
-            "*",
-            (F.col("__eta") + (F.col("__y") - F.col("__mu")) / (F.col("__mu") * (1 - F.col("__mu")))).alias("__z"),
-            (F.col("__mu") * (1 - F.col("__mu"))).alias("__w"),
-        )
-        encoded = _encoded(step, model.features, vocab, model.fills,
-                           [F.col("__z").alias("label"), F.col("__w").alias("weight")])
-        fitted = LinearRegression(
-            solver=solver, regParam=reg, standardization=True, weightCol="weight"
-        ).fit(encoded)
-        numeric_weights, category_weights, b = _unpack(
-            model.features, vocab, fitted.coefficients.toArray(), fitted.intercept
-        )
-        change = max(
-            [abs(b - current.intercept)]
-            + [abs(numeric_weights[k] - current.numeric_weights[k]) for k in numeric_weights]
-            + [abs(w - w0) for k in category_weights
-               for (_, w), (_, w0) in zip(category_weights[k], current.category_weights[k])]
-        )
-        scale = max([1.0, abs(b)] + [abs(w) for w in numeric_weights.values()]
-                    + [abs(w) for k in category_weights for _, w in category_weights[k]])
-        current.intercept, current.numeric_weights, current.category_weights = b, numeric_weights, category_weights
-        if change < tol * scale:
-            break
-    return current
+        train.unpersist()
+    category_weights = {}
+    for f, weights in moved.items():
+        merged = {**known[f], **dict(weights)}
+        category_weights[f] = list(merged.items())
+    return Model(**{
+        **{k: v for k, v in model.__dict__.items() if k != "token"}, "intercept": intercept, "numeric_weights": numeric_weights, "category_weights": category_weights,
+        "metrics": None, "params": {**model.params, "warm_start_rows": rows}})
+
+
+def _continued(encoded: DataFrame, coefficients: list[float], intercept: float, reg: float, max_iter: int = 500):
+    """A logistic fit that starts from given weights.
+
+    MLlib has the starting point on the estimator's JVM side only.
+    """
+    jvm = encoded.sparkSession.sparkContext._jvm
+    solver = LogisticRegression(family="binomial", regParam=reg, standardization=True, maxIter=max_iter, tol=1e-5)
+    start = jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        "start", _py2java(encoded.sparkSession.sparkContext, Vectors.dense(coefficients)), float(intercept))
+    solver._java_obj.setInitialModel(start)
+    fitted = solver.fit(encoded)
+    if fitted.summary.totalIterations >= max_iter:
+        raise ModelError(f"the fit has not converged after {max_iter} steps")
+    return fitted
 
 
 # ---------------------------------------------------------------------------

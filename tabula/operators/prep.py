@@ -70,13 +70,13 @@ def entity_conversion(df: DataFrame, key: str, condition: Column) -> DataFrame:
 
 
 def funnel_progress(steps: str | Column) -> Column:
-    """Furthest funnel step in an array of hit structs, per row.
+    """Furthest funnel step in an array of hit structs, per row; only the steps are read.
 
     Steps are digits held as text, compared as integers ('10' beats '9'); a
     step that is NULL or not a number is ignored.  The array is reduced in
     place, without unnesting and regrouping.
     """
-    return F.array_max(F.transform(_col(steps), lambda h: h["eCommerceAction"]["action_type"].try_cast("long")))
+    return F.array_max(F.transform(_col(steps)["eCommerceAction"]["action_type"], lambda step: step.try_cast("long")))
 
 
 def non_empty(array: str | Column) -> Column:

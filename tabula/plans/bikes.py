@@ -7,7 +7,7 @@ timestamp range that the Parquet reader receives as a pushed filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.columns import DAY_NAMES_SHORT, utc_year_range, weekday_name
@@ -172,10 +172,15 @@ def model_store_reload(spark: SparkSession, base: str) -> DataFrame:
     return diff.select(F.lit(versions).cast("long").alias("stored_models"), "rows_scored", "max_difference")
 
 
+def trimmed_text(column) -> Column:
+    """Text without outer white space of any kind, tabs and line ends included."""
+    return F.regexp_replace(column, r"^\s+|\s+$", "")
+
+
 def normalised_rider_type(trips: DataFrame) -> DataFrame:
     """Map of trimmed rider type to its most frequent spelling among values
     equal ignoring case (ties: the smallest text)."""
-    trimmed = F.trim(F.col("subscriber_type"))
+    trimmed = trimmed_text("subscriber_type")
     spellings = (trips.where(F.col("subscriber_type").isNotNull())
                  .groupBy(trimmed.alias("spelling")).agg(F.count(F.lit(1)).alias("n"))
                  .withColumn("key", F.lower("spelling")))
@@ -194,10 +199,10 @@ def bike_trips_load(spark: SparkSession, base: str) -> DataFrame:
     unknown = trips.join(stations, trips["start_station_id"] == stations["station_id"], "left_anti")
     types = normalised_rider_type(trips)
     clean = (known.join(stations, known["start_station_id"] == stations["station_id"], "left")
-             .join(types, F.lower(F.trim(known["subscriber_type"])) == types["key"], "left"))
+             .join(types, F.lower(trimmed_text(known["subscriber_type"])) == types["key"], "left"))
     clean = clean.select(
         "trip_id", "start_time", "start_station_id",
-        F.trim("start_station_name").alias("start_station_name"),
+        trimmed_text("start_station_name").alias("start_station_name"),
         "address", "rider_type", "duration_minutes",
     )
     job.store.write_table(unknown.withColumn("reason", F.lit("unknown_start_station")), "bike_trips_quarantine")

@@ -9,35 +9,43 @@ from tabula.plans import taxi, tournament, web
 from tabula.plans.common import Job
 
 
-def compare_models(spark: SparkSession, base: str) -> DataFrame:
-    """One row per stored model: its type, ROC AUC and accuracy (classifiers)
-    or RMSE (regressions), each as its own evaluation job computes it.
+def _evaluations(job: Job) -> dict:
+    """Per stored model: its type and a call that gives (ROC AUC, RMSE, accuracy)."""
+    def classifier(model, rows):
+        found = MET.classifier_summary(model(), rows())
+        return found["roc_auc"], None, found["accuracy"]
+
+    def regressor(model, rows):
+        return None, MET.rmse(MET.regression_summary(model(job), rows(taxi._rides(job), taxi.EVAL_BUCKET), median=None)), None
+
+    def held_out(model):
+        stored = model(job).metrics or {}
+        return stored.get("roc_auc"), None, stored.get("accuracy")
+
+    return {
+        "return_train": ("logistic", lambda: classifier(
+            lambda: job.model(web.RETURN_MODEL, lambda: web.train_return_model(job)),
+            lambda: web.return_rows(web._sessions(job), *web.RETURN_EVAL_DATES))),
+        "return_rich_train": ("logistic", lambda: classifier(
+            lambda: web.rich_model(job),
+            lambda: web.rich_rows(web._sessions(job), *web.RETURN_EVAL_DATES, fill_pageviews=False))),
+        "fare_train": ("linear", lambda: regressor(taxi.fare_model, taxi.fare_rows)),
+        "fare_distance_train": ("linear", lambda: regressor(taxi.distance_model, taxi.distance_rows)),
+        "seed_train": ("logistic", lambda: held_out(tournament.seed_model)),
+        "stats_train": ("logistic", lambda: held_out(tournament.stats_model)),
+    }
+
+
+def compare_models(spark: SparkSession, base: str, models: list[str] | None = None) -> DataFrame:
+    """One row per stored model in ``models`` (all by default): its type, ROC AUC and
+    accuracy (classifiers) or RMSE (regressions), each as its own evaluation job computes it.
 
     The returning-buyer classifiers are graded on the evaluation months, the
     fare regressions on the evaluation bucket, and the tournament classifiers
-    by the hold-out metrics stored with them.
+    by the hold-out metrics stored with them.  An unknown name is an error.
     """
-    job = Job(spark, base)
-    sessions = web._sessions(job)
-    rides = taxi._rides(job)
-    rows = []
-
-    two = job.model(web.RETURN_MODEL, lambda: web.train_return_model(job))
-    v = MET.classifier_summary(two, web.return_rows(sessions, *web.RETURN_EVAL_DATES))
-    rows.append(("return_train", "logistic", v["roc_auc"], None, v["accuracy"]))
-
-    rich = web.rich_model(job)
-    v = MET.classifier_summary(rich, web.rich_rows(sessions, *web.RETURN_EVAL_DATES, fill_pageviews=False))
-    rows.append(("return_rich_train", "logistic", v["roc_auc"], None, v["accuracy"]))
-
-    v = MET.regression_summary(taxi.fare_model(job), taxi.fare_rows(rides, taxi.EVAL_BUCKET), median=None)
-    rows.append(("fare_train", "linear", None, MET.rmse(v), None))
-    v = MET.regression_summary(taxi.distance_model(job), taxi.distance_rows(rides, taxi.EVAL_BUCKET), median=None)
-    rows.append(("fare_distance_train", "linear", None, MET.rmse(v), None))
-
-    for name, model in (("seed_train", tournament.seed_model(job)), ("stats_train", tournament.stats_model(job))):
-        stored = model.metrics or {}
-        rows.append((name, "logistic", stored.get("roc_auc"), None, stored.get("accuracy")))
+    known = _evaluations(Job(spark, base))
+    rows = [(name, known[name][0], *known[name][1]()) for name in (known if models is None else models)]
     return spark.createDataFrame(
         rows, "model string, model_type string, roc_auc double, rmse double, accuracy double"
     )

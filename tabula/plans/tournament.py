@@ -71,16 +71,17 @@ def game_key() -> Column:
 
 
 def fit_with_holdout(rows: DataFrame, features: list[M.Feature], name: str) -> M.Model:
-    """Fit a classifier of ``label`` on about 80% of the games and store the
-    metrics of the other 20% with it.  Both rows of a game share a side."""
+    """Fit a classifier of ``label`` on all games, with the metrics that the same fit on
+    about 80% of them reaches on the other 20%.  Both rows of a game share a side."""
     holdout_buckets = list(range(int(HOLDOUT_SHARE * 10)))
     keyed = rows.withColumn("__game", game_key())
     held = hash_split(keyed, "__game", 10, holdout_buckets)
     train = keyed.where(~hash_bucket("__game", 10).isin(holdout_buckets))
     model = M.fit(train.drop("__game"), "label", M.LOGISTIC, name, features=features)
     values = MET.classifier_summary(model, held.drop("__game"))
-    model.metrics = {k: values[k] for k in MET.CLASSIFIER_COLUMNS}
-    return model
+    whole = M.fit(rows, "label", M.LOGISTIC, name, features=features)
+    whole.metrics = {k: values[k] for k in MET.CLASSIFIER_COLUMNS}
+    return whole
 
 
 # ---------------------------------------------------------------------------

@@ -84,9 +84,15 @@ def capped(df: DataFrame, max_rows: int, key: Column) -> DataFrame:
     n = df.limit(max_rows + 1).count()
     if n <= max_rows:
         return df
-    total = df.count()
-    share = max_rows / total
-    return df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000)).limit(max_rows)
+    return df.where(F.pmod(F.xxhash64(key), F.lit(HASH_RANGE)) < cap_threshold(max_rows, df.count())).limit(max_rows)
+
+
+HASH_RANGE = 1 << 53
+
+
+def cap_threshold(max_rows: int, total: int) -> int:
+    """Hashes below this keep slightly over ``max_rows`` of ``total`` rows, however large the total."""
+    return min(HASH_RANGE, HASH_RANGE * (max_rows + max_rows // 20) // total)
 
 
 def train_purchase_model(job: Job, max_rows: int = PURCHASE_MAX_ROWS) -> M.Model:
@@ -269,7 +275,7 @@ def session_id(separator: str = "") -> Column:
 
 def ecommerce_progress(spark: SparkSession, base: str) -> DataFrame:
     """Furthest shopping-funnel step of each first-visit session with hits."""
-    sessions = first_visits(_sessions(Job(spark, base))).where(non_empty("hits"))
+    sessions = first_visits(_sessions(Job(spark, base))).where(non_empty("hits.eCommerceAction.action_type"))
     return sessions.groupBy(session_id().alias("unique_session_id")).agg(
         F.max(funnel_progress("hits")).alias("latest_ecommerce_progress")
     )
@@ -309,19 +315,20 @@ def return_eval(spark: SparkSession, base: str) -> DataFrame:
     return _graded(spark, values["roc_auc"])
 
 
-def rich_rows(sessions: DataFrame, lo: str, hi: str, separator: str = "", fill_pageviews: bool = True) -> DataFrame:
+def rich_rows(sessions: DataFrame, lo: str, hi: str, separator: str = "", fill_pageviews: bool = True,
+              counted: bool = False) -> DataFrame:
     """Distinct first-visit rows dated in ``[lo, hi]`` with hits, their funnel
     progress, engagement, traffic source, device and country, and the label.
 
     The progress is reduced per row from the hit array, then rows are
     regrouped on all other fields, so equal sessions collapse into one.
     Page views stay raw in the grouping; ``fill_pageviews`` turns NULL into 0.
+    ``counted`` adds how many sessions each row stands for, as ``repeats``.
     """
-    rows = first_visits(sessions).where(in_text_range("date", lo, hi) & non_empty("hits"))
-    rows = rows.join(labels_of(sessions), "fullVisitorId")
+    rows = first_visits(sessions).where(in_text_range("date", lo, hi) & non_empty("hits.eCommerceAction.action_type"))
     keyed = rows.select(
+        "fullVisitorId",
         session_id(separator).alias("unique_session_id"),
-        F.col(LABEL),
         F.coalesce(F.col("totals.bounces"), F.lit(0)).alias("bounces"),
         F.coalesce(F.col("totals.timeOnSite"), F.lit(0)).alias("time_on_site"),
         F.col("totals.pageviews").alias("pageviews"),
@@ -331,13 +338,14 @@ def rich_rows(sessions: DataFrame, lo: str, hi: str, separator: str = "", fill_p
         F.col("device.deviceCategory").alias("deviceCategory"),
         country().alias("country"),
         funnel_progress("hits").alias("__progress"),
-    )
-    keys = [c for c in keyed.columns if c != "__progress"]
-    grouped = keyed.groupBy(*keys).agg(F.max("__progress").alias("latest_ecommerce_progress"))
+    ).join(labels_of(sessions), "fullVisitorId")
+    keys = [c for c in keyed.columns if c not in ("__progress", "fullVisitorId")]
+    grouped = keyed.groupBy(*keys).agg(
+        F.max("__progress").alias("latest_ecommerce_progress"), F.count(F.lit(1)).alias("repeats"))
     pageviews = F.coalesce(F.col("pageviews"), F.lit(0)) if fill_pageviews else F.col("pageviews")
     return grouped.select(
         "unique_session_id", LABEL, "latest_ecommerce_progress", "bounces", "time_on_site",
-        pageviews.alias("pageviews"), *RICH_CATEGORIES,
+        pageviews.alias("pageviews"), *RICH_CATEGORIES, *(["repeats"] if counted else []),
     )
 
 
@@ -368,9 +376,9 @@ def return_rich_eval(spark: SparkSession, base: str) -> DataFrame:
     return _graded(spark, _rich_eval_auc(Job(spark, base)))
 
 
-def scored_first_visits(job: Job) -> DataFrame:
+def scored_first_visits(job: Job, counted: bool = False) -> DataFrame:
     """Last-month first visits scored by the rich model (unordered)."""
-    rows = rich_rows(_sessions(job), *RETURN_SCORE_DATES, separator="-", fill_pageviews=False)
+    rows = rich_rows(_sessions(job), *RETURN_SCORE_DATES, separator="-", fill_pageviews=False, counted=counted)
     model = rich_model(job)
     scored = M.predict(model, rows)
     return scored.select(
@@ -395,11 +403,13 @@ def lift_at_fraction(spark: SparkSession, base: str, fraction: float = 0.06) ->
 
 def return_buyer_job(spark: SparkSession, base: str) -> DataFrame:
     """Label visitors, train and store the rich model, grade it, and write the
-    scored last-month first visits as a table."""
+    scored last-month first visits as a table, one row per session."""
     job = Job(spark, base)
     job.save(train_rich_model(job))
     quality = _graded(spark, _rich_eval_auc(job)).first()["model_quality"]
-    job.store.write_table(scored_first_visits(job), "return_predict")
+    scored = scored_first_visits(job, counted=True)
+    each = F.explode(F.array_repeat(F.lit(1), F.col("repeats").cast("int"))).alias("one")
+    job.store.write_table(scored.select("*", each).drop("one", "repeats"), "return_predict")
     written = job.store.read_table("return_predict")
     return written.select(
         "unique_session_id", LABEL, f"predicted_{LABEL}", F.lit(quality).alias("model_quality")
@@ -408,16 +418,10 @@ def return_buyer_job(spark: SparkSession, base: str) -> DataFrame:
 
 def model_warm_start(spark: SparkSession, base: str) -> DataFrame:
     """Continue fitting the stored rich model on the evaluation months' rows
-    from its stored weights, replace it, and return the new weights.
-
-    The job keeps its own namespace so that continuing the fit never changes
-    the model the other returning-buyer jobs grade and score.
-    """
-    from tabula.sources.store import Store, dataset_namespace
-
-    job = Job(spark, base, Store(spark, dataset_namespace(base) + "_warm"))
-    job.save(train_rich_model(job))
-    stored = M.load_model(job.store, RETURN_RICH_MODEL)
+    from its stored weights, replace it, and return the new weights.  Jobs that
+    grade or score with the rich model use the continued one from then on."""
+    job = Job(spark, base)
+    stored = rich_model(job)
     rows = rich_rows(_sessions(job), *RETURN_EVAL_DATES)
     continued = M.warm_start(stored, rows, features=RICH_FEATURES)
     job.save(continued)
@@ -536,6 +540,8 @@ def sessions_load(
     ``table_suffix`` and each load replaces only the shards it carries, so a
     load of all shards, a load shard by shard in any order, and a rerun after
     a stop all leave the same table.  Late rows stay under their own shard.
+    A load of all shards replaces both tables whole, so rows of a shard that
+    has left the export go too.
     A shard is spread over one writing task per ``rows_per_file`` sessions
     (nested rows are large), or over ``files_per_shard``.
     """
@@ -548,7 +554,7 @@ def sessions_load(
     valid, bad = split_valid(sessions, session_rules(), "reason")
     clean = distinct_for_layout(valid, "table_suffix", ["fullVisitorId", "visitId"],
                                 rows_per_file, files_per_shard)
-    job.store.write_table(bad, "sessions_quarantine", partition_by=["table_suffix"], replace_partitions=True)
-    job.store.write_table(clean, "sessions", partition_by=["table_suffix"], replace_partitions=True)
+    for rows, name in ((bad, "sessions_quarantine"), (clean, "sessions")):
+        job.store.write_table(rows, name, partition_by=["table_suffix"], replace_partitions=shards is not None)
     job.stamp("sessions", ["web_sessions"] if shards is None else [])
     return job.store.read_table("sessions", sessions.schema).select(*sessions.columns)

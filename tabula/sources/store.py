@@ -2,7 +2,7 @@
 
 A namespace is a Spark database whose folder holds the jobs' result tables
 (Parquet) and one model table partitioned by model name.  Replacing a table
-overwrites it; replacing a model overwrites only its partition, so a model
+writes a new version; replacing a model overwrites only its partition, so a model
 name never holds two versions.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,8 @@ class Store:
 
     # tables -------------------------------------------------------------
     def table_path(self, name: str) -> str:
-        return f"{self.location}/{name}"
+        """Folder of the table's newest version."""
+        return self._current(name) or f"{self.location}/{name}"
 
     def write_table(
         self,
@@ -64,18 +66,45 @@ class Store:
     ) -> str:
         """Store ``df`` as table ``name``, replacing any earlier one.
 
-        With ``replace_partitions`` only the partitions present in ``df`` are
-        replaced, which makes a per-shard reload idempotent.
+        Every version gets a folder of its own and the name then points to it,
+        so results already read from an earlier version stay readable.  SQL
+        finds the table as ``namespace.name``.  With ``replace_partitions``
+        only the partitions present in ``df`` are replaced, in place, which
+        makes a per-shard reload idempotent.
         """
+        current = self._current(name) if replace_partitions else None
+        path = current or f"{self.location}/{name}/version={uuid.uuid4().hex}"
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if replace_partitions:
+        if current:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-        path = self.table_path(name)
         writer.parquet(path)
+        if not current:
+            pointer = self.spark.createDataFrame([(path,)], "path string").coalesce(1)
+            pointer.write.mode("overwrite").parquet(f"{self.location}/_tables/{name}")
+        self._publish(name, path, df.schema)
         return path
 
+    def _current(self, name: str) -> str | None:
+        """Folder of the newest version of table ``name``; None if there is no such table."""
+        try:
+            return self.spark.read.schema("path string").parquet(f"{self.location}/_tables/{name}").first()["path"]
+        except AnalysisException:
+            return None
+
+    def _publish(self, name: str, path: str, schema) -> None:
+        """Let SQL find the files in ``path`` as table ``name``, with the types of ``schema``."""
+        kinds = [(f"`{f.name}`", f.dataType.simpleString()) for f in schema.fields]
+        try:
+            self.spark.read.parquet(path)
+            # folder names lose the type of a text column; other types are read as they were written
+            columns = ", ".join(f"CAST({c} AS {kind}) AS {c}" if kind == "string" else c for c, kind in kinds)
+            rows = f"SELECT {columns} FROM parquet.`{path}`"
+        except AnalysisException:  # a partitioned table without a row has no file
+            rows = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {c}' for c, kind in kinds)} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.namespace}`.`{name}` AS {rows}")
+
     def read_table(self, name: str, schema=None) -> DataFrame:
         """Read table ``name``; pass ``schema`` for a partitioned table so its
         partition column keeps its declared type instead of an inferred one."""

@@ -28,8 +28,8 @@ def _replace_table(path: str):
     return write
 
 
-def _run(stream: DataFrame, output: str, checkpoint: str, mode: str = "complete") -> None:
-    query = (stream.writeStream.outputMode(mode).foreachBatch(_replace_table(output))
+def _run(stream: DataFrame, write, checkpoint: str, mode: str) -> None:
+    query = (stream.writeStream.outputMode(mode).foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     error = query.exception()
@@ -66,21 +66,14 @@ def score_shards(
     """Score each arriving session once with ``model`` and keep a running
     per-country count of sessions and predicted purchases in ``output``."""
     counts = predicted_purchases_by_country(read_shards(spark, source, files_per_batch), model)
-    _run(counts, output, checkpoint)
+    _run(counts, _replace_table(output), checkpoint, "complete")
     return spark.read.parquet(output).select("country", "sessions", "predicted_purchases")
 
 
-def event_day(date: str = "date", shard: str = "table_suffix") -> Column:
-    """Start of the session's day (its date, else its shard) as a timestamp, for watermarking."""
-    return F.coalesce(F.try_to_timestamp(F.col(date), F.lit("yyyyMMdd")),
-                      F.try_to_timestamp(F.col(shard), F.lit("yyyyMMdd")))
-
-
 def row_fingerprint(columns: list[str]) -> Column:
-    """96-bit fingerprint of a row's values (two independent hashes), used to
-    recognise an exact repeat without keeping whole nested rows in state."""
-    cols = [F.col(c) for c in columns]
-    return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
+    """Fingerprint of a row's values, NULLs and nested lists included, which
+    recognises an exact repeat without keeping whole nested rows."""
+    return F.md5(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
 
 
 def daily_totals(sessions: DataFrame) -> DataFrame:
@@ -94,22 +87,34 @@ def daily_totals(sessions: DataFrame) -> DataFrame:
 
 
 def daily_sales(
-    spark: SparkSession, source: str, output: str, checkpoint: str, lateness: str = "2 days",
-    files_per_batch: int = 1,
+    spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Running daily sessions, transactions and revenue over arriving shards.
 
-    A row counts in its own date even when it arrives in a later shard.  An
-    exact repeat (same values apart from the shard it arrived in) counts once:
-    repeats are dropped by fingerprint within the watermark, which accepts rows
-    up to ``lateness`` behind the newest day seen and lets older state go.
+    A row counts in its own date however late it arrives, and an exact repeat
+    (same values apart from the shard it arrived in) counts once.  Each
+    micro-batch files its rows' fingerprints and amounts under their dates and
+    its own number, then recomputes the dates it touched, so a repeated or
+    resumed batch replaces what it wrote before.
     """
     stream = read_shards(spark, source, files_per_batch)
     values = [c for c in stream.columns if c != "table_suffix"]
-    keyed = stream.select("*", event_day().alias("event_day"), row_fingerprint(values).alias("fingerprint"))
-    unique = keyed.withWatermark("event_day", lateness).dropDuplicatesWithinWatermark(["fingerprint"])
-    _run(daily_totals(unique), output, checkpoint)
-    return spark.read.parquet(output).select("date", "sessions", "transactions", "revenue")
+    amounts = F.struct(F.struct("totals.transactions", "totals.totalTransactionRevenue").alias("totals")).alias("row")
+    narrow = stream.select("date", row_fingerprint(values).alias("fingerprint"), amounts).select("date", "fingerprint", "row.totals")
+    schema = f"fingerprint string, totals {narrow.schema['totals'].dataType.simpleString()}, date string, batch long"
+
+    def count(batch: DataFrame, number: int) -> None:
+        def write(rows: DataFrame, path: str, *folders: str) -> None:
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
+
+        write(batch.dropDuplicates(["date", "fingerprint"]).withColumn("batch", F.lit(number)), f"{output}/rows", "date", "batch")
+        seen = batch.sparkSession.read.schema(schema).parquet(f"{output}/rows")
+        touched = seen.join(seen.where(F.col("batch") == number).select("date").distinct(), "date", "left_semi")
+        write(daily_totals(touched.dropDuplicates(["date", "fingerprint"])), f"{output}/days", "date")
+
+    _run(narrow, count, checkpoint, "append")
+    return spark.read.schema("sessions long, transactions long, revenue double, date string").parquet(f"{output}/days").select(
+        "date", "sessions", "transactions", "revenue")
 
 
 def daily_sales_batch(sessions: DataFrame) -> DataFrame:
