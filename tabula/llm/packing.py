@@ -21,7 +21,7 @@ from tabula.sources.tables import read_table
 
 CAPACITY = 2048
 END_ID = 0
-SLICE_ROWS = 1000
+SLICE_ROWS = 250
 CACHED_WORDS = 400_000
 
 
