@@ -134,9 +134,10 @@ def places_of(docs: DataFrame, terms: DataFrame) -> DataFrame:
                 words = set(_WORD.findall(text or ""))
                 if len(known) > 300_000:
                     known = {}
-                for word in words - known.keys():
-                    term = word.lower()
-                    known[word] = term if bits[crc32(term.encode()) % FILTER_BITS] else None
+                for word in words:
+                    if word not in known:
+                        term = word.lower()
+                        known[word] = term if bits[crc32(term.encode()) % FILTER_BITS] else None
                 if any(map(known.get, words)):
                     own: dict[str, list] = {}
                     for m in _WORD.finditer(text):

@@ -75,7 +75,7 @@ class PieceTrie:
         """Pieces of all words of a text."""
         if len(self.counts) > CACHED_WORDS:
             self.counts = {}
-        missing = set(words) - self.counts.keys()
+        missing = {w for w in set(words) if w not in self.counts}
         if missing:
             self.insert(missing)
         return sum(map(self.counts.__getitem__, words))

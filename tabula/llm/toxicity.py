@@ -78,8 +78,9 @@ class Lexicon:
             words = text.split()
             if len(self.known) > 300_000:
                 self.known = {}
-            for word in set(words) - self.known.keys():
-                self.known[word] = self.look(word)
+            for word in set(words):
+                if word not in self.known:
+                    self.known[word] = self.look(word)
             special = [(k, x) for k, x in enumerate(map(self.known.__getitem__, words)) if x]
             marked = [(k, x[0]) for k, x in special if x[0] or x[1]]
             persons = np.array([k for k, x in special if x[2]])
