@@ -48,13 +48,13 @@ class PieceTrie:
 
     def __init__(self, pieces: dict[str, float]):
         self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        self.endings = {p[k:] for p in pieces for k in range(len(p))}
         self.byte_score = min(pieces.values(), default=0.0) - 1.0
         self.counts: dict[bytes, int] = {}
 
     def insert(self, words: set[bytes]) -> None:
         """Count the pieces of words; a character outside the vocabulary costs one piece per byte."""
-        pieces, longest = self.pieces, self.longest
+        pieces, endings = self.pieces, self.endings
         path, scores, used = "", [0.0], [0]
         for word in sorted(WORD_START + w.decode() for w in words):
             shared = len(os.path.commonprefix((path, word)))
@@ -62,9 +62,11 @@ class PieceTrie:
             for end in range(shared + 1, len(word) + 1):
                 size = len(word[end - 1].encode())
                 best, count = scores[end - 1] + size * self.byte_score, used[end - 1] + size
-                for start in range(max(0, end - longest), end):
-                    own = pieces.get(word[start:end])
-                    if own is not None and scores[start] + own > best:
+                for start in range(end - 1, -1, -1):
+                    if (piece := word[start:end]) not in endings:
+                        break  # no piece ends like this, so no longer one does
+                    own = pieces.get(piece)
+                    if own is not None and scores[start] + own >= best:
                         best, count = scores[start] + own, used[start] + 1
                 scores.append(best)
                 used.append(count)
