@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -51,13 +51,13 @@ def shingle_hashes(words: list[bytes], shingle: int = SHINGLE_WORDS) -> np.ndarr
 
 
 def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One key per band from the smallest values of ``bands * rows`` hash functions."""
+    """One key per band from the smallest values of ``bands * rows`` hash functions; bands have keys of their own."""
     factors = np.random.default_rng(1).integers(1, 1 << 63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     least = np.full(bands * rows, np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 4096):
         mixed = shingles[at:at + 4096, None] * factors
         least = np.minimum(least, (mixed ^ (mixed >> np.uint64(32))).min(axis=0))
-    keys = np.zeros(bands, dtype=np.uint64)
+    keys = np.arange(bands, dtype=np.uint64)
     for column in least.reshape(bands, rows).T:
         keys = (keys ^ column) * _ODD
         keys ^= keys >> np.uint64(31)
@@ -65,12 +65,11 @@ def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Paragraphs of at least ``least_words`` words: doc_id, number, start and end (code points), hash, band keys and words."""
-    bands, rows = band_shape()
+    """Paragraphs of at least ``least_words`` words: doc_id, number, start and end (code points), hash and words."""
 
     def split(batches):
         for batch in batches:
-            row, places, marks, keys, texts = [], [], [], [], []
+            row, places, marks, texts = [], [], [], []
             for i, text in enumerate(utf8(batch.column("text"))):
                 start = 0
                 for number, line in enumerate(text.split(b"\n")):
@@ -81,17 +80,27 @@ def paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                         places.append((number, start, end))
                         texts.append(b" ".join(words))
                         marks.append(xxh3_64_intdigest(texts[-1]))
-                        keys.append(band_keys(shingle_hashes(words), bands, rows))
                     start = end + 1
             number, start, end = np.array(places, dtype=np.int64).reshape(-1, 3).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(number), pa.array(start), pa.array(end),
-                 pa.array(np.array(marks, dtype=np.uint64).view(np.int64)), pa.array(keys, pa.list_(pa.int64())), pa.array(texts, pa.binary())],
-                ["doc_id", "paragraph", "start", "end", "mark", "keys", "words"])
+                 pa.array(np.array(marks, dtype=np.uint64).view(np.int64)), pa.array(texts, pa.binary())],
+                ["doc_id", "paragraph", "start", "end", "mark", "words"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        split, f"doc_id {id_type}, paragraph long, start long, end long, mark long, keys array<long>, words binary")
+        split, f"doc_id {id_type}, paragraph long, start long, end long, mark long, words binary")
+
+
+def bands_of(words: str) -> Column:
+    """The band keys of a column of paragraphs."""
+    bands, rows = band_shape()
+
+    @F.arrow_udf("array<long>")
+    def keys(texts: pa.Array) -> pa.Array:
+        return pa.array([band_keys(shingle_hashes(t.split()), bands, rows) for t in texts.to_pylist()], pa.list_(pa.int64()))
+
+    return keys(words)
 
 
 def similar_links(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -134,13 +143,14 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     true for all later places. Documents without a repeated passage have no
     row. Repeated rows count as documents of their own.
     """
-    found = settle(paragraphs(docs, least_words))
-    distinct = found.groupBy("mark").agg(F.min("keys").alias("keys"))
-    buckets = settle(distinct.select("mark", F.posexplode("keys").alias("band", "key")))
-    lowest = settle(buckets.groupBy("band", "key").agg(F.min("mark").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    colliding = components(buckets.join(lowest, ["band", "key"]).where("mark != low"), "mark", "low")
+    found = settle(paragraphs(docs, least_words).withColumn("keys", bands_of("words")).drop("words"))
+    buckets = found.select("mark", F.explode("keys").alias("key"))
+    lowest = settle(buckets.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low < high").drop("high"))
+    shared = buckets.where(may_be_in(lowest.select(F.col("key").alias("number")), "key")).distinct()
+    colliding = components(shared.join(lowest, "key").where("mark != low"), "mark", "low")
     members = settle(colliding.withColumnRenamed("node", "mark").unionByName(colliding.select(F.col("root").alias("mark"), "root")).distinct())
-    likely = found.select("mark", "words").where(may_be_in(members.select(F.col("mark").alias("number")), "mark"))
+    # the few texts to compare are read again, which is cheaper than keeping them all
+    likely = paragraphs(docs, least_words).select("mark", "words").where(may_be_in(members.select(F.col("mark").alias("number")), "mark"))
     texts = settle(likely.join(members, "mark").groupBy("mark", "root").agg(F.min("words").alias("words")))
     linked = components(similar_links(texts)).withColumnRenamed("node", "mark")
     places = found.select("doc_id", "paragraph", "start", "end", "mark").join(linked, "mark", "left").withColumn("passage", F.coalesce("root", "mark"))
