@@ -10,6 +10,7 @@ Words above the threshold are generalised, and removed where they are near certa
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tabula.llm.common import ROW_KEY, bitmap, row_key, settle
+from tabula.llm.common import ROW_KEY, bitmap, may_be_in, row_key, settle
 from tabula.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "linked", "telling")
@@ -77,7 +78,7 @@ def neighbours(text: str, start: int, end: int) -> tuple[set[str], int]:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """Per document its base matches, and for each the words beside it."""
+    """Per document its base matches, for each the words beside it, and a hash of the text (``copy``)."""
 
     def find(batches):
         for batch in batches:
@@ -93,12 +94,12 @@ def scan(docs: DataFrame) -> DataFrame:
                     near.update({(w, value, context >> 1): None for w in words})
                 beside.append([{"term": w, "value": v, "context": c} for w, v, c in near])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in (*ROW_KEY, "doc_id")), pa.array(spans, pa.list_(_SPAN)), pa.array(beside, pa.list_(_BESIDE))],
-                [*ROW_KEY, "doc_id", "base", "beside"])
+                [*(batch.column(c) for c in (*ROW_KEY, "doc_id", "copy")), pa.array(spans, pa.list_(_SPAN)), pa.array(beside, pa.list_(_BESIDE))],
+                [*ROW_KEY, "doc_id", "copy", "base", "beside"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select(*row_key(), "doc_id", "text").mapInArrow(
-        find, f"key_a long, key_b int, doc_id {id_type}, base array<struct<start:int,kind:int,end:int>>, "
+    return docs.select(*row_key(), "doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(
+        find, f"key_a long, key_b int, doc_id {id_type}, copy long, base array<struct<start:int,kind:int,end:int>>, "
               "beside array<struct<term:string,value:long,context:long>>")
 
 
@@ -117,31 +118,71 @@ def associations(scanned: DataFrame) -> DataFrame:
     return together.join(values, "value")
 
 
-def places_of(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where the terms occur in all texts: one row per document and term.
+class Listed(dict):
+    """The term of each word that may be among ``terms``, else None; remembers recent words.
 
     A bitmap of fixed size, set from the terms' checksums, lets each task skip
-    other words without holding the terms; the join afterwards is exact.
+    other words without holding the terms. A join afterwards has to be exact.
+    """
+
+    def __init__(self, packed: bytes):
+        super().__init__()
+        self.bits = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").tobytes()
+
+    def __missing__(self, word: str) -> str | None:
+        if len(self) > 300_000:
+            self.clear()
+        term = word.lower()
+        found = self[word] = term if self.bits[crc32(term.encode()) % FILTER_BITS] else None
+        return found
+
+    @staticmethod
+    def packed(terms: DataFrame) -> bytes:
+        return bitmap(terms.select(F.crc32("term").alias("number")), FILTER_BITS)
+
+
+def rare_enough(docs: DataFrame, scanned: DataFrame, linked: DataFrame) -> DataFrame:
+    """``linked`` without the terms whose texts are too many for ``LEAST_SHARE``.
+
+    Texts without a copy are counted within each task, so everyday words cost a
+    row per task instead of one per document. That count is never above
+    the number of different texts, so no term that could pass is lost.
     """
-    packed = bitmap(terms.select(F.crc32("term").alias("number")), FILTER_BITS)
+    packed = Listed.packed(linked)
+    copied = settle(scanned.groupBy("copy").agg(F.count("*").alias("n")).where("n > 1").select(F.col("copy").alias("number")))
+
+    def table(seen: Counter) -> pa.RecordBatch:
+        seen.pop(None, None)
+        return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["term", "seen"])
+
+    def count(batches):
+        listed, seen = Listed(packed), Counter()
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                seen.update(set(map(listed.__getitem__, set(_WORD.findall(text or "")))))
+            if len(seen) > 100_000:
+                yield table(seen)
+                seen = Counter()
+        yield table(seen)
+
+    single = docs.select(F.xxhash64("text").alias("copy"), "text").where(~may_be_in(copied, "copy")).select("text")
+    seen = single.mapInArrow(count, "term string, seen long").groupBy("term").agg(F.sum("seen").alias("seen"))
+    return linked.join(seen, "term", "left").where(F.coalesce("seen", F.lit(0)) * LEAST_SHARE <= F.col("together")).drop("seen")
+
+
+def places_of(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where the terms occur in all texts: one row per document and term."""
+    packed = Listed.packed(terms)
 
     def find(batches):
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").tobytes()
-        known: dict[str, str | None] = {}
+        listed = Listed(packed)
         for batch in batches:
             row, terms, spans = [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                words = set(_WORD.findall(text or ""))
-                if len(known) > 300_000:
-                    known = {}
-                for word in words:
-                    if word not in known:
-                        term = word.lower()
-                        known[word] = term if bits[crc32(term.encode()) % FILTER_BITS] else None
-                if any(map(known.get, words)):
+                if any(map(listed.__getitem__, set(_WORD.findall(text or "")))):
                     own: dict[str, list] = {}
                     for m in _WORD.finditer(text):
-                        if term := known[m[0]]:
+                        if term := listed[m[0]]:
                             own.setdefault(term, []).append({"start": m.start(), "end": m.end()})
                     row += [i] * len(own)
                     terms += own
@@ -178,14 +219,14 @@ def private_spans(docs: DataFrame, least_bits: float = LEAST_BITS) -> DataFrame:
     Null texts count as empty. Equal rows get the same spans.
     """
     scanned = settle(scan(docs))
-    linked = settle(associations(scanned))
+    linked = settle(rare_enough(docs, scanned, settle(associations(scanned))))
     places = settle(places_of(docs, linked))
     terms = disclosing_terms(linked, places, scanned.count(), least_bits)
     added = (
         places.join(terms, "term").select(*ROW_KEY, "kind", F.explode("places").alias("p"))
         .groupBy(*ROW_KEY).agg(F.collect_set(F.struct("p.start", "kind", "p.end")).alias("added"))
     )
-    return scanned.drop("beside").join(settle(added), ROW_KEY, "left")
+    return scanned.drop("beside", "copy").join(settle(added), ROW_KEY, "left")
 
 
 def written(spans: Column) -> Column:
