@@ -210,6 +210,33 @@ def bike_trips_load(spark: SparkSession, base: str) -> DataFrame:
     return job.store.read_table("bike_trips_clean")
 
 
+def station_stock(spark: SparkSession, base: str) -> DataFrame:
+    """Bikes each station needs at the start of each day (UTC) so that every departure finds one.
+
+    That is the most by which the day's departures are ever ahead of its
+    arrivals. At equal times departures count first. ``short`` tells if the
+    station has fewer docks; both are NULL where its docks are unknown.
+    """
+    job = Job(spark, base)
+    trips = job.table("bike_trips").dropDuplicates(["trip_id"])
+    arrival = F.timestamp_micros(F.unix_micros("start_time") + F.col("duration_minutes") * 60_000_000)
+    sides = F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("start_time").alias("time"), F.lit(0).alias("arrives")),
+        F.struct(F.col("end_station_id").alias("station_id"), arrival.alias("time"), F.lit(1).alias("arrives")))
+    moves = (
+        trips.select(F.inline(sides)).where(F.col("station_id").isNotNull())
+        .groupBy("station_id", F.to_date("time").alias("day"), "time", "arrives").agg(F.count(F.lit(1)).alias("bikes"))
+    )
+    so_far = Window.partitionBy("station_id", "day").orderBy("time", "arrives").rowsBetween(Window.unboundedPreceding, 0)
+    gone = F.sum(F.when(F.col("arrives") == 0, F.col("bikes")).otherwise(-F.col("bikes"))).over(so_far)
+    stock = moves.withColumn("gone", gone).groupBy("station_id", "day").agg(
+        F.sum(F.when(F.col("arrives") == 0, F.col("bikes")).otherwise(0)).alias("departures"),
+        F.sum(F.when(F.col("arrives") == 1, F.col("bikes")).otherwise(0)).alias("arrivals"),
+        F.greatest(F.max("gone"), F.lit(0)).alias("bikes_needed"))
+    docks = job.table("bike_stations").select("station_id", "number_of_docks")
+    return stock.join(docks, "station_id", "left").withColumn("short", F.col("bikes_needed") > F.col("number_of_docks"))
+
+
 # ---------------------------------------------------------------------------
 # reference SQL (DuckDB, over views named after the tables) for the
 # relational jobs above; the tests compare each job with its statement
@@ -237,3 +264,18 @@ SELECT t.trip_id, t.start_time, t.start_station_id, trim(t.start_station_name) A
 FROM t JOIN bike_stations st ON t.start_station_id = st.station_id
 LEFT JOIN best b ON lower(trim(t.subscriber_type)) = b.k
 """
+
+STATION_STOCK_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips),
+move AS (
+  SELECT start_station_id AS s, start_time AS moved, 1 AS bikes FROM t WHERE start_station_id IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, start_time + duration_minutes * INTERVAL 1 MINUTE, -1 FROM t WHERE end_station_id IS NOT NULL),
+run AS (
+  SELECT s, CAST(moved AS DATE) AS day, bikes,
+         SUM(bikes) OVER (PARTITION BY s, CAST(moved AS DATE) ORDER BY moved, bikes DESC ROWS UNBOUNDED PRECEDING) AS gone
+  FROM move)
+SELECT s, day, COUNT(*) FILTER (WHERE bikes = 1), COUNT(*) FILTER (WHERE bikes = -1), GREATEST(MAX(gone), 0) AS needed,
+       ANY_VALUE(number_of_docks), GREATEST(MAX(gone), 0) > ANY_VALUE(number_of_docks)
+FROM run LEFT JOIN bike_stations ON s = station_id GROUP BY s, day
+"""

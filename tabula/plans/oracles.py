@@ -4,7 +4,7 @@ Each statement reads views named after the input tables and states what its
 job returns; the tests compare the Spark job with it.
 """
 
-from tabula.plans import bikes, relational, taxi, tournament, web
+from tabula.plans import audience, bikes, relational, taxi, tournament, web
 
 ORACLES: dict[str, str] = {
     "conversion_rate": web.CONVERSION_RATE_SQL,
@@ -35,4 +35,9 @@ ORACLES: dict[str, str] = {
     "trips_at_known_stations": relational.TRIPS_AT_KNOWN_STATIONS_SQL,
     "sharded_scan": relational.SHARDED_SCAN_SQL,
     "shard_range_scan": relational.SHARD_RANGE_SCAN_SQL,
+    "products_bought_together": audience.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "purchase_attribution": audience.PURCHASE_ATTRIBUTION_SQL,
+    "visitor_retention": audience.VISITOR_RETENTION_SQL,
+    "feature_drift": audience.FEATURE_DRIFT_SQL,
+    "station_stock": bikes.STATION_STOCK_SQL,
 }

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabula.plans import bikes, relational, taxi, tournament, web
+from tabula.plans import audience, bikes, relational, taxi, tournament, web
 from tabula.plans.oracles import ORACLES
 from tests.conftest import dataset, duck, same_rows
 
@@ -39,6 +39,11 @@ JOBS = {
     "trips_at_known_stations": relational.trips_at_known_stations,
     "sharded_scan": relational.sharded_scan,
     "shard_range_scan": relational.shard_range_scan,
+    "products_bought_together": audience.products_bought_together,
+    "purchase_attribution": audience.purchase_attribution,
+    "visitor_retention": audience.visitor_retention,
+    "feature_drift": audience.feature_drift,
+    "station_stock": bikes.station_stock,
 }
 
 ORDERED = {"rides_per_month", "speed_by_hour", "games_per_season", "sessions_per_shard", "top_products",
