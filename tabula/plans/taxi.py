@@ -153,11 +153,13 @@ def fare_profile_in_box(spark: SparkSession, base: str) -> DataFrame:
     return column_profile(_rides(Job(spark, base)).where(in_fare_range() & in_city_box()), "fare_amount")
 
 
-def distance_rows(rides: DataFrame, bucket: int) -> DataFrame:
-    """Rows of the distance fare model: in-range, in-box rides of one bucket."""
+def distance_rows(rides: DataFrame, bucket: int | None = None) -> DataFrame:
+    """Rows of the distance fare model: in-range, in-box rides, of one bucket if given."""
     cal = calendar_features("pickup_datetime", DAY_NAMES_LONG)
     dist = distance_features("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
-    rows = rides.where(in_fare_range() & in_city_box() & (pickup_bucket() == bucket))
+    rows = rides.where(in_fare_range() & in_city_box())
+    if bucket is not None:
+        rows = rows.where(pickup_bucket() == bucket)
     return rows.select(
         (F.col("tolls_amount") + F.col("fare_amount")).alias("total_fare"),
         cal["dayofweek"].alias("dayofweek"),
@@ -203,6 +205,31 @@ def fare_model_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def fare_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Error of the distance fare model in each month when fitted on all earlier rides, beside that of their mean fare.
+
+    One fit per month with rides, the first excepted. The constant guess needs
+    no pass of its own: its error follows from each month's mean and variance.
+    """
+    rides = _rides(Job(spark, base)).withColumn("month", F.trunc("pickup_datetime", "month"))
+    fare = F.col("tolls_amount") + F.col("fare_amount")
+    months = (
+        rides.where(in_fare_range() & in_city_box()).groupBy("month")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(fare).alias("mean"), F.var_pop(fare).alias("variance")).orderBy("month").collect()
+    )
+    rows, seen, total = [], 0, 0.0
+    for m in months:
+        if seen:
+            earlier = distance_rows(rides.where(F.col("pickup_datetime") < F.lit(m["month"]).cast("timestamp")))
+            model = M.fit(earlier, "total_fare", M.LINEAR, "fare_backtest")
+            error = MET.rmse(MET.regression_summary(model, distance_rows(rides.where(F.col("month") == m["month"])), median=None))
+            constant = (m["variance"] + (m["mean"] - total / seen) ** 2) ** 0.5
+            rows.append((m["month"], seen, m["n"], error, constant, 1 - error / constant if constant else None))
+        seen, total = seen + m["n"], total + m["n"] * m["mean"]
+    return spark.createDataFrame(
+        rows, "month date, train_rows long, test_rows long, rmse double, baseline_rmse double, gain double")
+
+
 # ---------------------------------------------------------------------------
 # data quality
 # ---------------------------------------------------------------------------

@@ -277,3 +277,19 @@ def test_clean_sessions_are_reloaded_when_the_export_changes(spark, scratch):
 
     web.sessions_load(spark, base, shards=["20170801"])  # a partial load is not a whole one
     assert not job.is_fresh("sessions")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backtest_walks_forward(spark, folder):
+    rows = taxi.fare_backtest(spark, dataset(folder)).collect()
+    con = duck(dataset(folder))
+    box = taxi.FARE_PROFILE_IN_BOX_SQL.split("FROM", 1)[1]
+    fares = con.execute(f"SELECT date_trunc('month', pickup_datetime)::DATE, tolls_amount + fare_amount FROM {box}").fetchall()
+    assert [r["month"] for r in rows] == sorted({m for m, _ in fares})[1:]
+    for r in rows:
+        earlier, own = [f for m, f in fares if m < r["month"]], [f for m, f in fares if m == r["month"]]
+        assert (r["train_rows"], r["test_rows"]) == (len(earlier), len(own))
+        guess = sum(earlier) / len(earlier)
+        assert r["baseline_rmse"] == pytest.approx((sum((f - guess) ** 2 for f in own) / len(own)) ** 0.5, abs=1e-6)
+    if folder == "sf0.01":
+        assert sum(r["gain"] > 0 for r in rows) > len(rows) / 2  # the model beats the constant guess in most months
