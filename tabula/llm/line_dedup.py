@@ -1,15 +1,15 @@
-"""Delete runs of lines that repeat an earlier passage, found by winnowing.
+"""Delete runs of lines that repeat an earlier passage.
 
-Each document is a sequence of line hashes. Of every ``window`` neighbouring
-lines the one with the smallest hash becomes a fingerprint, so any repeated run
-of that many lines shares at least one fingerprint with its earlier place.
+Every ``window`` neighbouring lines are one fingerprint, so the repeated runs of
+at least that many lines are exactly those whose fingerprints all stood somewhere
+before.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -17,94 +17,72 @@ from tabula.llm.common import ROW_KEY, row_key, settle, utf8
 from tabula.sources.tables import read_table
 
 WINDOW = 2
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def line_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lines that hold a word, outer blanks aside, and the lines' numbers."""
-    lines = [(xxh3_64_intdigest(x), k) for k, line in enumerate(text.split(b"\n")) if (x := line.strip())]
-    hashes, numbers = zip(*lines) if lines else ((), ())
-    return np.array(hashes, dtype=np.uint64), np.array(numbers, dtype=np.int64)
+def joined(hashes: np.ndarray, window: int) -> np.ndarray:
+    """One hash for every ``window`` neighbouring hashes; none if there are fewer."""
+    size = max(0, len(hashes) - window + 1)
+    mixed = np.full(size, window, dtype=np.uint64)
+    for k in range(window):
+        mixed = (mixed ^ hashes[k:k + size]) * _ODD
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
 
 
-def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Positions of the window minima, the last one on ties; none if the text is shorter than a window."""
-    if len(hashes) < window:
-        return np.zeros(0, dtype=np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(hashes, window)[:, ::-1]
-    return np.unique(np.arange(len(views)) + window - 1 - views.argmin(axis=1))
+def line_marks(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every ``window`` neighbouring lines.
 
+    Only lines that hold a word count, outer blanks aside.
+    """
+    lines = [x for line in text.split(b"\n") if (x := line.strip())]
+    hashes = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines))
+    marks = joined(hashes, window)
+    start = np.arange(len(marks))
+    return start, start + window, marks
 
-def fingerprints(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Each window minimum with its document, position and the hashes of ``window`` lines on either side.
 
-    The next minimum inside a repeated run is at most ``window`` lines away, so
-    these neighbours are all that is needed to extend a match up to it.
-    """
+def fingerprints(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The :func:`line_marks` of every document."""
 
     def select(batches):
         for batch in batches:
-            row, position, mark, left, right = [], [], [], [], []
-            for i, text in enumerate(utf8(batch.column("text"))):
-                hashes = line_hashes(text)[0]
-                for p in winnow(hashes, window).tolist():
-                    row.append(i)
-                    position.append(p)
-                    mark.append(hashes[p])
-                    left.append(hashes[max(0, p - window):p][::-1].tobytes())
-                    right.append(hashes[p + 1:p + 1 + window].tobytes())
-            at = pa.array(row, pa.int64())
+            found = [line_marks(text, window) for text in utf8(batch.column("text"))]
+            at = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+            start, end, mark = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64),) * 3
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(at) for c in (*ROW_KEY, "doc_id")), pa.array(position, pa.int32()),
-                 pa.array(np.array(mark, dtype=np.uint64).view(np.int64)), pa.array(left, pa.binary()), pa.array(right, pa.binary())],
-                [*ROW_KEY, "doc_id", "position", "mark", "before", "after"])
+                [*(batch.column(c).take(at) for c in (*ROW_KEY, "doc_id")), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
+                 pa.array(mark.view(np.int64))],
+                [*ROW_KEY, "doc_id", "start", "end", "mark"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select(*row_key(), "doc_id", "text").mapInArrow(
-        select, f"key_a long, key_b int, doc_id {id_type}, position int, mark long, before binary, after binary")
-
-
-def agreeing(mine: str, first: str) -> Column:
-    """Leading line hashes (8 bytes each) on which two neighbourhoods agree."""
-
-    @F.arrow_udf("int")
-    def count(mine: pa.Array, first: pa.Array) -> pa.Array:
-        return pa.array([next((k for k in range(0, min(len(a), len(b)), 8) if a[k:k + 8] != b[k:k + 8]), min(len(a), len(b))) // 8
-                         for a, b in zip(mine.to_pylist(), first.to_pylist())], pa.int32())
-
-    return count(mine, first)
+        select, f"key_a long, key_b int, doc_id {id_type}, start int, end int, mark long")
 
 
 def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document (``ROW_KEY``) the ranges of lines that repeat an earlier place.
 
     The earliest place of a fingerprint, by document id and position, is the
-    original. Every later one is compared with that place alone and extended both
-    ways over equal lines, so a line in a third of all documents costs one
-    comparison for each. Line positions count only lines that hold a word.
+    original and every other one a repeat, so a passage in a third of all
+    documents costs one comparison for each. Line positions count only lines
+    that hold a word.
     """
     marks = settle(fingerprints(docs, window))
-    places = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW_KEY, "position")
-    firsts = settle(
-        marks.groupBy("mark").agg(F.count("*").alias("places"), F.min(F.struct(places.alias("place"), "before", "after")).alias("first"))
-        .where("places > 1").select("mark", "first")
-    )
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW_KEY, "start")
+    firsts = settle(marks.groupBy("mark").agg(F.count("*").alias("places"), F.min(place).alias("first")).where("places > 1").drop("places"))
     return (
-        marks.join(firsts, "mark").where(places != F.col("first.place"))
-        .select(*ROW_KEY, (F.col("position") - agreeing("before", "first.before")).alias("start"),
-                (F.col("position") + agreeing("after", "first.after")).alias("end"))
+        marks.join(firsts, "mark").where(place != F.col("first"))
         .groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     )
 
 
-def without_lines(text: bytes, repeats: list[dict], least: int) -> tuple[bytes, int]:
-    """The text without its repeated runs of at least ``least`` lines, and how many lines went."""
-    numbers = line_hashes(text)[1]
-    marked = np.zeros(len(numbers) + 2, dtype=bool)
-    for run in repeats:
-        marked[run["start"] + 1:run["end"] + 2] = True
-    edges = np.flatnonzero(marked[1:] != marked[:-1])
-    gone = {int(k) for a, b in zip(edges[::2], edges[1::2]) if b - a >= least for k in numbers[a:b]}
-    return (b"\n".join(x for k, x in enumerate(text.split(b"\n")) if k not in gone), len(gone)) if gone else (text, 0)
+def without_lines(text: bytes, repeats: list[dict]) -> tuple[bytes, int]:
+    """The text without its repeated lines, and how many went."""
+    lines = text.split(b"\n")
+    numbers = [k for k, line in enumerate(lines) if line.strip()]
+    gone = {k for run in repeats for k in numbers[run["start"]:run["end"]]}
+    return b"\n".join([x for k, x in enumerate(lines) if k not in gone]), len(gone)
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -117,7 +95,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     @F.arrow_udf("struct<clean string, lines_removed int>")
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        done = [without_lines(t, r, window) if r and t is not None else (t, 0)
+        done = [without_lines(t, r) if r and t is not None else (t, 0)
                 for t, r in zip(texts.cast(pa.binary()).to_pylist(), repeats.to_pylist())]
         return pa.StructArray.from_arrays([pa.array([d[0] for d in done], pa.binary()).cast(pa.string()), pa.array([d[1] for d in done], pa.int32())],
                                           ["clean", "lines_removed"])

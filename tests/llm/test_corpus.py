@@ -167,11 +167,20 @@ def test_repeated_runs_go_and_lone_lines_stay(spark):
     assert left == {1: texts[1], 2: prose(11, 5), 3: texts[3], 4: "\n".join([prose(14, 5), "", prose(15, 5)])}
 
 
-def test_winnowing_marks_every_window():
-    draw = np.random.default_rng(2)
-    for size in range(1, 60):
-        chosen = set(line_dedup.winnow(draw.integers(0, 9, size).astype(np.uint64), 4).tolist())
-        assert all(chosen & set(range(i, i + 4)) for i in range(size - 3))
+@pytest.mark.parametrize("window", [2, 4])
+def test_every_repeated_run_goes_even_if_its_lines_are_frequent(spark, window):
+    draw = random.Random(window)
+    texts = {i: "\n".join(f"line {min(draw.randrange(12), draw.randrange(12))}" for _ in range(draw.randrange(1, 12))) for i in range(60)}
+    seen, expected = set(), {}
+    for i, text in texts.items():
+        lines, gone = text.split("\n"), set()
+        for k in range(len(lines) - window + 1):
+            run = tuple(lines[k:k + window])
+            gone |= set(range(k, k + window)) if run in seen else set()
+            seen.add(run)
+        expected[i] = (len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone))
+    found = line_dedup.drop_repeated_lines(documents(spark, texts), window).collect()
+    assert {r["document"]["doc_id"]: (r["lines_removed"], r["clean"]) for r in found} == expected
 
 
 def test_passages_repeat_across_documents(spark):
