@@ -2,7 +2,7 @@
 
 Every ``window`` neighbouring lines are one fingerprint, so the repeated runs of
 at least that many lines are exactly those whose fingerprints all stood somewhere
-before.
+before. A line as long as a paragraph is a fingerprint of its own.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tabula.llm.common import ROW_KEY, row_key, settle, utf8
 from tabula.sources.tables import read_table
 
 WINDOW = 2
+LONG_WORDS = 50
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,24 +31,25 @@ def joined(hashes: np.ndarray, window: int) -> np.ndarray:
     return mixed
 
 
-def line_marks(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of every ``window`` neighbouring lines.
+def line_marks(text: bytes, window: int, long_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every ``window`` neighbouring lines and of every line of ``long_words`` words.
 
     Only lines that hold a word count, outer blanks aside.
     """
     lines = [x for line in text.split(b"\n") if (x := line.strip())]
     hashes = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines))
+    long = np.array([k for k, x in enumerate(lines) if len(x) >= 2 * long_words - 1 and len(x.split()) >= long_words], dtype=np.int64)
     marks = joined(hashes, window)
     start = np.arange(len(marks))
-    return start, start + window, marks
+    return np.concatenate([start, long]), np.concatenate([start + window, long + 1]), np.concatenate([marks, joined(hashes[long], 1)])
 
 
-def fingerprints(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def fingerprints(docs: DataFrame, window: int = WINDOW, long_words: int = LONG_WORDS) -> DataFrame:
     """The :func:`line_marks` of every document."""
 
     def select(batches):
         for batch in batches:
-            found = [line_marks(text, window) for text in utf8(batch.column("text"))]
+            found = [line_marks(text, window, long_words) for text in utf8(batch.column("text"))]
             at = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
             start, end, mark = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64),) * 3
             yield pa.RecordBatch.from_arrays(
@@ -60,7 +62,7 @@ def fingerprints(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         select, f"key_a long, key_b int, doc_id {id_type}, start int, end int, mark long")
 
 
-def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_lines(docs: DataFrame, window: int = WINDOW, long_words: int = LONG_WORDS) -> DataFrame:
     """Per document (``ROW_KEY``) the ranges of lines that repeat an earlier place.
 
     The earliest place of a fingerprint, by document id and position, is the
@@ -68,7 +70,7 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     documents costs one comparison for each. Line positions count only lines
     that hold a word.
     """
-    marks = settle(fingerprints(docs, window))
+    marks = settle(fingerprints(docs, window, long_words))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW_KEY, "start")
     firsts = settle(marks.groupBy("mark").agg(F.count("*").alias("places"), F.min(place).alias("first")).where("places > 1").drop("places"))
     return (
@@ -85,11 +87,11 @@ def without_lines(text: bytes, repeats: list[dict]) -> tuple[bytes, int]:
     return b"\n".join([x for k, x in enumerate(lines) if k not in gone]), len(gone)
 
 
-def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, window: int = WINDOW, long_words: int = LONG_WORDS) -> DataFrame:
     """Add ``document`` (all columns of ``docs``), its ``clean`` text and ``lines_removed`` for every row.
 
-    Runs shorter than ``window`` lines stay: a lone repeated line is often a
-    heading. Null texts stay null. Equal rows count as one document and keep
+    Runs shorter than ``window`` lines stay unless the line has ``long_words``
+    words: a short lone line is often a heading. Null texts stay null. Equal rows count as one document and keep
     the same lines.
     """
 
@@ -102,7 +104,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     document = F.struct(*[docs[c] for c in docs.columns]).alias("document")
     return (
-        docs.select(*row_key(), document).join(settle(repeated_lines(docs, window)), ROW_KEY, "left")
+        docs.select(*row_key(), document).join(settle(repeated_lines(docs, window, long_words)), ROW_KEY, "left")
         .select("document", cut("document.text", "repeats").alias("found")).select("document", "found.*")
     )
 

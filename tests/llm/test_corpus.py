@@ -183,6 +183,13 @@ def test_every_repeated_run_goes_even_if_its_lines_are_frequent(spark, window):
     assert {r["document"]["doc_id"]: (r["lines_removed"], r["clean"]) for r in found} == expected
 
 
+def test_a_long_repeated_line_goes_alone(spark):
+    long, short = prose(1, 50), prose(2, 49)
+    texts = {1: f"{long}\n{prose(3, 5)}\n{short}", 2: f"{prose(4, 5)}\n {long}\n{prose(5, 5)}\n{short}", 3: long, 4: short}
+    left = {r["doc_id"]: r["text"] for r in line_dedup.keep_new_lines(documents(spark, texts)).collect()}
+    assert left == {1: texts[1], 2: f"{prose(4, 5)}\n{prose(5, 5)}\n{short}", 4: short}
+
+
 def test_passages_repeat_across_documents(spark):
     shared, words = prose(1, 80), prose(2, 80).split()
     near = " ".join([*words[:40], "changed", *words[41:]])
