@@ -36,6 +36,7 @@ class WordTokens:
     The tokenizer ignores case and treats white space as a boundary that no token
     crosses, so the ids of a text are those of its words in order. Marks after a
     plain Latin word are tokens of their own, and such a word goes straight to the merge table.
+    Marks after anything else can join it in one token, so those words are tokenized whole.
     """
 
     def __init__(self, file: str):
@@ -66,10 +67,10 @@ class WordTokens:
         for word in words:
             if (ids := older.get(word)) is None:
                 core = word.rstrip(b".,")
-                ids = recent.get(core) or older.get(core) or self.plain(core)
-                if ids is None:
+                if (letters := self.plain(core)) is None:
                     others.append(word)
                     continue
+                ids = recent.get(core) or older.get(core) or b"".join([u.id.to_bytes(4, "little") for u in self.merge(letters)])
                 recent[core] = ids
                 if marks := word[len(core):]:
                     if marks not in recent:
@@ -78,15 +79,15 @@ class WordTokens:
             recent[word] = ids
         recent.update(zip(others, self.coded(others)))
 
-    def plain(self, word: bytes) -> bytes | None:
-        """Ids of a word of Latin letters, which is one unit to the tokenizer; None for others."""
+    def plain(self, word: bytes) -> str | None:
+        """A word of Latin letters, which is one unit to the tokenizer, as the vocabulary writes it; None for others."""
         word = word.lower()
         text = word.decode()
-        if not word.isalpha():
-            if not text.isalpha() or max(text) > "\u024f" or text != text.lower():
-                return None
-            text = word.decode("latin-1").translate(BYTE_CHARACTERS)
-        return b"".join([u.id.to_bytes(4, "little") for u in self.merge(text)])
+        if word.isalpha():
+            return text
+        if not text.isalpha() or max(text) > "\u024f" or text != text.lower():
+            return None
+        return word.decode("latin-1").translate(BYTE_CHARACTERS)
 
     def coded(self, words: list[bytes]) -> list[bytes]:
         return [np.array(c.ids, dtype="<u4").tobytes() for c in self.encode([w.decode() for w in words], add_special_tokens=False)]

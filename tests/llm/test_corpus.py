@@ -221,6 +221,16 @@ def test_word_ids_equal_the_tokenizers():
         plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_word_ids_do_not_depend_on_earlier_texts():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = ["(foo)", "50%", "C++", "की", "abcİ", "1234", "né", "foo"]
+    coded, plain = packing.WordTokens(file), Tokenizer.from_file(file)
+    for text in [" ".join(words), *[w + marks for w in words for marks in (".", ",", ".,")]]:
+        assert np.frombuffer(coded([text.encode()])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_simhash_matches_its_definition():
     for text in ("", "One two", prose(3, 700), "a b c d a b c"):
         words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
