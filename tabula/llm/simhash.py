@@ -143,16 +143,18 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 
 def duplicate_groups(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Add ``component_id``, the smallest doc_id reachable over links, to doc_id and ``fingerprint``.
+    """Add ``component_id``, the smallest doc_id reachable over links, and ``root`` to doc_id and ``fingerprint``.
 
     Equal fingerprints are first reduced to one, so thousands of copies cost
-    one search. A group none of whose documents has an id gets null.
+    one search. A group none of whose documents has an id gets a null
+    ``component_id``; ``root``, a fingerprint of the group, tells groups apart
+    even if ids are null or repeated.
     """
     heads = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("head")))
     roots = components(fingerprint_links(heads.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
     known = heads.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     lowest = settle(known.groupBy("root").agg(F.min("head").alias("component_id")))
-    mapping = settle(known.join(lowest, "root").select("fingerprint", "component_id"))
+    mapping = settle(known.join(lowest, "root").select("fingerprint", "root", "component_id"))
     return prints.join(mapping, "fingerprint")
 
 
@@ -175,7 +177,7 @@ def keep_one_of_each(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     """
     prints = settle(docs.select(*row_key(), "doc_id", fingerprint().alias("fingerprint")))
     chosen = settle(
-        duplicate_groups(prints, radius).groupBy("component_id")
+        duplicate_groups(prints, radius).groupBy("root")
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW_KEY)).alias("first"))
         .select(*[f"first.{k}" for k in ROW_KEY])
     )

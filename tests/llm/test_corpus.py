@@ -258,6 +258,13 @@ def test_fingerprint_groups_match_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == root
 
 
+def test_one_of_each_group_stays_without_unique_ids(spark):
+    texts = [prose(k, 60) for k in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (9, texts[4]), (None, texts[5])]
+    kept = simhash.keep_one_of_each(documents(spark, rows)).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     assert {r["node"]: r["root"] for r in graph.components(links).collect()} == {i: 0 for i in range(1, 61)} | {101: 100}
