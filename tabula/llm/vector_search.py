@@ -36,7 +36,7 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
 
 def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray,
                   top: int = TOP, levels=SEGMENTS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best ``top`` candidates of each query: query ids, candidate ids, scores.
+    """The best ``top`` candidates of each query: row numbers of the queries, candidate ids, scores.
 
     A first look at the most promising candidates sets the score to beat; each
     level then drops pairs whose bound falls short of it. Ties go to smaller ids.
@@ -65,25 +65,25 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, c
         order = np.lexsort((ids[c], -score, q))
         q, c, score = q[order], c[order], score[order]
         place = np.arange(len(q)) - np.searchsorted(q, q)
-        out.append((query_ids[part][q], ids[c], score, place))
-    ids_of, found, score, place = (np.concatenate(x) for x in zip(*out))
-    return ids_of[place < top], found[place < top], score[place < top].astype(np.int64)
+        out.append((at + q, ids[c], score, place))
+    rows, found, score, place = (np.concatenate(x) for x in zip(*out))
+    return rows[place < top], found[place < top], score[place < top].astype(np.int64)
 
 
 def blocks(vectors: DataFrame, rows: int, name: str) -> tuple[DataFrame, int]:
-    """Vectors (``vec_id``, ``width``, ``embedding``) packed into blocks of about ``rows``; and the number of block ids."""
+    """Vectors (``vec_id``, ``twin``, ``width``, ``embedding``) packed into blocks of about ``rows``; and the number of block ids."""
     count = max(1, -(-vectors.count() // rows))
 
     def pack(batches):
         for run in runs(batches, 2):
-            table = np.floor(SCALE * np.array([r[3] for r in run], dtype=np.float64))
+            table = np.floor(SCALE * np.array([r[4] for r in run], dtype=np.float64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([run[0][0]], pa.int64()), pa.array([run[0][1]], pa.int32()),
-                 pa.array([np.array([r[2] for r in run], dtype=np.int64).tobytes()]), pa.array([table.tobytes()])],
+                 pa.array([np.array([r[2:4] for r in run], dtype=np.int64).tobytes()]), pa.array([table.tobytes()])],
                 [name, "width", f"{name}_ids", f"{name}_rows"])
 
     return vectors.select(
-        F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(name), "width", "vec_id", "embedding",
+        F.pmod(F.xxhash64("vec_id", "twin"), F.lit(count)).alias(name), "width", "vec_id", "twin", "embedding",
     ).repartition(name, "width").sortWithinPartitions(name, "width").mapInArrow(
         pack, f"{name} long, width int, {name}_ids binary, {name}_rows binary"), count
 
@@ -92,14 +92,15 @@ def nearest(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
     """Each query's ``top`` highest integer inner products with all other vectors of its length.
 
     ``vectors`` has vec_id and embedding. Rows with a null id or embedding, or a null or non-finite
-    component take no part; of rows that repeat an id the greatest vector counts. Components become
-    floor(256 * x); sums must stay within 53 bits. Every block of queries meets every block of vectors once.
+    component take no part. Different vectors under one id are candidates each, and each gets a ranking of
+    its own if the id is a query's; equal rows count once. Components become floor(256 * x); sums must stay
+    within 53 bits. Every block of queries meets every block of vectors once.
     """
     usable = F.col("vec_id").isNotNull() & F.coalesce(F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))), F.lit(False))
     clean = settle(
-        vectors.select("vec_id", "embedding").where(usable).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-        .withColumn("width", F.size("embedding")))
+        vectors.select("vec_id", "embedding").where(usable).distinct()
+        .withColumn("twin", F.xxhash64("embedding")).withColumn("width", F.size("embedding")))
     (queries, n_queries), (candidates, n_candidates) = (
         blocks(clean.where(is_query), QUERY_ROWS, "query"), blocks(clean, CANDIDATE_ROWS, "candidate"))
     pairs = queries.withColumn("candidate", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_candidates - 1).cast("long")))).join(
@@ -109,14 +110,14 @@ def nearest(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
     def search(batches):
         for batch in batches:
             for width, *data in zip(*(batch.column(c).to_pylist() for c in ("width", "query_ids", "query_rows", "candidate_ids", "candidate_rows"))):
-                query_ids, ids = (np.frombuffer(x, np.int64) for x in data[::2])
+                (query_ids, twins), (ids, _) = (np.frombuffer(x, np.int64).reshape(-1, 2).T for x in data[::2])
                 queries, rows = (np.frombuffer(x).reshape(-1, width) if width else np.zeros((n, 0)) for x, n in zip(data[1::2], (len(query_ids), len(ids))))
-                found = best_of_block(query_ids, queries, ids, rows, top)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+                at, *found = best_of_block(query_ids, queries, ids, rows, top)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (query_ids[at], twins[at], *found)], ["query_id", "twin", "vec_id", "score"])
 
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = Window.partitionBy("query_id", "twin").orderBy(F.desc("score"), "vec_id")
     return (
-        pairs.mapInArrow(search, "query_id long, vec_id long, score long")
+        pairs.mapInArrow(search, "query_id long, twin long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
     )
 

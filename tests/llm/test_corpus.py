@@ -159,6 +159,12 @@ def test_vector_search_matches_brute_force(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_vectors_that_share_an_id_are_candidates_each(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 9.0]), (1, [0.0, 9.0]), (1, [-1.0, 9.5]), (1, [0.5, -9.0]), (2, [0.25, 0.0])]
+    found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), vector_search.F.col("vec_id") == 0, 3).collect()
+    assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found) == [(1, 1, 128 * 256), (2, 2, 64 * 256), (3, 1, 0)]
+
+
 def test_repeated_runs_go_and_lone_lines_stay(spark):
     passage = [prose(k, 8) for k in range(7)]
     texts = {1: "\n".join([prose(10, 5), *passage]), 2: "\n".join([*passage, prose(11, 5)]), 3: "\n".join([prose(12, 5), passage[0], prose(13, 5)]),
