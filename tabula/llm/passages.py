@@ -4,6 +4,10 @@ Every long enough paragraph (a line of the text) gets MinHash band keys, tuned
 so that hardly any pair above the similarity threshold misses every band.
 Paragraphs whose keys collide are compared by the exact Jaccard similarity of
 their five-word shingles, and linked ones form one passage, of which all but the first place can go.
+
+Stretches that repeat word for word are found wherever they begin and end, also inside a longer line
+or over several lines: of every ``GAP`` neighbouring runs of ``STRETCH_WORDS`` words the one with the
+smallest hash is an anchor, so a shared stretch of ``LEAST_WORDS`` words has the same anchor in both places.
 """
 
 from __future__ import annotations
@@ -14,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from xxhash import xxh3_64_intdigest
 
-from tabula.llm.common import Union, may_be_in, meeting_blocks, runs, settle, utf8
+from tabula.llm.common import Union, bitmap, may_be_in, meeting_blocks, runs, settle, utf8
 from tabula.llm.graph import components
 from tabula.sources.tables import read_table
 
@@ -26,6 +31,9 @@ SIMILARITY = 0.8
 RECALL = 0.999
 HASHES = 64
 BLOCK_ITEMS = 256
+SLICE_ROWS = 500
+STRETCH_WORDS = 42
+GAP = LEAST_WORDS - STRETCH_WORDS + 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _CONTINUED_BYTES = bytes(range(0x80, 0xC0))  # UTF-8 bytes that start no character
 
@@ -135,14 +143,165 @@ def similar_links(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     )
 
 
+def anchors(words: np.ndarray, size: int = STRETCH_WORDS, gap: int = GAP) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the runs of ``size`` words that are the smallest of ``gap`` neighbours, all of them on ties."""
+    count = len(words) - size + 1
+    if count < gap:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    # a polynomial in an odd base: the sum up to a word, less the sum before the run, shifted back to the run's start
+    power, back = (np.full(len(words), b, np.uint64) for b in (_ODD, pow(int(_ODD), -1, 1 << 64)))
+    power[0] = back[0] = 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(power))])
+    marks = (sums[size:] - sums[:-size]) * np.cumprod(back[:count])
+    marks = (marks ^ (marks >> np.uint64(32))) * _ODD
+    marks ^= marks >> np.uint64(29)
+    least = marks[:count - gap + 1].copy()
+    for k in range(1, gap):
+        np.minimum(least, marks[k:k + len(least)], out=least)
+    least = np.pad(least, gap - 1)
+    most = least[:count].copy()
+    for k in range(1, gap):
+        np.maximum(most, least[k:k + count], out=most)
+    at = np.flatnonzero(most == marks)
+    return at, marks[at]
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    words = text.lower().split()
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line number, start and end (code points) of every word."""
+    raw = np.frombuffer(text, np.uint8)
+    blank = np.concatenate([[True], (raw == 32) | ((raw >= 9) & (raw <= 13)), [True]])
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
+    return np.cumsum(raw == 10)[edges[::2]], points[edges[::2]], points[edges[1::2]]
+
+
+def slices(batches):
+    """The batches in small parts, so that a task holds few texts and their hashes at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
+def agreeing(mine: bytes, first: bytes) -> int:
+    """Leading words (2 bytes each) on which two neighbourhoods agree."""
+    most = min(len(mine), len(first))
+    return next((k for k in range(0, most, 2) if mine[k:k + 2] != first[k:k + 2]), most) // 2
+
+
+def joined_stretches(run: list[tuple]) -> list[list]:
+    """Anchors of one document, sorted by position, joined to stretches: start, end, first document's key and id, start and end there."""
+    found: list[list] = []
+    open_at: dict[int, list] = {}
+    for _, at, before, after, first_id, key, first_at, first_before, first_after in run:
+        left, right = agreeing(before, first_before), agreeing(after, first_after)
+        start, end, first_start, first_end = at - left, at + STRETCH_WORDS + right, first_at - left, first_at + STRETCH_WORDS + right
+        last = open_at.get(key)
+        if last and start <= last[1] and last[4] <= first_end and first_start <= last[5]:
+            last[1], last[4], last[5] = max(end, last[1]), min(first_start, last[4]), max(first_end, last[5])
+        else:
+            open_at[key] = last = [start, end, key, first_id, first_start, first_end]
+            found.append(last)
+    return found
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Every place of the stretches of words that repeat an earlier place word for word, in the columns of :func:`repeated_passages`.
+
+    All stretches of ``LEAST_WORDS`` words are found, and some from ``STRETCH_WORDS`` words on.
+    """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    arrow_id = to_arrow_type(docs.schema["doc_id"].dataType)
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+
+    def marks(batches):
+        for batch in slices(batches):
+            found = [anchors(word_hashes(t))[1] for t in utf8(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))], ["number"])
+
+    counts = docs.select("text").mapInArrow(marks, "number long").groupBy("number").agg(F.count("*").alias("places"))
+    shared = docs.sparkSession.sparkContext.broadcast(np.frombuffer(bitmap(counts.where("places > 1")), np.uint8))
+
+    def likely(batches):
+        known = shared.value
+        for batch in slices(batches):
+            row, position, mark, before, after = [], [], [], [], []
+            for i, text in enumerate(utf8(batch.column("text"))):
+                words = word_hashes(text)
+                at, found = anchors(words)
+                place = found.view(np.int64) % (8 * len(known))
+                keep = known[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+                short = words.astype(np.uint16)
+                for p in at[keep].tolist():
+                    before.append(short[max(0, p - GAP + 1):p][::-1].tobytes())
+                    after.append(short[p + STRETCH_WORDS:p + STRETCH_WORDS + GAP - 1].tobytes())
+                row.append(np.full(keep.sum(), i))
+                position.append(at[keep])
+                mark.append(found[keep])
+            take = pa.array(np.concatenate([np.zeros(0, np.int64), *row]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(take), batch.column("doc_id").take(take), pa.array(np.concatenate([np.zeros(0, np.int64), *position]).astype(np.int32)),
+                 pa.array(np.concatenate([np.zeros(0, np.uint64), *mark]).view(np.int64)), pa.array(before, pa.binary()), pa.array(after, pa.binary())],
+                ["key", "doc_id", "position", "mark", "before", "after"])
+
+    found = settle(texts.mapInArrow(likely, f"key long, doc_id {id_type}, position int, mark long, before binary, after binary"))
+    place = [F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "position"]
+    firsts = settle(found.groupBy("mark").agg(F.count("*").alias("places"), F.min(F.struct(*place, "before", "after")).alias("first"))
+                    .where("places > 1").drop("places"))
+    apart = (F.col("key") != F.col("first.key")) | (F.col("position") >= F.col("first.position") + STRETCH_WORDS)  # not a place that overlaps itself
+    later = found.join(firsts, "mark").where(apart).select(
+        "key", "position", "before", "after", *[F.col(f"first.{c}").alias(f"first_{c}") for c in ("doc_id", "key", "position", "before", "after")])
+
+    def join(batches):
+        for run in runs(batches, 1):
+            rows = []
+            for start, end, key, first_id, first_start, first_end in joined_stretches(run):
+                passage = xxh3_64_intdigest(np.array([key, first_start, first_end]).tobytes()) - (1 << 63)
+                rows += [(run[0][0], start, end, passage, first_id, True), (key, first_start, first_end, passage, first_id, False)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) if k != 4 else pa.array(c, arrow_id) for k, c in enumerate(zip(*rows))],
+                                             ["key", "begin", "stop", "passage", "first_doc_id", "removable"])
+
+    stretches = later.repartition("key").sortWithinPartitions("key", "position").mapInArrow(
+        join, f"key long, begin long, stop long, passage long, first_doc_id {id_type}, removable boolean").distinct()
+    lists = settle(stretches.groupBy("key").agg(F.collect_list(F.struct("begin", "stop", "passage", "first_doc_id", "removable")).alias("stretches")))
+
+    @F.arrow_udf("array<struct<paragraph long, start long, end long>>")
+    def locate(texts: pa.Array, stretches: pa.Array) -> pa.Array:
+        out = []
+        for text, wanted in zip(utf8(texts), stretches.to_pylist()):
+            line, start, end = word_places(text)
+            out.append([{"paragraph": int(line[w["begin"]]), "start": int(start[w["begin"]]), "end": int(end[w["stop"] - 1])} for w in wanted])
+        return pa.array(out, pa.list_(pa.struct([("paragraph", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])))
+
+    located = settle(
+        texts.where(may_be_in(lists.select(F.col("key").alias("number")), "key")).join(lists, "key")
+        .select("doc_id", F.explode(F.arrays_zip("stretches", locate("text", "stretches").alias("places"))).alias("at"))
+        .select("doc_id", "at.places.*", "at.stretches.passage", "at.stretches.first_doc_id", "at.stretches.removable"))
+    return located.join(located.groupBy("passage").agg(F.count("*").alias("places")), "passage").select(
+        "doc_id", "paragraph", "start", "end", "passage", "first_doc_id", "places", "removable")
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Every place of every passage that occurs more than once.
+    """Every place of every passage that occurs more than once: similar paragraphs, and equal stretches of words across lines.
 
     ``passage`` names the group of equal or similar paragraphs, ``first_doc_id``
     the document that shows it first (by id, then position), and ``removable`` is
-    true for all later places. Documents without a repeated passage have no
-    row. Repeated rows count as documents of their own.
+    true for all later places. A stretch can lie inside a similar paragraph or
+    span several; ``paragraph`` is then the line it starts in. Documents without a
+    repeated passage have no row. Repeated rows count as documents of their own.
     """
+    similar = settle(similar_paragraphs(docs, least_words))
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("doc_id", "start", "end", "removable")]
+    known = similar.select("doc_id", "start", "end", "removable").alias("p")
+    return similar.unionByName(repeated_stretches(docs).alias("s").join(known, same, "left_anti"))
+
+
+def similar_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The places of equal or similar paragraphs, in the columns of :func:`repeated_passages`."""
     found = settle(paragraphs(docs, least_words).withColumn("keys", bands_of("words")).drop("words"))
     buckets = found.select("mark", F.explode("keys").alias("key"))
     lowest = settle(buckets.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low < high").drop("high"))

@@ -205,6 +205,16 @@ def test_passages_repeat_across_documents(spark):
     assert found == {(1, 1, False): shared, (2, 1, True): shared, (3, 3, False): texts[3], (4, 3, True): near}
 
 
+def test_passages_are_found_inside_and_across_lines(spark):
+    shared, across = prose(1, 50), prose(2, 90).split()
+    lines = "\n".join(" ".join(across[k:k + 9]) for k in range(0, 90, 9))
+    texts = {1: f"é {prose(3, 300)} {shared} {prose(4, 200)}", 2: f"{prose(5, 9)}\n{prose(6, 400)} {shared} {prose(7, 30)}",
+             3: f"{prose(8, 20)}\n{lines}\n{prose(9, 20)}", 4: f"{prose(10, 70)} {' '.join(across)} {prose(11, 70)}", 5: prose(12, 300)}
+    found = {(r["doc_id"], r["first_doc_id"], r["places"], r["removable"]): texts[r["doc_id"]][r["start"]:r["end"]]
+             for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert found == {(1, 1, 2, False): shared, (2, 1, 2, True): shared, (3, 3, 2, False): lines, (4, 3, 2, True): " ".join(across)}
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     texts = {i: prose(i, 1 + 37 * i % 900) for i in range(150)}
     rows = packing.packed_documents(documents(spark, texts)).collect()
