@@ -71,6 +71,22 @@ def meeting_blocks(items: DataFrame, group: list[str], item: str, most: int) ->
     )
 
 
+HOT_KEYS = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with ``groups``, which has one row per ``key`` and says in ``group_rows`` how many rows share it.
+
+    Keys with over a thousandth of these rows are broadcast, as there are fewer
+    than ``HOT_KEYS`` of them, so a key that most rows share is no hot spot in the
+    shuffle of the others. Both tables are read twice and should be settled.
+    """
+    total = groups.agg(F.sum("group_rows")).first()[0] or 0
+    hot = F.broadcast(groups.where(F.col("group_rows") * HOT_KEYS > total))
+    others = rows.join(hot.select(key), key, "left_anti")
+    return rows.join(hot, key).unionByName(others.join(groups.where(F.col("group_rows") * HOT_KEYS <= total), key))
+
+
 FILTER_BITS = 1 << 26
 
 
