@@ -7,12 +7,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.session import checkpoint_root
 
 
+BATCH_BYTES = 4 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand documents to Python workers in batches of ``BATCH_BYTES``: counted in rows alone, a batch of long texts could fill a worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared checkpoint folder and read it back.
 
@@ -20,6 +28,7 @@ def settle(df: DataFrame) -> DataFrame:
     second use repeats the work before them, only the columns in use are read,
     and the planner knows the table's true size when it picks a join.
     """
+    small_batches(df.sparkSession)
     path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -74,7 +83,7 @@ def meeting_blocks(items: DataFrame, group: list[str], item: str, most: int) ->
 HOT_KEYS = 1000
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str | list[str]) -> DataFrame:
     """Join ``rows`` with ``groups``, which has one row per ``key`` and says in ``group_rows`` how many rows share it.
 
     Keys with over a thousandth of these rows are broadcast, as there are fewer
@@ -119,6 +128,17 @@ def may_be_in(numbers: DataFrame, column: str) -> Column:
     return check(column)
 
 
+def with_texts(docs: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Join whole documents with ``facts`` (one row per ``ROW_KEY``) without shuffling those that have none.
+
+    Returns the documents that may have a fact, joined with it if they do, and all others; both as column ``document``
+    beside ``ROW_KEY``. ``facts`` is read twice and should be settled.
+    """
+    keyed = docs.select(*row_key(), F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    touched = may_be_in(facts.select(F.col("key_a").alias("number")), "key_a")
+    return keyed.where(touched).join(facts, ROW_KEY, "left"), keyed.where(~touched)
+
+
 class Union:
     """Disjoint sets over the items of one block."""
 

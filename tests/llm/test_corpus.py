@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from tabula.llm import (boosting, graph, line_dedup, mixing, packing, passages, privacy, quality, simhash, token_counts,
                         toxicity, vector_search)
 
@@ -173,8 +174,8 @@ def test_repeated_runs_go_and_lone_lines_stay(spark):
     assert left == {1: texts[1], 2: prose(11, 5), 3: texts[3], 4: "\n".join([prose(14, 5), "", prose(15, 5)])}
 
 
-@pytest.mark.parametrize("window", [2, 4])
-def test_every_repeated_run_goes_even_if_its_lines_are_frequent(spark, window):
+@pytest.mark.parametrize("window, least_words", [(2, 0), (4, 0), (2, 7)])
+def test_every_repeated_run_goes_even_if_its_lines_are_frequent(spark, window, least_words):
     draw = random.Random(window)
     texts = {i: "\n".join(f"line {min(draw.randrange(12), draw.randrange(12))}" for _ in range(draw.randrange(1, 12))) for i in range(60)}
     seen, expected = set(), {}
@@ -184,8 +185,10 @@ def test_every_repeated_run_goes_even_if_its_lines_are_frequent(spark, window):
             run = tuple(lines[k:k + window])
             gone |= set(range(k, k + window)) if run in seen else set()
             seen.add(run)
+        runs = "".join("x" if k in gone else " " for k in range(len(lines)))
+        gone = {k for m in re.finditer("x+", runs) if 2 * len(m[0]) >= least_words for k in range(*m.span())}  # two words a line
         expected[i] = (len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone))
-    found = line_dedup.drop_repeated_lines(documents(spark, texts), window).collect()
+    found = line_dedup.drop_repeated_lines(documents(spark, texts), window, least_words=least_words).collect()
     assert {r["document"]["doc_id"]: (r["lines_removed"], r["clean"]) for r in found} == expected
 
 
@@ -227,6 +230,20 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert len(by_sequence) <= 1 + -(-sum(r["length"] for r in rows) // packing.CAPACITY)
 
 
+def test_pipeline_returns_sequences_of_token_ids(spark, tables):
+    from tokenizers import Tokenizer
+
+    folder, rows = tables
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    assert bool(pieces) == bool(rows)
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = {i: t for i, t in ODD if t}
+    for doc_id in {r["doc_id"] for r in pieces}:
+        own = sorted((r["piece"], r["sequence_id"], r["ids"]) for r in pieces if r["doc_id"] == doc_id)
+        first = [ids for k, (piece, _, ids) in enumerate(own) if k == 0 or piece != own[k - 1][0]]
+        assert np.frombuffer(b"".join(first), "<u4").tolist() == [*plain.encode(texts[doc_id], add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_word_ids_equal_the_tokenizers():
     from tokenizers import Tokenizer
 
