@@ -22,7 +22,8 @@ from tabula.sources.tables import read_table
 CAPACITY = 2048
 END_ID = 0
 SLICE_ROWS = 250
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+TEXTS_AT_ONCE = 200
 
 
 #: How byte-level vocabularies write each byte as one character: printable ones as themselves, others from 256 on.
@@ -50,16 +51,11 @@ class WordTokens:
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        done = []
-        for text in texts:
-            words = (text if b"<|" in text else text.lower()).split()  # names of special tokens keep their case
-            found = list(map(self.recent.get, words))
-            if None in found:
-                self.learn({w for w, ids in zip(words, found) if ids is None})
-                found = [self.recent[w] for w in words]
-                if len(self.recent) > CACHED_WORDS:
-                    self.older, self.recent = self.recent, {}
-            done.append(b"".join(found))
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]  # names of special tokens keep their case
+        self.learn(set().union(*split).difference(self.recent))
+        done = [b"".join(map(self.recent.__getitem__, words)) for words in split]
+        if len(self.recent) > CACHED_WORDS:
+            self.older, self.recent = self.recent, {}
         return done
 
     def learn(self, words: set[bytes]) -> None:
@@ -106,7 +102,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     def pieces(batches):
         words = _tokenizers.get(tokenizer) or _tokenizers.setdefault(tokenizer, WordTokens(tokenizer))
         end, step = np.array([END_ID], dtype="<u4").tobytes(), 4 * capacity
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             row, start, ids = [], [], []
             for i, coded in enumerate(words(utf8(batch.column("text")))):
                 coded += end
@@ -219,17 +215,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
-def packed_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece of each document's token ids goes, with a checksum of the ids.
+def packed_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
+    """The pieces of all documents with their ``ids``, and where each goes: ``sequence_id`` and ``offset``.
 
-    ``tokenizer`` is a tokenizer file; by default the word-level BPE vocabulary in the folder that
-    ``TOKENIZER_DIR`` names. Repeated rows are packed as often as they occur; an empty table gives no rows.
+    The ids of a sequence are those of its pieces by offset, as little-endian unsigned 32-bit numbers; ``ids_crc32``
+    is their checksum. Without ``with_ids`` only the checksum is kept. ``tokenizer`` is a tokenizer file; by default the
+    word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names. A null text is an empty document. Repeated
+    rows are packed as often as they occur; an empty table gives no rows.
     """
     file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(docs, file, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(settle(pieces), capacity)
+    pieces = token_pieces(docs, file, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    if not with_ids:
+        return pack(settle(pieces.drop("ids")), capacity)
+    pieces = settle(pieces.withColumn("piece_row", F.monotonically_increasing_id()))
+    places = pack(pieces.select("piece_row", "doc_id", "piece", "length"), capacity).select("piece_row", "sequence_id", "offset")
+    return pieces.join(places, "piece_row").drop("piece_row")
 
 
 def packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """The packing of the whole ``documents`` table into sequences of at most 2048 tokens."""
-    return packed_documents(read_table(spark, folder, "documents"))
+    """The packing of the whole ``documents`` table into sequences of at most 2048 tokens, with checksums for ids."""
+    return packed_documents(read_table(spark, folder, "documents"), with_ids=False)

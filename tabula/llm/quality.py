@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.llm.boosting import Trees, fit_trees
-from tabula.llm.common import utf8
+from tabula.llm.common import small_batches, utf8
 from tabula.sources.tables import read_table
 
 SAMPLE_ROWS = 20_000
@@ -87,6 +87,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     Labels other than 0 and 1 are ignored. Without labels, or with one class
     only, the model gives every document the same score.
     """
+    small_batches(docs.sparkSession)
     chosen = (
         labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tabula.llm.common import ROW_KEY, Union, meeting_blocks, row_key, runs, settle, utf8
+from tabula.llm.common import ROW_KEY, Union, meeting_blocks, row_key, runs, settle, utf8, with_texts
 from tabula.llm.graph import components
 from tabula.sources.tables import read_table
 
@@ -176,10 +176,13 @@ def keep_one_of_each(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     Rows that repeat an id are told apart by their text; of equal rows one stays.
     """
     prints = settle(docs.select(*row_key(), "doc_id", fingerprint().alias("fingerprint")))
-    chosen = settle(
+    chosen = (
         duplicate_groups(prints, radius).groupBy("root")
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW_KEY)).alias("first"))
-        .select(*[f"first.{k}" for k in ROW_KEY])
+        .select(*[f"first.{k}" for k in ROW_KEY], F.lit(True).alias("stays"))
     )
-    document = F.struct(*[docs[c] for c in docs.columns]).alias("document")
-    return docs.select(*row_key(), document).join(chosen, ROW_KEY).dropDuplicates(ROW_KEY).select("document.*")
+    # most documents have no near copy: only those that go, or occur more than once, are looked up
+    doubtful = settle(prints.groupBy(*ROW_KEY).agg(F.count("*").alias("rows")).join(chosen, ROW_KEY, "left").where("rows > 1 or stays is null"))
+    touched, others = with_texts(docs, doubtful)
+    kept = touched.where("rows is null or stays").dropDuplicates(ROW_KEY)
+    return kept.select("document.*").unionByName(others.select("document.*"))
