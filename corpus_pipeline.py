@@ -22,7 +22,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``folder``."""
+    """Apply all stages to the ``documents`` table of ``folder``: pieces of token ids and their places in sequences.
+
+    A null text fails the quality rules and a null id or source is a value like others. Of equal rows one stays,
+    which the mix may take twice. An empty table gives no rows.
+    """
     docs = read_table(spark, folder, "documents")
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, folder))
