@@ -66,6 +66,8 @@ BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 MAX_NORMAL_WIDTH = 4096
 LINEAR_REG = 1e-6
 LOGISTIC_REG = 1e-3
+# A classifier that needs more solver steps than this is an error.
+MAX_STEPS = 500
 
 
 class ModelError(ValueError):
@@ -509,8 +511,10 @@ def fit(
                 raise ModelError(f"the fit of {name!r} has not converged")
         else:
             fitted = LogisticRegression(
-                family="binomial", regParam=reg, standardization=True, maxIter=100, tol=1e-5
+                family="binomial", regParam=reg, standardization=True, maxIter=MAX_STEPS, tol=1e-5
             ).fit(encoded)
+            if fitted.summary.totalIterations >= MAX_STEPS:
+                raise ModelError(f"the fit of {name!r} has not converged after {MAX_STEPS} steps")
         coefficients, intercept = fitted.coefficients.toArray(), fitted.intercept
     finally:
         train.unpersist()
@@ -578,7 +582,7 @@ def warm_start(
         "metrics": None, "params": {**model.params, "warm_start_rows": rows}})
 
 
-def _continued(encoded: DataFrame, coefficients: list[float], intercept: float, reg: float, max_iter: int = 500):
+def _continued(encoded: DataFrame, coefficients: list[float], intercept: float, reg: float, max_iter: int = MAX_STEPS):
     """A logistic fit that starts from given weights.
 
     MLlib has the starting point on the estimator's JVM side only.
@@ -605,14 +609,14 @@ def save_model(store, model: Model) -> None:
     meta = model.to_json()
     rows = [(model.name, model_id, f, c, w, meta) for f, c, w in model.weight_rows()]
     schema = "model string, model_id string, feature string, category string, weight double, meta string"
-    store.write_model_rows(spark.createDataFrame(rows, schema).coalesce(1))
+    store.write_model_rows(model.name, spark.createDataFrame(rows, schema).coalesce(1))
 
 
 def load_model(store, name: str) -> Model:
     """Reload the model stored under ``name``."""
-    rows = store.model_rows(name).select("model_id", "feature", "category", "weight", "meta").collect()
-    if not rows:
+    if not store.has_model(name):
         raise ModelError(f"no model named {name!r} in {store.namespace}")
+    rows = store.model_rows(name).select("model_id", "feature", "category", "weight", "meta").collect()
     meta = json.loads(rows[0]["meta"])
     features = [Feature(n, k) for n, k in meta["features"]]
     by_feature: dict[str, dict] = {}

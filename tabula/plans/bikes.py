@@ -134,10 +134,10 @@ def busiest_station_duration(spark: SparkSession, base: str) -> DataFrame:
     return _mean_prediction(job, F.lit(name[0] if name else None).cast("string"))
 
 
-def duration_model_job(spark: SparkSession, base: str) -> DataFrame:
+def duration_model_job(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Train and store the subscriber model, evaluate it on its training rows,
     and report the mean predicted duration at the busiest station."""
-    job = Job(spark, base)
+    job = Job(spark, base, store)
     model = job.save(train_subscriber_model(job))
     mae = MET.regression_summary(model, subscriber_rows(job), median=None)["mean_absolute_error"]
     first = busiest_key(trips_of_year(job), "start_station_name").first()

@@ -42,19 +42,20 @@ class Job:
         M.save_model(self.store, model)
         return model
 
-    def stamp(self, table: str, sources) -> None:
-        """Record the fingerprints of ``sources`` as the inputs of stored
-        ``table``; no sources marks the table as not a whole load."""
-        rows = list(self.inputs(sources).items())
-        stamp = self.spark.createDataFrame(rows, "source string, fingerprint string").coalesce(1)
-        self.store.write_table(stamp, f"_inputs_{table}")
-
-    def is_fresh(self, table: str) -> bool:
-        """True if stored ``table`` was loaded whole from the tables' current files."""
-        if not (self.store.has_table(table) and self.store.has_table(f"_inputs_{table}")):
+    def is_fresh(self, table: str, model: str | None = None) -> bool:
+        """True if stored ``table`` was made whole from the tables' current files and, if given, the stored ``model``."""
+        commit = self.store.commit_of(table)
+        stamped = dict(commit["inputs"]) if commit else {}
+        if not stamped or stamped.pop("model", None) != (model and self.store.model_version(model)):
             return False
-        stamped = {r["source"]: r["fingerprint"] for r in self.store.read_table(f"_inputs_{table}").collect()}
-        return bool(stamped) and self.inputs(stamped) == stamped
+        return self.inputs(stamped) == stamped
+
+    def scored(self, table: str, model: str, sources: list[str], score: Callable[[], DataFrame], anew: bool = False) -> DataFrame:
+        """Stored predictions ``table``; scored (again) if ``anew``, or if ``model`` or the ``sources`` have changed since."""
+        if anew or not self.is_fresh(table, model):
+            rows = score()
+            self.store.write_table(rows, table, inputs={**self.inputs(sources), "model": self.store.model_version(model)})
+        return self.store.read_table(table)
 
     def is_current(self, model: M.Model) -> bool:
         """True while every table the model was fitted on has the same files."""

@@ -21,11 +21,14 @@ def create_dataset(spark: SparkSession, base: str, dataset: str | None = None) -
     """Create ``dataset`` and publish the clean sessions, rides, trips and team statistics in it.
 
     The default name is a new one on each call.  A name already taken is an
-    error that leaves its tables alone.  Returns the row count of each table,
+    error that leaves its tables alone.  A load that fails takes no name.  Returns the row count of each table,
     read back by its full name.
     """
-    store = Store(spark, dataset or f"dataset_{uuid.uuid4().hex[:12]}").create_namespace(if_not_exists=False)
-    for name, load in CLEAN_TABLES.items():
-        store.write_table(load(spark, base), name)
+    store = Store(spark, dataset or f"dataset_{uuid.uuid4().hex[:12]}")
+    if not spark.catalog.databaseExists(store.namespace):  # else the creation below fails, before any load
+        loaded = {name: load(spark, base) for name, load in CLEAN_TABLES.items()}
+    store.create_namespace(if_not_exists=False)
+    for name, rows in loaded.items():
+        store.write_table(rows, name)
     rows = [(name, spark.table(f"{store.namespace}.{name}").count()) for name in CLEAN_TABLES]
     return spark.createDataFrame(rows, "table string, rows long")

@@ -23,6 +23,7 @@ from tabula.operators.prep import (
     within_box,
 )
 from tabula.plans.common import Job
+from tabula.sources.store import Store
 
 FARE_MODEL = "fare_model"
 FARE_DISTANCE_MODEL = "fare_distance_model"
@@ -64,8 +65,8 @@ def rides_per_month(spark: SparkSession, base: str) -> DataFrame:
 def speed_by_hour(spark: SparkSession, base: str, year: int = 2015) -> DataFrame:
     """Mean speed (mph, 1 place) by pick-up hour over plausible rides of ``year``.
 
-    Plausible: distance > 0, fare per mile in [2, 10], drop-off after pick-up.
-    Rides with zero whole seconds are left out rather than divided by.
+    Plausible: distance > 0, fare per mile in [2, 10], drop-off a whole second
+    or more after pick-up.  An hour without such rides has no row.
     """
     rides = _rides(Job(spark, base))
     seconds = whole_seconds("pickup_datetime", "dropoff_datetime")
@@ -74,11 +75,11 @@ def speed_by_hour(spark: SparkSession, base: str, year: int = 2015) -> DataFrame
         utc_year_range("pickup_datetime", year)
         & (F.col("trip_distance") > 0)
         & per_mile.between(2, 10)
-        & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
+        & (seconds > 0)
     )
     rows = rides.where(ok).select(
         F.hour("pickup_datetime").cast("long").alias("hour"),
-        F.try_divide(F.col("trip_distance"), seconds.cast("double")).alias("pace"),
+        (F.col("trip_distance") / seconds).alias("pace"),
     )
     return (rows.groupBy("hour").agg(round_half_away(F.avg("pace") * 3600, 1).alias("speed")).orderBy("hour"))
 
@@ -194,10 +195,10 @@ def fare_distance_rmse(spark: SparkSession, base: str) -> DataFrame:
     return _rmse_frame(spark, MET.rmse(_distance_rmse(Job(spark, base))))
 
 
-def fare_model_job(spark: SparkSession, base: str) -> DataFrame:
+def fare_model_job(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Filter to the city box, split by hashed pick-up time, train and store the
     distance model, and report rows used and its error."""
-    job = Job(spark, base)
+    job = Job(spark, base, store)
     model = job.save(train_distance_model(job))
     values = MET.regression_summary(model, distance_rows(_rides(job), EVAL_BUCKET), median=None)
     return spark.createDataFrame(

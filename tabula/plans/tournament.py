@@ -17,6 +17,7 @@ from tabula.operators import metrics as MET
 from tabula.operators import model as M
 from tabula.operators.prep import all_pairs, hash_split, mirror_outcomes, pair_features
 from tabula.plans.common import Job
+from tabula.sources.store import Store
 
 SEED_MODEL = "seed_model"
 STATS_MODEL = "stats_model"
@@ -104,11 +105,6 @@ def seed_train(spark: SparkSession, base: str) -> DataFrame:
     return job.weights(job.save(train_seed_model(job)))
 
 
-def _write_predictions(job: Job, scored: DataFrame, name: str) -> DataFrame:
-    job.store.write_table(scored, name)
-    return job.store.read_table(name)
-
-
 def _stored_metrics(spark: SparkSession, model: M.Model) -> DataFrame:
     return MET.metrics_frame(spark, model.metrics or {}, MET.CLASSIFIER_COLUMNS)
 
@@ -118,22 +114,26 @@ def seed_eval(spark: SparkSession, base: str) -> DataFrame:
     return _stored_metrics(spark, seed_model(Job(spark, base)))
 
 
+def seed_predictions(job: Job, anew: bool = False) -> DataFrame:
+    """The stored seed predictions, brought up to date if their inputs have changed."""
+    model = seed_model(job)
+    return job.scored("seed_predictions", SEED_MODEL, ["tourney_results"], lambda: M.predict(model, job.table("tourney_results")), anew)
+
+
 def seed_predict(spark: SparkSession, base: str) -> DataFrame:
     """Score every team-game of the latest season with the seed model and
     store the predictions table."""
-    job = Job(spark, base)
-    scored = M.predict(seed_model(job), job.table("tourney_results"))
-    return _write_predictions(job, scored, "seed_predictions")
+    return seed_predictions(Job(spark, base), anew=True)
 
 
 def seed_misses(spark: SparkSession, base: str) -> DataFrame:
     """Stored seed predictions whose predicted label differs from the actual one."""
-    return A.misclassified(seed_predict(spark, base))
+    return A.misclassified(seed_predictions(Job(spark, base)))
 
 
 def seed_confident_misses(spark: SparkSession, base: str, threshold: float = 0.8) -> DataFrame:
     """Wrong seed-model calls whose probability entry exceeds ``threshold``."""
-    entries = A.probability_entries(seed_predict(spark, base))
+    entries = A.probability_entries(seed_predictions(Job(spark, base)))
     wrong = entries.where((F.col("predicted_label") != F.col("label")) & (F.col("entry_prob") > threshold))
     return wrong.select(
         F.col("entry_label").alias("predicted_label"),
@@ -199,16 +199,21 @@ def stats_weights(spark: SparkSession, base: str) -> DataFrame:
     return job.weights(stats_model(job)).orderBy(F.abs("weight").desc(), "feature")
 
 
+def stats_predictions(job: Job, anew: bool = False) -> DataFrame:
+    """The stored statistics-model predictions, brought up to date if their inputs have changed."""
+    model = stats_model(job)
+    return job.scored("stats_predictions", STATS_MODEL, ["team_stats", "tourney_games", "tourney_results"],
+                      lambda: M.predict(model, matchup_rows(job).where(F.col("season") == LATEST_SEASON)), anew)
+
+
 def stats_predict(spark: SparkSession, base: str) -> DataFrame:
     """Score the latest season's match-up rows with the statistics model and store them."""
-    job = Job(spark, base)
-    rows = matchup_rows(job).where(F.col("season") == LATEST_SEASON)
-    return _write_predictions(job, M.predict(stats_model(job), rows), "stats_predictions")
+    return stats_predictions(Job(spark, base), anew=True)
 
 
 def stats_misses(spark: SparkSession, base: str) -> DataFrame:
     """Stored statistics-model predictions whose predicted label differs from the actual one."""
-    return A.misclassified(stats_predict(spark, base))
+    return A.misclassified(stats_predictions(Job(spark, base)))
 
 
 NARRATIVE_COLUMNS = ["season", "seed", "school_ncaa", "pace_rank", "efficiency_rank", "opponent_seed",
@@ -218,7 +223,7 @@ NARRATIVE_COLUMNS = ["season", "seed", "school_ncaa", "pace_rank", "efficiency_r
 def upset_narratives(spark: SparkSession, base: str, threshold: float = 0.75) -> DataFrame:
     """Wrong statistics-model calls made with more than ``threshold`` probability,
     each told as a sentence, most confident first."""
-    entries = A.probability_entries(stats_predict(spark, base))
+    entries = A.probability_entries(stats_predictions(Job(spark, base)))
     wrong = entries.where((F.col("predicted_label") != F.col("label")) & (F.col("entry_prob") > threshold))
     narrative = F.concat(
         F.col("school_ncaa"), F.lit(" was predicted to "),
@@ -235,7 +240,7 @@ def upset_narratives(spark: SparkSession, base: str, threshold: float = 0.75) ->
 def called_upsets(spark: SparkSession, base: str, threshold: float = 0.55, gap: int = 2) -> DataFrame:
     """Correctly predicted losses to an opponent seeded more than ``gap``
     places worse, with at least ``threshold`` probability, widest gap first."""
-    entries = A.probability_entries(stats_predict(spark, base))
+    entries = A.probability_entries(stats_predictions(Job(spark, base)))
     seed_diff = (F.col("opponent_seed").try_cast("long") - F.col("seed").try_cast("long"))
     right = entries.where(
         (F.col("predicted_label") == "loss") & (F.col("label") == "loss")
@@ -300,17 +305,21 @@ def bracket_features(spark: SparkSession, base: str) -> DataFrame:
     return job.store.read_table("bracket_features")
 
 
-def _bracket_predictions(job: Job) -> DataFrame:
-    job.store.write_table(bracket_rows(job), "bracket_features")
-    scored = M.predict(stats_model(job), job.store.read_table("bracket_features"))
-    out = scored.select("predicted_label", "predicted_label_probs", "school_ncaa", "seed",
-                        "opponent_school_ncaa", "opponent_seed", "season")
-    return _write_predictions(job, out, "bracket_predictions")
+def bracket_predictions(job: Job, anew: bool = False) -> DataFrame:
+    """The stored predictions of all next-tournament pairings, brought up to date if their inputs have changed."""
+    model = stats_model(job)
+
+    def score() -> DataFrame:
+        job.store.write_table(bracket_rows(job), "bracket_features")
+        return M.predict(model, job.store.read_table("bracket_features")).select(
+            "predicted_label", "predicted_label_probs", "school_ncaa", "seed", "opponent_school_ncaa", "opponent_seed", "season")
+
+    return job.scored("bracket_predictions", STATS_MODEL, ["team_stats", "tourney_seeds"], score, anew)
 
 
 def bracket_predict(spark: SparkSession, base: str) -> DataFrame:
     """Score every next-tournament pairing with the statistics model and store the predictions."""
-    return _bracket_predictions(Job(spark, base))
+    return bracket_predictions(Job(spark, base), anew=True)
 
 
 def team_outlook(spark: SparkSession, base: str, school: str | None = None) -> DataFrame:
@@ -320,7 +329,7 @@ def team_outlook(spark: SparkSession, base: str, school: str | None = None) -> D
     if school is None:
         first = job.table("tourney_seeds").where(F.col("seed") == 1).orderBy("school_ncaa").limit(1).collect()
         school = first[0]["school_ncaa"] if first else None
-    entries = A.probability_entries(_bracket_predictions(job).where(F.col("school_ncaa") == F.lit(school)))
+    entries = A.probability_entries(bracket_predictions(job).where(F.col("school_ncaa") == F.lit(school)))
     return entries.where(F.col("entry_prob") >= 0.5).select(
         F.col("entry_label").alias("prediction"),
         F.round("entry_prob", 3).alias("confidence"),
@@ -328,13 +337,13 @@ def team_outlook(spark: SparkSession, base: str, school: str | None = None) -> D
     ).orderBy("seed", "opponent_seed", "opponent_school_ncaa", "prediction")
 
 
-def bracket_job(spark: SparkSession, base: str) -> DataFrame:
+def bracket_job(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Build the match-up table, train the statistics model with a hold-out,
     and write bracket features and predictions for every next-tournament pairing."""
-    job = Job(spark, base)
+    job = Job(spark, base, store)
     job.store.write_table(matchup_rows(job), "matchup_features")
     job.save(train_stats_model(job))
-    predictions = _bracket_predictions(job)
+    predictions = bracket_predictions(job, anew=True)
     return predictions.select(
         "school_ncaa", "opponent_school_ncaa", "season", "predicted_label",
         F.col("predicted_label_probs")[0]["prob"].alias("win_probability"),

@@ -16,6 +16,7 @@ from tabula.operators import metrics as MET
 from tabula.operators import model as M
 from tabula.operators.prep import entity_conversion, entity_label, funnel_progress, non_empty
 from tabula.plans.common import Job
+from tabula.sources.store import Store
 from tabula.sources.tables import in_text_range, shard_range
 
 PURCHASE_MODEL = "purchase_model"
@@ -162,15 +163,15 @@ def purchases_by_visitor(spark: SparkSession, base: str) -> DataFrame:
     return _top_predicted(Job(spark, base), "fullVisitorId", F.col("fullVisitorId"))
 
 
-def purchase_model_job(spark: SparkSession, base: str) -> DataFrame:
+def purchase_model_job(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Train and store the purchase model, evaluate it, and write the metrics
     and the two top-10 tables; returns each table's row count."""
-    job = Job(spark, base)
+    job = Job(spark, base, store)
     job.save(train_purchase_model(job))
     outputs = {
-        "purchase_eval": purchase_eval(spark, base),
-        "purchases_by_country": purchases_by_country(spark, base),
-        "purchases_by_visitor": purchases_by_visitor(spark, base),
+        "purchase_eval": MET.metrics_frame(spark, _purchase_eval_values(job), MET.CLASSIFIER_COLUMNS),
+        "purchases_by_country": _top_predicted(job, "country", country()),
+        "purchases_by_visitor": _top_predicted(job, "fullVisitorId", F.col("fullVisitorId")),
     }
     counts = []
     for name, df in outputs.items():
@@ -401,10 +402,10 @@ def lift_at_fraction(spark: SparkSession, base: str, fraction: float = 0.06) ->
     return A.lift_at_fraction(spark, scored, "probability_of_buy", LABEL, "unique_session_id", fraction)
 
 
-def return_buyer_job(spark: SparkSession, base: str) -> DataFrame:
+def return_buyer_job(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Label visitors, train and store the rich model, grade it, and write the
     scored last-month first visits as a table, one row per session."""
-    job = Job(spark, base)
+    job = Job(spark, base, store)
     job.save(train_rich_model(job))
     quality = _graded(spark, _rich_eval_auc(job)).first()["model_quality"]
     scored = scored_first_visits(job, counted=True)
@@ -554,7 +555,7 @@ def sessions_load(
     valid, bad = split_valid(sessions, session_rules(), "reason")
     clean = distinct_for_layout(valid, "table_suffix", ["fullVisitorId", "visitId"],
                                 rows_per_file, files_per_shard)
+    inputs = job.inputs(["web_sessions"]) if shards is None else {}
     for rows, name in ((bad, "sessions_quarantine"), (clean, "sessions")):
-        job.store.write_table(rows, name, partition_by=["table_suffix"], replace_partitions=shards is not None)
-    job.stamp("sessions", ["web_sessions"] if shards is None else [])
+        job.store.write_table(rows, name, ["table_suffix"], replace_partitions=shards is not None, inputs=inputs, drop=shards)
     return job.store.read_table("sessions", sessions.schema).select(*sessions.columns)

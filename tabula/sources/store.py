@@ -1,22 +1,31 @@
 """Namespaced table and model store on shared storage.
 
 A namespace is a Spark database whose folder holds the jobs' result tables
-(Parquet) and one model table partitioned by model name.  Replacing a table
-writes a new version; replacing a model overwrites only its partition, so a model
-name never holds two versions.
+(Parquet) and models.  Nothing is overwritten: each write goes to a folder of
+its own and then adds a commit, a small file that lists the folders which make
+up the table from then on.  Readers take the newest complete commit, so any
+number of jobs can replace and read one table or model at the same time.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+import threading
 import uuid
+from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tabula.session import store_root
 
+VERSION = "version"
+_committing = threading.Lock()
+
 
 def dataset_namespace(base: str, prefix: str = "tabula") -> str:
     """A namespace name tied to one input folder, so models fitted on one
@@ -35,6 +44,7 @@ class Store:
         self.spark = spark
         self.namespace = namespace
         self.root = (root or store_root(spark)).rstrip("/")
+        self.written: set[tuple[str, str]] = set()  # (table, version folder) written through this object
 
     @classmethod
     def for_dataset(cls, spark: SparkSession, base: str) -> "Store":
@@ -52,10 +62,94 @@ class Store:
         )
         return self
 
+    # files --------------------------------------------------------------
+    def _path(self, path: str):
+        """A path on the store's file system, and that file system."""
+        jvm = self.spark._jvm
+        found = jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _names(self, folder: str) -> list[str]:
+        """File and folder names in ``folder``; none if it does not exist."""
+        path, files = self._path(folder)
+        return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+
+    # commits ------------------------------------------------------------
+    def _read_commit(self, table: str, name: str) -> dict | None:
+        """What commit ``name`` says; None while it is still being written."""
+        path, files = self._path(f"{self.location}/_commits/{table}/{name}")
+        stream = files.open(path)
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        except json.JSONDecodeError:
+            return None
+        finally:
+            stream.close()
+
+    def commit_of(self, table: str) -> dict | None:
+        """The newest complete commit of ``table``: its ``folders`` and ``inputs``; None if there is none."""
+        for name in reversed([n for n in self._names(f"{self.location}/_commits/{table}") if n.isdigit()]):
+            if found := self._read_commit(table, name):
+                return found
+        return None
+
+    def _commit(self, table: str, version: str, inputs: dict, replaced: set[str] | None) -> None:
+        """Make ``version`` the newest state of ``table``, beside all partition folders of the state before except ``replaced``, if given.
+
+        A commit's number is taken by creating its file, so of two writers one
+        comes second and builds on the first.
+        """
+        while True:
+            with _committing:
+                names = [n for n in self._names(f"{self.location}/_commits/{table}") if n.isdigit()]
+                folders = [version]
+                if replaced is not None:
+                    before = (self.commit_of(table) or {"folders": []})["folders"]
+                    folders = [f for b in before for f in self._partitions(table, b) if f.split("/")[1] not in replaced]
+                    folders += self._partitions(table, version)
+                path, files = self._path(f"{self.location}/_commits/{table}/{int(names[-1]) + 1 if names else 0:012d}")
+                try:
+                    stream = files.create(path, False)
+                except Py4JJavaError:
+                    if files.exists(path):  # another process took the number
+                        continue
+                    raise
+                stream.write(bytearray(json.dumps({"folders": folders, "inputs": inputs}).encode()))
+                stream.close()
+                return
+
+    def _partitions(self, table: str, folder: str) -> list[str]:
+        """The partition folders of a version folder, or the partition folder itself."""
+        if "/" in folder:
+            return [folder]
+        return [f"{folder}/{n}" for n in self._names(f"{self.location}/{table}/{folder}") if "=" in n]
+
+    def _write(self, df: DataFrame, table: str, partition_by=None, inputs=None, drop: list[str] | None = None) -> None:
+        version = f"{VERSION}={uuid.uuid4().hex}"
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(f"{self.location}/{table}/{version}")
+        self.written.add((table, version))
+        replaced = None
+        if drop is not None:
+            replaced = {f.split("/")[1] for f in self._partitions(table, version)} | {f"{partition_by[0]}={value}" for value in drop}
+        self._commit(table, version, inputs or {}, replaced)
+
+    def _read(self, table: str, commit: dict, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        folders = [f"{self.location}/{table}/{f}" for f in commit["folders"]]
+        if len(folders) == 1 and "/" not in commit["folders"][0]:
+            return reader.parquet(folders[0])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return reader.option("basePath", f"{self.location}/{table}").parquet(*folders).drop(VERSION)
+
     # tables -------------------------------------------------------------
     def table_path(self, name: str) -> str:
-        """Folder of the table's newest version."""
-        return self._current(name) or f"{self.location}/{name}"
+        """Folder of a table that was last written whole."""
+        folders = (self.commit_of(name) or {"folders": []})["folders"]
+        if len(folders) != 1:
+            raise ValueError(f"table {name!r} is not in one folder")
+        return f"{self.location}/{name}/{folders[0]}"
 
     def write_table(
         self,
@@ -63,80 +157,92 @@ class Store:
         name: str,
         partition_by: list[str] | None = None,
         replace_partitions: bool = False,
-    ) -> str:
+        inputs: dict[str, str] | None = None,
+        drop: list[str] | None = None,
+    ) -> None:
         """Store ``df`` as table ``name``, replacing any earlier one.
 
-        Every version gets a folder of its own and the name then points to it,
-        so results already read from an earlier version stay readable.  SQL
-        finds the table as ``namespace.name``.  With ``replace_partitions``
-        only the partitions present in ``df`` are replaced, in place, which
-        makes a per-shard reload idempotent.
+        Results already read from an earlier version stay readable.  SQL finds
+        the table as ``namespace.name``.  With ``replace_partitions`` only the
+        partitions present in ``df``, and those whose value is in ``drop``, are replaced, which makes a
+        per-shard reload idempotent.  ``inputs`` describes what the table was made from.
         """
-        current = self._current(name) if replace_partitions else None
-        path = current or f"{self.location}/{name}/version={uuid.uuid4().hex}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if current:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
-        if not current:
-            pointer = self.spark.createDataFrame([(path,)], "path string").coalesce(1)
-            pointer.write.mode("overwrite").parquet(f"{self.location}/_tables/{name}")
-        self._publish(name, path, df.schema)
-        return path
-
-    def _current(self, name: str) -> str | None:
-        """Folder of the newest version of table ``name``; None if there is no such table."""
-        try:
-            return self.spark.read.schema("path string").parquet(f"{self.location}/_tables/{name}").first()["path"]
-        except AnalysisException:
-            return None
-
-    def _publish(self, name: str, path: str, schema) -> None:
-        """Let SQL find the files in ``path`` as table ``name``, with the types of ``schema``."""
-        kinds = [(f"`{f.name}`", f.dataType.simpleString()) for f in schema.fields]
-        try:
-            self.spark.read.parquet(path)
+        self._write(df, name, partition_by, inputs, (drop or []) if replace_partitions else None)
+        self._publish(name, df.schema)
+
+    def _publish(self, name: str, schema: T.StructType) -> None:
+        """Let SQL find the newest state of table ``name``, with the types of ``schema``."""
+        while True:
+            commit = self.commit_of(name)
+            versions: dict[str, list[str]] = {}
+            for folder in commit["folders"]:
+                version, _, partition = folder.partition("/")
+                versions.setdefault(version, []).append(partition)
             # folder names lose the type of a text column; other types are read as they were written
-            columns = ", ".join(f"CAST({c} AS {kind}) AS {c}" if kind == "string" else c for c, kind in kinds)
-            rows = f"SELECT {columns} FROM parquet.`{path}`"
-        except AnalysisException:  # a partitioned table without a row has no file
-            rows = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {c}' for c, kind in kinds)} WHERE false"
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.namespace}`.`{name}` AS {rows}")
+            columns = ", ".join(f"CAST(`{f.name}` AS string) AS `{f.name}`" if isinstance(f.dataType, T.StringType) else f"`{f.name}`" for f in schema)
+            parts = []
+            for version, partitions in versions.items():
+                path = f"{self.location}/{name}/{version}"
+                if not any(n.startswith("part-") or "=" in n for n in self._names(path)):
+                    continue  # a partitioned table without a row has no file
+                rows = f"SELECT {columns} FROM parquet.`{path}`"
+                if partitions != [""]:
+                    column = partitions[0].split("=")[0]
+                    rows += f" WHERE `{column}` IN ({', '.join(repr(unquote(p.split('=', 1)[1])) for p in partitions)})"
+                parts.append(rows)
+            empty = f"SELECT {', '.join(f'CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`' for f in schema)} WHERE false"
+            view, query = f"`{self.namespace}`.`{name}`", " UNION ALL ".join(parts) or empty
+            try:
+                if self.spark.catalog.tableExists(view):
+                    self.spark.sql(f"ALTER VIEW {view} AS {query}")  # unlike CREATE OR REPLACE, this leaves no moment without a view
+                else:
+                    self.spark.sql(f"CREATE VIEW {view} AS {query}")
+            except AnalysisException as error:
+                if "ALREADY_EXISTS" not in (error.getCondition() or ""):
+                    raise
+                continue  # another job created the view just now
+            if self.commit_of(name) == commit:
+                return
 
     def read_table(self, name: str, schema=None) -> DataFrame:
         """Read table ``name``; pass ``schema`` for a partitioned table so its
         partition column keeps its declared type instead of an inferred one."""
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.table_path(name))
+        commit = self.commit_of(name)
+        if commit is None:
+            raise ValueError(f"no table named {name!r} in {self.namespace}")
+        return self._read(name, commit, schema)
 
     def has_table(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.table_path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self.commit_of(name) is not None
+
+    def remove_replaced(self) -> int:
+        """Delete the versions written through this object that no newest state uses any more; returns their number.
+
+        Only for a writer that knows that nobody still reads them.
+        """
+        gone = 0
+        for table, version in sorted(self.written):
+            current = (self.commit_of(table) or {"folders": []})["folders"]
+            if not any(f.split("/")[0] == version for f in current):
+                path, files = self._path(f"{self.location}/{table}/{version}")
+                files.delete(path, True)
+                self.written.discard((table, version))
+                gone += 1
+        return gone
 
     # models -------------------------------------------------------------
-    @property
-    def model_path(self) -> str:
-        return f"{self.location}/_models"
+    def write_model_rows(self, name: str, rows: DataFrame) -> None:
+        """Store the rows of model ``name``, replacing an earlier one."""
+        self._write(rows, f"_models/{quote(name, safe='')}")
 
-    def write_model_rows(self, rows: DataFrame) -> None:
-        """Write model rows (with a ``model`` column), replacing those models."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("model").parquet(self.model_path))
+    def model_version(self, name: str) -> str | None:
+        """Names the stored state of model ``name``; None if there is none."""
+        commit = self.commit_of(f"_models/{quote(name, safe='')}")
+        return commit and commit["folders"][0]
 
     def model_rows(self, name: str) -> DataFrame:
-        from pyspark.sql import functions as F
-
-        return self.spark.read.parquet(self.model_path).where(F.col("model") == name)
+        table = f"_models/{quote(name, safe='')}"
+        return self._read(table, self.commit_of(table))
 
     def has_model(self, name: str) -> bool:
-        try:
-            return bool(self.model_rows(name).limit(1).count())
-        except AnalysisException:
-            return False
+        return self.model_version(name) is not None
