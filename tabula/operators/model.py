@@ -37,6 +37,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -526,6 +527,44 @@ def fit(
     )
 
 
+def cross_validate(df: DataFrame, label: str, features: list[Feature], penalties: list[float], fold: str, parallel: int = 4) -> dict[float, list[float]]:
+    """Exact ROC AUC of a classifier on each fold when fitted on the others, per penalty.
+
+    Column ``fold`` holds each row's fold.  Rows are encoded once for all fits: a
+    category value that the other folds lack keeps weight 0, as if unseen.
+    Folds of one class, or whose removal leaves one class, are left out.
+    """
+    from tabula.operators.metrics import roc_auc
+
+    needed = [label, fold] + [_resolve(df, f.name) for f in features]
+    train = df.where(F.col(label).isNotNull()).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = None
+    try:
+        _, fills, vocab, label_values = _statistics(train, label, features, MAX_VOCABULARY)
+        label_type = _label_type(df.schema[label].dataType)
+        classes = _classes(label_values, label_type)
+        encoded = _encoded(train, features, vocab, fills, [_label_column(label, LOGISTIC, label_type, classes), F.col(fold).alias("fold")])
+        encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+        counts = {(r["fold"], r["label"]): r["count"] for r in encoded.groupBy("fold", "label").count().collect()}  # two rows a fold
+        folds = sorted({f for f, _ in counts})
+        usable = [f for f in folds if all((f, y) in counts and any((g, y) in counts for g in folds if g != f) for y in (0.0, 1.0))]
+
+        def score(task: tuple[float, int]) -> float:
+            penalty, left_out = task
+            solver = LogisticRegression(family="binomial", regParam=penalty, standardization=True, maxIter=MAX_STEPS, tol=1e-5)
+            fitted = solver.fit(encoded.where(F.col("fold") != left_out))
+            return roc_auc(fitted.transform(encoded.where(F.col("fold") == left_out)), "label", "rawPrediction")
+
+        tasks = [(p, f) for p in penalties for f in usable]
+        with ThreadPoolExecutor(parallel) as pool:
+            found = list(pool.map(score, tasks))
+    finally:
+        train.unpersist()
+        if encoded is not None:
+            encoded.unpersist()
+    return {p: [auc for (q, _), auc in zip(tasks, found) if q == p] for p in penalties}
+
+
 def warm_start(
     model: Model,
     df: DataFrame,

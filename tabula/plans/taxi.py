@@ -7,12 +7,14 @@ sharing a pick-up time are always on the same side.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.columns import DAY_NAMES_LONG, hash_bucket, round_half_away, utc_year_range
 from tabula.operators import metrics as MET
 from tabula.operators import model as M
+from tabula.operators import normal_equations as NE
 from tabula.operators.prep import (
     calendar_features,
     column_profile,
@@ -154,14 +156,15 @@ def fare_profile_in_box(spark: SparkSession, base: str) -> DataFrame:
     return column_profile(_rides(Job(spark, base)).where(in_fare_range() & in_city_box()), "fare_amount")
 
 
-def distance_rows(rides: DataFrame, bucket: int | None = None) -> DataFrame:
-    """Rows of the distance fare model: in-range, in-box rides, of one bucket if given."""
+def distance_rows(rides: DataFrame, bucket: int | None = None, keep: tuple[Column, ...] = ()) -> DataFrame:
+    """Rows of the distance fare model: in-range, in-box rides, of one bucket if given; ``keep`` columns pass through."""
     cal = calendar_features("pickup_datetime", DAY_NAMES_LONG)
     dist = distance_features("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
     rows = rides.where(in_fare_range() & in_city_box())
     if bucket is not None:
         rows = rows.where(pickup_bucket() == bucket)
     return rows.select(
+        *keep,
         (F.col("tolls_amount") + F.col("fare_amount")).alias("total_fare"),
         cal["dayofweek"].alias("dayofweek"),
         cal["hourofday"].alias("hourofday"),
@@ -209,26 +212,32 @@ def fare_model_job(spark: SparkSession, base: str, store: Store | None = None) -
 def fare_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Error of the distance fare model in each month when fitted on all earlier rides, beside that of their mean fare.
 
-    One fit per month with rides, the first excepted. The constant guess needs
-    no pass of its own: its error follows from each month's mean and variance.
+    The rides are read once, for one small matrix of sums per month. Adding up
+    the earlier months' matrices gives each fit, and the month's own one its error.
     """
-    rides = _rides(Job(spark, base)).withColumn("month", F.trunc("pickup_datetime", "month"))
-    fare = F.col("tolls_amount") + F.col("fare_amount")
-    months = (
-        rides.where(in_fare_range() & in_city_box()).groupBy("month")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg(fare).alias("mean"), F.var_pop(fare).alias("variance")).orderBy("month").collect()
-    )
-    rows, seen, total = [], 0, 0.0
-    for m in months:
-        if seen:
-            earlier = distance_rows(rides.where(F.col("pickup_datetime") < F.lit(m["month"]).cast("timestamp")))
-            model = M.fit(earlier, "total_fare", M.LINEAR, "fare_backtest")
-            error = MET.rmse(MET.regression_summary(model, distance_rows(rides.where(F.col("month") == m["month"])), median=None))
-            constant = (m["variance"] + (m["mean"] - total / seen) ** 2) ** 0.5
-            rows.append((m["month"], seen, m["n"], error, constant, 1 - error / constant if constant else None))
-        seen, total = seen + m["n"], total + m["n"] * m["mean"]
+    day = F.dayofweek("pickup_datetime")
+    rides = _rides(Job(spark, base))
+    rows = distance_rows(rides, keep=(F.trunc("pickup_datetime", "month").alias("month"), day.alias("day")))
+    missing = F.col("passengers").isNull().cast("int")
+    columns = [F.lit(1), *[(F.col("day") == d).cast("int") for d in range(1, 8)], F.col("hourofday"), F.col("dist"), F.col("longitude"),
+               F.col("latitude"), F.coalesce("passengers", F.lit(0)), missing, F.col("total_fare")]
+    passengers, unknown = len(columns) - 3, len(columns) - 2
+    months = NE.product_sums(rows, "month", columns)
+    found, earlier = [], None
+    for month in sorted(months):
+        own = months[month]
+        if earlier is not None:
+            known = earlier[0, 0] - earlier[0, unknown]
+            fill = earlier[0, passengers] / known if known else 0.0
+            train, test = (NE.filled(sums, passengers, unknown, fill) for sums in (earlier, own))
+            error = (NE.squared_error(test, NE.fitted(train, M.LINEAR_REG)) / float(test[0, 0])) ** 0.5
+            mean = np.zeros(len(train) - 1)
+            mean[0] = train[0, -1] / train[0, 0]
+            constant = (NE.squared_error(test, mean) / float(test[0, 0])) ** 0.5
+            found.append((month, int(train[0, 0]), int(test[0, 0]), error, constant, 1 - error / constant if constant else None))
+        earlier = own if earlier is None else earlier + own
     return spark.createDataFrame(
-        rows, "month date, train_rows long, test_rows long, rmse double, baseline_rmse double, gain double")
+        found, "month date, train_rows long, test_rows long, rmse double, baseline_rmse double, gain double")
 
 
 # ---------------------------------------------------------------------------

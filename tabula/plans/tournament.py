@@ -8,7 +8,7 @@ the unordered pair of schools.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.columns import hash_bucket
@@ -350,6 +350,56 @@ def bracket_job(spark: SparkSession, base: str, store: Store | None = None) -> D
     )
 
 
+#: Seeds of a region in the order of their places; neighbours meet first.
+REGION_ORDER = (1, 16, 8, 9, 5, 12, 4, 13, 6, 11, 3, 14, 7, 10, 2, 15)
+ROUNDS = ("last_64", "last_32", "last_16", "last_8", "last_4", "last_2", "title")
+
+
+def bracket_chances(pairs: DataFrame, rounds: tuple[str, ...] = ROUNDS) -> DataFrame:
+    """Per ``team`` the chance of getting through each round of a bracket.
+
+    ``pairs`` has every ordered pair of entrants once: ``team`` and ``opponent``, their ``place`` and
+    ``opponent_place`` in the bracket, numbered from 0, and the chance ``beats``. Teams that share a place play for it in
+    the first round; winners of places 2k and 2k + 1 meet next, and so on, so the places tell in which
+    round a pair can meet. Each round multiplies a team's chance with that of beating whoever may come from the
+    other side; a team without a possible opponent goes through.
+    """
+    apart = F.col("place").bitwiseXOR(F.col("opponent_place"))
+    state = pairs.withColumns({
+        "meets": F.when(apart == 0, 0).otherwise(F.length(F.bin(apart))), "here": F.lit(1.0), "there": F.lit(1.0)})
+    by_team, by_opponent = Window.partitionBy("team"), Window.partitionBy("opponent")
+    for number, name in enumerate(rounds):
+        now = F.col("meets") == number
+        lost = F.sum(F.when(now, F.col("there") * (1 - F.col("beats"))).otherwise(0.0)).over(by_team)
+        lost_there = F.sum(F.when(now, F.col("here") * F.col("beats")).otherwise(0.0)).over(by_opponent)
+        state = state.withColumns({name: F.col("here") * (1 - lost), "there": F.col("there") * (1 - lost_there)}).withColumn("here", F.col(name))
+    return state.groupBy("team").agg(*[F.max(name).alias(name) for name in rounds])
+
+
+def title_odds(spark: SparkSession, base: str) -> DataFrame:
+    """Each entrant's chance of getting through every round of the next tournament, likeliest champion first.
+
+    Both orders of a pair are scored, and their win chances weighed against each other. Regions meet in text order.
+    """
+    job = Job(spark, base)
+    scored = bracket_predictions(job)
+    chance = scored.select("school_ncaa", "opponent_school_ncaa", F.col("predicted_label_probs")[0]["prob"].alias("p"))
+    back = chance.select(F.col("opponent_school_ncaa").alias("school_ncaa"), F.col("school_ncaa").alias("opponent_school_ncaa"), F.col("p").alias("q"))
+    seeds = job.table("tourney_seeds")
+    regions = Window.orderBy("region")  # one row per region
+    order = seeds.select("region").distinct().withColumn("row", F.row_number().over(regions) - 1)
+    place = F.col("row") * len(REGION_ORDER) + F.array_position(F.array(*map(F.lit, REGION_ORDER)), F.col("seed").cast("int")) - 1
+    placed = seeds.join(order, "region").select("school_ncaa", place.cast("long").alias("place"))
+    pairs = (
+        chance.join(back, ["school_ncaa", "opponent_school_ncaa"]).join(placed, "school_ncaa")
+        .join(placed.select(F.col("school_ncaa").alias("opponent_school_ncaa"), F.col("place").alias("opponent_place")), "opponent_school_ncaa")
+        .select(F.col("school_ncaa").alias("team"), F.col("opponent_school_ncaa").alias("opponent"), "place", "opponent_place",
+                F.coalesce(F.try_divide(F.col("p"), F.col("p") + F.col("q")), F.lit(0.5)).alias("beats"))
+    )
+    odds = bracket_chances(pairs).withColumnRenamed("team", "school_ncaa")
+    return seeds.join(odds, "school_ncaa").select("school_ncaa", "seed", "region", *ROUNDS).orderBy(F.col("title").desc(), "school_ncaa")
+
+
 def team_stats_check(spark: SparkSession, base: str) -> DataFrame:
     """Publish one statistics record per team and season; team-seasons with
     several records go whole to the ``team_stats_quarantine`` table."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.functions.columns import auc_grade
+from tabula.functions.columns import auc_grade, hash_bucket
 from tabula.operators import analysis as A
 from tabula.operators import metrics as MET
 from tabula.operators import model as M
@@ -22,6 +22,7 @@ from tabula.sources.tables import in_text_range, shard_range
 PURCHASE_MODEL = "purchase_model"
 RETURN_MODEL = "return_model"
 RETURN_RICH_MODEL = "return_rich_model"
+RETURN_TUNED_MODEL = "return_tuned_model"
 
 PURCHASE_TRAIN_SHARDS = ("20160801", "20170631")
 PURCHASE_EVAL_SHARDS = ("20170701", "20170801")
@@ -317,14 +318,15 @@ def return_eval(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rich_rows(sessions: DataFrame, lo: str, hi: str, separator: str = "", fill_pageviews: bool = True,
-              counted: bool = False) -> DataFrame:
+              counted: bool = False, keep: tuple[Column, ...] = ()) -> DataFrame:
     """Distinct first-visit rows dated in ``[lo, hi]`` with hits, their funnel
     progress, engagement, traffic source, device and country, and the label.
 
     The progress is reduced per row from the hit array, then rows are
     regrouped on all other fields, so equal sessions collapse into one.
     Page views stay raw in the grouping; ``fill_pageviews`` turns NULL into 0.
-    ``counted`` adds how many sessions each row stands for, as ``repeats``.
+    ``counted`` adds how many sessions each row stands for, as ``repeats``;
+    ``keep`` columns, which depend on the visitor alone, pass through.
     """
     rows = first_visits(sessions).where(in_text_range("date", lo, hi) & non_empty("hits.eCommerceAction.action_type"))
     keyed = rows.select(
@@ -339,6 +341,7 @@ def rich_rows(sessions: DataFrame, lo: str, hi: str, separator: str = "", fill_p
         F.col("device.deviceCategory").alias("deviceCategory"),
         country().alias("country"),
         funnel_progress("hits").alias("__progress"),
+        *keep,
     ).join(labels_of(sessions), "fullVisitorId")
     keys = [c for c in keyed.columns if c not in ("__progress", "fullVisitorId")]
     grouped = keyed.groupBy(*keys).agg(
@@ -347,6 +350,7 @@ def rich_rows(sessions: DataFrame, lo: str, hi: str, separator: str = "", fill_p
     return grouped.select(
         "unique_session_id", LABEL, "latest_ecommerce_progress", "bounces", "time_on_site",
         pageviews.alias("pageviews"), *RICH_CATEGORIES, *(["repeats"] if counted else []),
+        *keyed.columns[keyed.columns.index("__progress") + 1:len(keyed.columns) - 1],
     )
 
 
@@ -402,6 +406,28 @@ def lift_at_fraction(spark: SparkSession, base: str, fraction: float = 0.06) ->
     return A.lift_at_fraction(spark, scored, "probability_of_buy", LABEL, "unique_session_id", fraction)
 
 
+def tuning_rows(sessions: DataFrame, folds: int) -> DataFrame:
+    """The rich model's training rows with a ``fold`` that all rows of a visitor share."""
+    return rich_rows(sessions, *RETURN_TRAIN_DATES, keep=(hash_bucket("fullVisitorId", folds).alias("fold"),))
+
+
+def return_model_tuning(spark: SparkSession, base: str, penalties: tuple[float, ...] = (0.001, 0.01, 0.1, 1.0), folds: int = 5) -> DataFrame:
+    """Cross-validated ROC AUC of the rich returning-buyer model per penalty.
+
+    Visitors are dealt to folds by a hash of their id.  The penalty with the
+    highest mean is chosen (of equal ones the larger, which keeps weights smaller), and the model fitted with it on all rows is stored.
+    """
+    job = Job(spark, base)
+    rows = tuning_rows(_sessions(job), folds)
+    found = M.cross_validate(rows, LABEL, RICH_FEATURES, list(penalties), "fold")
+    mean = {p: sum(aucs) / len(aucs) if aucs else None for p, aucs in found.items()}
+    chosen = max(penalties, key=lambda p: (mean[p] if mean[p] is not None else -1.0, p))
+    model = job.save(M.fit(rows, LABEL, M.LOGISTIC, RETURN_TUNED_MODEL, features=RICH_FEATURES, reg=chosen))
+    return spark.createDataFrame(
+        [(float(p), model.params["rows"], mean[p], min(found[p], default=None), p == chosen) for p in penalties],
+        "penalty double, rows_scored long, mean_roc_auc double, lowest_roc_auc double, chosen boolean")
+
+
 def return_buyer_job(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Label visitors, train and store the rich model, grade it, and write the
     scored last-month first visits as a table, one row per session."""
