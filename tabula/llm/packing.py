@@ -46,6 +46,7 @@ class WordTokens:
 
         tokenizer = Tokenizer.from_file(file)
         self.encode, self.merge = tokenizer.encode_batch_fast, tokenizer.model.tokenize
+        self.code = [k.to_bytes(4, "little") for k in range(tokenizer.get_vocab_size())]
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -59,22 +60,30 @@ class WordTokens:
         return done
 
     def learn(self, words: set[bytes]) -> None:
-        recent, older, others = self.recent, self.older, []
-        for word in words:
-            if (ids := older.get(word)) is None:
-                core = word.rstrip(b".,")
+        recent, older, merge, code, others = self.recent, self.older, self.merge, self.code, []
+        known = older.keys() & words
+        recent.update({word: older[word] for word in known})
+        for word in words - known:
+            core = word if word.isalpha() else word.rstrip(b".,")
+            if (ids := recent.get(core) or older.get(core)) is None:
                 if (letters := self.plain(core)) is None:
                     others.append(word)
                     continue
-                ids = recent.get(core) or older.get(core) or b"".join([u.id.to_bytes(4, "little") for u in self.merge(letters)])
-                recent[core] = ids
-                if marks := word[len(core):]:
-                    if marks not in recent:
-                        recent[marks] = self.coded([marks])[0]
-                    ids += recent[marks]
+                recent[core] = ids = b"".join([code[unit.id] for unit in merge(letters)])
+            elif self.plain(core) is None:  # its marks can join it in one token
+                others.append(word)
+                continue
+            if marks := word[len(core):]:
+                if marks not in recent:
+                    recent[marks] = self.coded([marks])[0]
+                ids += recent[marks]
             recent[word] = ids
         recent.update(zip(others, self.coded(others)))
 
+    def forget(self) -> None:
+        """Free the words between tasks: a worker may wait for long while others need the memory."""
+        self.recent, self.older = {}, {}
+
     def plain(self, word: bytes) -> str | None:
         """A word of Latin letters, which is one unit to the tokenizer, as the vocabulary writes it; None for others."""
         word = word.lower()
@@ -115,6 +124,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
                 [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array((begin // capacity).astype(np.int32)), pa.array(begin),
                  pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "piece", "start", "length", "ids"])
+        words.forget()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(pieces, f"doc_id {id_type}, piece int, start long, length long, ids binary")
