@@ -14,6 +14,7 @@ import json
 import re
 import threading
 import uuid
+from collections.abc import Callable
 from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
@@ -235,6 +236,17 @@ class Store:
         """Store the rows of model ``name``, replacing an earlier one."""
         self._write(rows, f"_models/{quote(name, safe='')}")
 
+    def write_model_files(self, name: str, save: Callable[[str], None]) -> None:
+        """Store a model that writes its own files: ``save`` gets an empty folder's path."""
+        table, version = f"_models/{quote(name, safe='')}", f"{VERSION}={uuid.uuid4().hex}"
+        save(f"{self.location}/{table}/{version}")
+        self.written.add((table, version))
+        self._commit(table, version, {}, None)
+
+    def model_folder(self, name: str) -> str:
+        """Folder of the newest files of model ``name``."""
+        return self.table_path(f"_models/{quote(name, safe='')}")
+
     def model_version(self, name: str) -> str | None:
         """Names the stored state of model ``name``; None if there is none."""
         commit = self.commit_of(f"_models/{quote(name, safe='')}")
