@@ -22,7 +22,6 @@ from tabula.llm.common import settle, utf8
 from tabula.sources.tables import read_table
 
 SAMPLE_ROWS = 12_000
-LEXICON_TERMS = 20_000
 TOXIC_FROM = 0.7
 REACH = 5
 
@@ -94,8 +93,12 @@ class Lexicon:
         return rows
 
 
-def learned_terms(sample: DataFrame) -> list[tuple[str, list[int]]]:
-    """Terms with the number of texts that hold them: [toxic and clean of half 0, then of half 1]."""
+def learned_terms(sample: DataFrame, fewest_toxic: int) -> list[tuple[str, list[int]]]:
+    """Terms with the number of texts that hold them: [toxic and clean of half 0, then of half 1].
+
+    Leaves out only terms too rare for any :func:`lexicon`, whose parts have ``fewest_toxic`` toxic texts or
+    more. As texts are few and a term must be in one of 200, the list is bounded by the sample.
+    """
 
     def count(batches):
         tally: dict[tuple[int, int], Counter] = {(half, toxic): Counter() for half in (0, 1) for toxic in (1, 0)}
@@ -112,7 +115,7 @@ def learned_terms(sample: DataFrame) -> list[tuple[str, list[int]]]:
     found = (
         sample.mapInArrow(count, "term string, t0 long, c0 long, t1 long, c1 long")
         .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("t0", "c0", "t1", "c1")])
-        .where("t0 + t1 >= 3 and t0 + t1 > c0 + c1").orderBy(F.desc(F.col("t0") + F.col("t1")), "term").limit(LEXICON_TERMS)
+        .where("t0 + t1 > c0 + c1").where(F.col("t0") + F.col("t1") >= max(3, fewest_toxic / 200)).orderBy("term")
     )
     return [(r["term"], [r["t0"], r["c0"], r["t1"], r["c1"]]) for r in found.collect()]
 
@@ -153,7 +156,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
         .select("text", "toxic", F.pmod("copy", F.lit(2)).cast("int").alias("half"))
     )
     sizes = {(r["half"], r["toxic"]): r["count"] for r in sample.groupBy("half", "toxic").count().collect()}
-    counts = learned_terms(sample)
+    counts = learned_terms(sample, min(sizes.get((h, 1), 0) for h in (0, 1)))
     sides = [lexicon(counts, sizes.get((h, 1), 0), sizes.get((h, 0), 0), (h,)).weights for h in (1, 0)]
 
     def features(batches):
