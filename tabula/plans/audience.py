@@ -41,6 +41,35 @@ def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def cart_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Per product: how often it was put in a cart, and what became of it: bought, bought on a later visit, taken out or left behind.
+
+    A session settles most outcomes by itself. Only entries it left open meet the visitor's last purchase of the product.
+    """
+    changes = F.flatten(F.transform(
+        F.coalesce("hits", F.array()), lambda h: F.transform(
+            F.coalesce(h["product"], F.array()), lambda p: F.struct(p["productSKU"].alias("sku"), h["eCommerceAction"]["action_type"].alias("action")))))
+    changes = F.filter(changes, lambda c: c["sku"].isNotNull() & c["action"].isin("3", "4", "6"))
+    sessions = session_shards(spark, base).select("fullVisitorId", "visitStartTime", changes.alias("changes")).where(F.size("changes") > 0)
+
+    def skus(action: str) -> Column:
+        return F.array_distinct(F.filter("changes", lambda c: c["action"] == action)["sku"])
+
+    entries = sessions.select("*", skus("6").alias("paid"), F.explode(skus("3")).alias("productSKU"))
+    last = F.element_at(F.filter("changes", lambda c: (c["sku"] == F.col("productSKU")) & (c["action"] != "6")), -1)["action"]
+    entries = entries.groupBy("productSKU", "fullVisitorId", "visitStartTime", F.when(
+        F.array_contains("paid", F.col("productSKU")), "bought").when(last == "4", "removed").otherwise("left_behind").alias("outcome")
+    ).agg(F.count(F.lit(1)).alias("entries"))
+    purchases = sessions.select("fullVisitorId", "visitStartTime", F.explode(skus("6")).alias("productSKU")).groupBy(
+        "fullVisitorId", "productSKU").agg(F.max("visitStartTime").alias("last_paid"))
+    later = entries.where("outcome != 'bought'").join(purchases, ["fullVisitorId", "productSKU"], "left").withColumn(
+        "outcome", F.when(F.col("last_paid") > F.col("visitStartTime"), "bought_later").otherwise(F.col("outcome")))
+    columns = ["productSKU", "outcome", "entries"]
+    found = entries.where("outcome = 'bought'").select(columns).unionByName(later.select(columns))
+    return found.groupBy("productSKU").agg(F.sum("entries").alias("entries"), *[
+        F.sum(F.when(F.col("outcome") == name, F.col("entries")).otherwise(0)).alias(name) for name in ("bought", "bought_later", "removed", "left_behind")])
+
+
 def purchase_attribution(spark: SparkSession, base: str) -> DataFrame:
     """Purchases and revenue per channel, credited to the visitor's first touch and to the last one that wasn't direct.
 
@@ -198,3 +227,23 @@ either AS (SELECT table_suffix, f, v FROM own UNION SELECT table_suffix, f, v FR
 SELECT table_suffix, f, ANY_VALUE(n), SUM(ABS(COALESCE(k, 0) / n - COALESCE(q, 0))) / 2, COALESCE(SUM(k / n) FILTER (WHERE q IS NULL), 0)
 FROM either JOIN shard USING (table_suffix, f) LEFT JOIN own USING (table_suffix, f, v) LEFT JOIN reference USING (f, v) GROUP BY 1, 2
 """
+
+CART_OUTCOMES_SQL = """
+WITH s AS (
+  SELECT row_number() OVER () AS id, * FROM (SELECT DISTINCT * FROM web_sessions
+  WHERE regexp_full_match(date, '[0-9]{8}') AND regexp_full_match(table_suffix, '[0-9]{8}') AND table_suffix >= date
+    AND try_strptime(date, '%Y%m%d') IS NOT NULL AND try_strptime(table_suffix, '%Y%m%d') IS NOT NULL)),
+hit AS (SELECT id, fullVisitorId AS visitor, visitStartTime AS started, unnest(hits) AS h, generate_subscripts(hits, 1) AS place FROM s),
+item AS (SELECT id, visitor, started, place, h.eCommerceAction.action_type AS action, unnest(h.product).productSKU AS sku FROM hit),
+entry AS (
+  SELECT id, visitor, started, sku, bool_or(action = '6') AS bought,
+         arg_max(action, place) FILTER (WHERE action IN ('3', '4')) = '4' AS removed
+  FROM item WHERE sku IS NOT NULL GROUP BY ALL HAVING bool_or(action = '3')),
+outcome AS (
+  SELECT sku, bought, removed, EXISTS (
+    SELECT 1 FROM item i WHERE i.visitor = e.visitor AND i.sku = e.sku AND i.action = '6' AND i.started > e.started) AS later
+  FROM entry e)
+SELECT sku, COUNT(*), COUNT(*) FILTER (WHERE bought), COUNT(*) FILTER (WHERE NOT bought AND later),
+       COUNT(*) FILTER (WHERE NOT bought AND NOT later AND removed), COUNT(*) FILTER (WHERE NOT bought AND NOT later AND NOT removed)
+FROM outcome GROUP BY sku
+"""

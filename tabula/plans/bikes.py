@@ -237,6 +237,22 @@ def station_stock(spark: SparkSession, base: str) -> DataFrame:
     return stock.join(docks, "station_id", "left").withColumn("short", F.col("bikes_needed") > F.col("number_of_docks"))
 
 
+def bike_relocations(spark: SparkSession, base: str) -> DataFrame:
+    """Moves of bikes by staff: a bike's next trip starts at another station than its last one ended.
+
+    Per pair of stations the moves, the bikes and the exact median hours between the two trips. A trip with an
+    unknown station at the gap shows no move. The trips of one bike are sorted in one task: a bike can make only so many.
+    """
+    trips = Job(spark, base).table("bike_trips").select(
+        "trip_id", "bike_id", "start_time", "start_station_id", "end_station_id", "duration_minutes").dropDuplicates(["trip_id"])
+    following = Window.partitionBy("bike_id").orderBy("start_time", "trip_id")
+    gaps = trips.select(
+        "bike_id", F.col("end_station_id").alias("from_station_id"), F.lead("start_station_id").over(following).alias("to_station_id"),
+        (F.unix_micros(F.lead("start_time").over(following)) - F.unix_micros("start_time") - F.col("duration_minutes") * 60_000_000).alias("micros"))
+    return gaps.where(F.col("from_station_id") != F.col("to_station_id")).groupBy("from_station_id", "to_station_id").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("bike_id").alias("bikes"), (F.median("micros") / 3_600_000_000).alias("median_hours"))
+
+
 # ---------------------------------------------------------------------------
 # reference SQL (DuckDB, over views named after the tables) for the
 # relational jobs above; the tests compare each job with its statement
@@ -279,3 +295,12 @@ SELECT s, day, COUNT(*) FILTER (WHERE bikes = 1), COUNT(*) FILTER (WHERE bikes =
        ANY_VALUE(number_of_docks), GREATEST(MAX(gone), 0) > ANY_VALUE(number_of_docks)
 FROM run LEFT JOIN bike_stations ON s = station_id GROUP BY s, day
 """
+
+BIKE_RELOCATIONS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips),
+gap AS (
+  SELECT bike_id, end_station_id AS a, LEAD(start_station_id) OVER w AS b,
+         (epoch_us(LEAD(start_time) OVER w) - epoch_us(start_time)) / 3.6e9 - duration_minutes / 60 AS hours
+  FROM t WINDOW w AS (PARTITION BY bike_id ORDER BY start_time, trip_id))
+SELECT a, b, COUNT(*), COUNT(DISTINCT bike_id), quantile_cont(hours, 0.5) FROM gap WHERE a <> b GROUP BY a, b
+"""

@@ -36,6 +36,9 @@ ORACLES: dict[str, str] = {
     "sharded_scan": relational.SHARDED_SCAN_SQL,
     "shard_range_scan": relational.SHARD_RANGE_SCAN_SQL,
     "products_bought_together": audience.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "cart_outcomes": audience.CART_OUTCOMES_SQL,
+    "route_fares": taxi.ROUTE_FARES_SQL,
+    "bike_relocations": bikes.BIKE_RELOCATIONS_SQL,
     "purchase_attribution": audience.PURCHASE_ATTRIBUTION_SQL,
     "visitor_retention": audience.VISITOR_RETENTION_SQL,
     "feature_drift": audience.FEATURE_DRIFT_SQL,

@@ -292,10 +292,33 @@ def rides_load(
     clean = distinct_for_layout(timed, "pickup_month", ["pickup_datetime", "vendor_id"],
                                 rows_per_file, files_per_month)
     job.store.write_table(bad, "rides_quarantine")
-    job.store.write_table(clean, "rides", partition_by=["pickup_month"])
+    job.store.write_table(clean, "rides", partition_by=["pickup_month"], inputs=job.inputs(["taxi_rides"]))
     return job.store.read_table("rides", clean.schema).select(*rides.columns, "duration_seconds")
 
 
+def clean_rides(spark: SparkSession, base: str) -> DataFrame:
+    """The clean ride table, loaded first unless it was made from the current files."""
+    job = Job(spark, base)
+    return job.store.read_table("rides") if job.is_fresh("rides") else rides_load(spark, base)
+
+
+def route_fares(spark: SparkSession, base: str) -> DataFrame:
+    """What a ride costs and how long it takes between two squares of a hundredth of a degree, in that direction.
+
+    All shares are exact and interpolated. Fares are whole cents and times whole seconds, so a task
+    holds the distinct values of a route, not its rides.
+    """
+    ends = {"pickup_lon": "pickup_longitude", "pickup_lat": "pickup_latitude", "dropoff_lon": "dropoff_longitude", "dropoff_lat": "dropoff_latitude"}
+    rides = clean_rides(spark, base).select(
+        *[F.floor(F.col(c) * 100).cast("long").alias(name) for name, c in ends.items()],
+        (F.col("tolls_amount") + F.col("fare_amount")).alias("fare"), "duration_seconds")
+    routes = rides.groupBy(*ends).agg(
+        F.count(F.lit(1)).alias("rides"), F.percentile("fare", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))).alias("fares"),
+        F.percentile("duration_seconds", 0.5).alias("seconds"))
+    return routes.select(*ends, "rides", *[F.col("fares")[k].alias(f"{name}_fare") for k, name in enumerate(("low", "median", "high"))],
+                         (F.col("seconds") / 60).alias("median_minutes"))
+
+
 # ---------------------------------------------------------------------------
 # reference SQL (DuckDB, over views named after the tables) for the
 # relational jobs above; the tests compare each job with its statement
@@ -380,3 +403,15 @@ SELECT n.rule, COALESCE(c.rides, 0) AS rides,
 FROM names n LEFT JOIN counts c USING (rule)
 ORDER BY n.pos
 """
+
+ROUTE_FARES_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM taxi_rides
+  WHERE dropoff_datetime > pickup_datetime AND trip_distance > 0 AND fare_amount > 0
+    AND pickup_longitude > -75 AND pickup_longitude < -73 AND dropoff_longitude > -75 AND dropoff_longitude < -73
+    AND pickup_latitude > 40 AND pickup_latitude < 42 AND dropoff_latitude > 40 AND dropoff_latitude < 42)
+SELECT floor(pickup_longitude * 100), floor(pickup_latitude * 100), floor(dropoff_longitude * 100), floor(dropoff_latitude * 100), COUNT(*),
+       quantile_cont(tolls_amount + fare_amount, 0.1), quantile_cont(tolls_amount + fare_amount, 0.5),
+       quantile_cont(tolls_amount + fare_amount, 0.9), quantile_cont(floor(epoch(dropoff_datetime) - epoch(pickup_datetime)), 0.5) / 60
+FROM r GROUP BY 1, 2, 3, 4
+"""

@@ -40,6 +40,9 @@ JOBS = {
     "sharded_scan": relational.sharded_scan,
     "shard_range_scan": relational.shard_range_scan,
     "products_bought_together": audience.products_bought_together,
+    "cart_outcomes": audience.cart_outcomes,
+    "route_fares": taxi.route_fares,
+    "bike_relocations": bikes.bike_relocations,
     "purchase_attribution": audience.purchase_attribution,
     "visitor_retention": audience.visitor_retention,
     "feature_drift": audience.feature_drift,
