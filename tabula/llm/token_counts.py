@@ -10,32 +10,63 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.common import utf8
+from tabula.llm.common import small_batches, utf8
 from tabula.sources.tables import read_table
 
 WORD_START = "▁"
 CACHED_WORDS = 300_000
+SLICE_BYTES = 16 << 20
 
 
-def ranked_pieces(file: str) -> dict[str, float]:
-    """Log probability of each piece of a SentencePiece vocabulary, by Zipf's law on its rank.
+def piece_scores(docs: DataFrame, file: str) -> dict[str, float]:
+    """Log probability of each piece of a SentencePiece vocabulary: its share of all pieces in the texts of ``docs``.
 
-    Vocabulary files of merge-based models rank pieces but give no
-    probabilities; the piece of rank r gets 1 / (r * H), H normalising the sum.
+    Vocabulary files of merge-based models hold no probabilities, so every text is first cut by the model's own merges.
+    A task cuts each of its words once per ``SLICE_BYTES`` of text and sends on one number per piece. Each piece
+    counts once more than it occurs, so that those never seen keep a small probability.
     """
     from sentencepiece import SentencePieceProcessor
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = SentencePieceProcessor(model_file=file)
+        found = np.zeros(model.get_piece_size(), dtype=np.int64)
+        words: Counter[bytes] = Counter()
+        read = 0
+
+        def cut() -> None:
+            often = np.fromiter(words.values(), np.int64, len(words))
+            ids = model.encode([w.decode() for w in words], num_threads=1)
+            np.add.at(found, np.fromiter(chain.from_iterable(ids), np.int64), np.repeat(often, [len(i) for i in ids]))
+            words.clear()
+
+        for batch in batches:
+            for text in utf8(batch.column(0)):
+                words.update(text.split())
+                read += len(text)
+                if read > SLICE_BYTES:
+                    cut()
+                    read = 0
+        cut()
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["piece", "times"])
+
     model = SentencePieceProcessor(model_file=file)
-    size = model.get_piece_size()
-    pieces = [model.id_to_piece(i) for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    norm = math.log(sum(1 / r for r in range(1, len(pieces) + 1)))
-    return {p: -math.log(r) - norm for r, p in enumerate(pieces, 1)}
+    small_batches(docs.sparkSession)
+    sums = docs.select("text").mapInArrow(count, "piece long, times long").groupBy("piece").agg(F.sum("times").alias("times"))
+    times = {r["piece"]: r["times"] for r in sums.collect()}  # one row per piece of the vocabulary at most
+    known = {i: model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+    total = math.log(sum(times.get(i, 0) + 1 for i in known))
+    return {piece: math.log(times.get(i, 0) + 1) - total for i, piece in known.items()}
 
 
 class PieceTrie:
@@ -83,15 +114,19 @@ class PieceTrie:
         return sum(map(self.counts.__getitem__, words))
 
 
-_tries: dict[str, PieceTrie] = {}  # kept by a Python worker from one task to the next
+_tries: dict[str, PieceTrie] = {}  # the newest one is kept by a Python worker from one task to the next
 
 
-def token_counts(vocabulary: str, text: str | Column = "text") -> Column:
-    """Struct of ``n_words`` and ``n_tokens`` of each whole text; null counts as empty."""
+def token_counts(spark: SparkSession, pieces: dict[str, float], text: str | Column = "text") -> Column:
+    """Struct of ``n_words`` and ``n_tokens`` of each whole text under ``pieces`` with their log probabilities; null counts as empty."""
+    shared, name = spark.sparkContext.broadcast(pieces), uuid.uuid4().hex  # as large as the vocabulary
 
     @F.arrow_udf("struct<n_words long, n_tokens long>")
     def count(column: pa.Array) -> pa.Array:
-        trie = _tries.get(vocabulary) or _tries.setdefault(vocabulary, PieceTrie(ranked_pieces(vocabulary)))
+        if name not in _tries:
+            _tries.clear()
+            _tries[name] = PieceTrie(shared.value)
+        trie = _tries[name]
         found = np.array([(len(w), trie(w)) for w in map(bytes.split, utf8(column))], dtype=np.int64).reshape(-1, 2)
         return pa.StructArray.from_arrays([pa.array(c) for c in found.T], ["n_words", "n_tokens"])
 
@@ -101,8 +136,9 @@ def token_counts(vocabulary: str, text: str | Column = "text") -> Column:
 def token_report(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Words and tokens of every document, repeated rows included; an empty table gives no rows.
 
+    The documents are read twice: for the piece probabilities, then for the counts.
     ``vocabulary`` is a SentencePiece model file, by default the one in the folder that ``TOKENIZER_DIR`` names.
     """
     file = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", token_counts(file).alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", token_counts(spark, piece_scores(docs, file)).alias("found")).select("doc_id", "found.*")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -114,6 +116,28 @@ def test_piece_counts_match_best_segmentation():
     assert trie([w.encode() for w in words]) == sum(best("▁" + w) for w in words)
 
 
+def test_piece_scores_are_shares_of_the_corpus(spark):
+    """Token counts equal a search over all segmentations, under probabilities counted over whole texts."""
+    from sentencepiece import SentencePieceProcessor
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["the cat sat on the mat", "the  the\nthe", "naïve ☃ cats", None, "", "the cat sat on the mat"]
+    docs = documents(spark, list(enumerate(texts)))
+    scores = token_counts.piece_scores(docs, file)
+    model = SentencePieceProcessor(model_file=file)
+    times = Counter(p for t in texts if t for w in t.split() for p in model.encode(w, out_type=str))
+    total = sum(times.get(p, 0) + 1 for p in scores)
+    assert sum(map(math.exp, scores.values())) == pytest.approx(1)
+    assert all(scores[p] == pytest.approx(math.log((times.get(p, 0) + 1) / total)) for p in ("▁the", "▁cat", "▁sat", "zz", "s"))
+
+    def fewest(word: str) -> int:
+        cuts = [[word[a:b] for a, b in zip((0, *c), (*c, len(word)))] for n in range(len(word)) for c in combinations(range(1, len(word)), n)]
+        return len(max((c for c in cuts if all(p in scores for p in c)), key=lambda c: sum(scores[p] for p in c)))
+
+    found = docs.where("doc_id in (0, 1, 4)").select("doc_id", token_counts.token_counts(spark, scores).alias("n")).select("doc_id", "n.*").collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == {i: (len(texts[i].split()), sum(fewest("▁" + w) for w in texts[i].split())) for i in (0, 1, 4)}
+
+
 def test_targets_reshare_what_small_sources_cannot_take(spark):
     sizes = {"a": 10, "b": 1000, "c": 400, "d": 90, None: 500}
     rows = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
