@@ -113,7 +113,8 @@ def win_calibration_job(spark: SparkSession, base: str) -> DataFrame:
     """Correct the statistics model's win chances, and show how well they match the results before and after.
 
     The correction is learnt from past seasons, each scored by a model that has not seen it, and stored with the model.
-    The latest season tests it. Table ``bracket_chances`` gets the corrected chances of all pairings of the next tournament.
+    The latest season tests it. Table ``bracket_chances`` gets the corrected chances of all pairings of the next tournament;
+    an entrant with several statistics records is an error there, which leaves the report stored as ``win_calibration``.
     """
     job = Job(spark, base)
     rows = tournament.matchup_rows(job).persist(StorageLevel.MEMORY_AND_DISK)
