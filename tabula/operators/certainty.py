@@ -56,9 +56,8 @@ def fit_with_errors(rows: DataFrame, label: str, categories: list[str], numbers:
     counts the rows with a category value. One label alone has no finite weights and is an error.
     Rows with a NULL label or number take no part.
     """
-    used = rows.where(F.col(label).isNotNull()).dropna(subset=numbers or None) if numbers else rows.where(F.col(label).isNotNull())
-    patterns = used.groupBy(*[F.col(c).cast("string").alias(c) for c in categories], *[F.col(c).cast("double").alias(c) for c in numbers],
-                            F.col(label).cast("double").alias("label")).agg(F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    patterns = rows.dropna(subset=[label, *numbers]).groupBy(*[F.col(c).cast("string").alias(c) for c in categories], *[F.col(c).cast("double").alias(c) for c in numbers],
+        F.col(label).cast("double").alias("label")).agg(F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
     encoded = None
     try:
         labels = {r["label"]: r["rows"] for r in patterns.groupBy("label").agg(F.sum("rows").alias("rows")).limit(3).collect()}
