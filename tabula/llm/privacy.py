@@ -60,7 +60,7 @@ def personal_data(text: str) -> list[tuple[int, int, int]]:
     """(start, index into KINDS, end) of every base match of a whole text, in code points, sorted."""
     found = [(a, 0, b) for a, b in emails(text)] if "@" in text else []
     if _DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and passes_luhn(digits):
@@ -229,6 +229,11 @@ def private_spans(docs: DataFrame, least_bits: float = LEAST_BITS) -> DataFrame:
     return scanned.drop("beside", "copy").join(settle(added), ROW_KEY, "left")
 
 
+def count_of(spans: Column, kind: int) -> Column:
+    """How many of the spans are of the kind with this index."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def written(spans: Column) -> Column:
     """Spans as kind:start:end, comma-joined."""
     names = F.array(*map(F.lit, KINDS))
@@ -241,7 +246,7 @@ def privacy_report(spark: SparkSession, folder: str) -> DataFrame:
     One row per row of ``documents``; an empty table gives no rows.
     """
     found = private_spans(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:4])]
+    counts = [count_of(F.col("base"), k).alias(f"n_{name}") for k, name in enumerate(KINDS[:4])]
     return found.select(
         "doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"),
         written(F.array_sort(F.concat("base", F.coalesce("added", F.array())))).alias("spans"))

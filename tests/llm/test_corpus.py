@@ -344,3 +344,15 @@ def test_base_checksum(spark, scratch):
     documents(spark, {1: "x@y.example a@b", 2: None}).write.parquet(f"{scratch}/documents.parquet")
     found = {r["doc_id"]: (r["n_email"], r["base_sha256"]) for r in privacy.privacy_report(spark, scratch).collect()}
     assert found == {1: (1, hashlib.sha256(b"email:0:11").hexdigest()), 2: (0, hashlib.sha256(b"").hexdigest())}
+
+
+def test_each_kind_of_personal_data_is_counted(spark, scratch):
+    # addresses and numbers made up for the test
+    documents(spark, {
+        1: "call +49 (30) 5550-1234 or +49 (30) 5550-9876",
+        2: "hosts 10.0.0.1 and 10.0.0.2, ask a@b.example",
+        3: "card 4111 1111 1111 1111",
+        4: "host 10.0.0." + "0" * 5000 + "7",
+    }).write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: (r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in privacy.privacy_report(spark, scratch).collect()}
+    assert found == {1: (0, 0, 0, 2), 2: (1, 2, 0, 0), 3: (0, 0, 1, 0), 4: (0, 1, 0, 0)}
