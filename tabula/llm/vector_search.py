@@ -17,8 +17,7 @@ from tabula.sources.tables import read_table
 
 TOP = 5
 SEGMENTS = (4, 16)
-CANDIDATE_ROWS = 1024
-QUERY_ROWS = 2048
+BLOCK_NUMBERS = 1 << 18
 SCALE = 256
 
 
@@ -39,29 +38,29 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, c
     """The best ``top`` candidates of each query: row numbers of the queries, candidate ids, scores.
 
     A first look at the most promising candidates sets the score to beat; each
-    level then drops pairs whose bound falls short of it. Ties go to smaller ids.
+    level then drops candidates whose bounds fall short of it for all queries of a slice. Ties go to smaller ids.
     """
     statistics = [(segment_statistics(queries, n), segment_statistics(candidates, n)) for n in levels]
-    slack = 1e-9 * (1 + np.linalg.norm(queries, axis=1)[:, None] * np.linalg.norm(candidates, axis=1)[None, :].max(initial=0))
+    slack = 1e-9 * (1 + np.linalg.norm(queries, axis=1)[:, None] * np.linalg.norm(candidates, axis=1).max(initial=0))
     out = []
     for at in range(0, len(queries), 64):
         part = slice(at, at + 64)
-        bound = statistics[0][0][part] @ statistics[0][1].T + slack[part]
-        bound[query_ids[part][:, None] == ids[None, :]] = -np.inf
-        alive = bound > -np.inf
+        left = np.arange(len(ids))
         if len(ids) > top + 1:
+            bound = statistics[0][0][part] @ statistics[0][1].T + slack[part]
+            bound[query_ids[part][:, None] == ids] = -np.inf
             first = np.argpartition(-bound, top, axis=1)[:, :top + 1]
             scores = np.einsum("qd,qkd->qk", queries[part], candidates[first])
-            scores[~np.take_along_axis(alive, first, axis=1)] = -np.inf
-            alive &= bound >= np.sort(scores, axis=1)[:, [-top]]
-            floor = np.sort(scores, axis=1)[:, -top]
-        else:
-            floor = np.full(len(bound), -np.inf)
-        q, c = np.nonzero(alive)
-        for ours, theirs in statistics[1:]:
-            keep = np.einsum("nd,nd->n", ours[part][q], theirs[c]) + slack[part][q, 0] >= floor[q]
-            q, c = q[keep], c[keep]
-        score = np.einsum("nd,nd->n", queries[part][q], candidates[c])
+            scores[np.take_along_axis(bound, first, axis=1) == -np.inf] = -np.inf
+            floor = np.sort(scores, axis=1)[:, [-top]]
+            left = left[(bound >= floor).any(axis=0)]
+            for ours, theirs in statistics[1:]:
+                left = left[(ours[part] @ theirs[left].T + slack[part] >= floor).any(axis=0)]
+        score = queries[part] @ candidates[left].T
+        score[query_ids[part][:, None] == ids[left]] = -np.inf
+        least = np.partition(score, -top, axis=1)[:, [-top]] if len(left) > top else -np.inf
+        q, c = np.nonzero((score >= least) & (score > -np.inf))
+        score, c = score[q, c], left[c]
         order = np.lexsort((ids[c], -score, q))
         q, c, score = q[order], c[order], score[order]
         place = np.arange(len(q)) - np.searchsorted(q, q)
@@ -70,9 +69,9 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, c
     return rows[place < top], found[place < top], score[place < top].astype(np.int64)
 
 
-def blocks(vectors: DataFrame, rows: int, name: str) -> tuple[DataFrame, int]:
-    """Vectors (``vec_id``, ``twin``, ``width``, ``embedding``) packed into blocks of about ``rows``; and the number of block ids."""
-    count = max(1, -(-vectors.count() // rows))
+def blocks(vectors: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Vectors (``vec_id``, ``twin``, ``width``, ``embedding``) packed into blocks of about ``BLOCK_NUMBERS`` components; and the number of block ids."""
+    count = max(1, -(-(vectors.agg(F.sum(F.greatest("width", F.lit(1)))).first()[0] or 0) // BLOCK_NUMBERS))
 
     def pack(batches):
         for run in runs(batches, 2):
@@ -102,8 +101,9 @@ def nearest(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
         vectors.select("vec_id", "embedding").where(usable).distinct()
         .withColumn("twin", F.xxhash64("embedding")).withColumn("width", F.size("embedding")))
     (queries, n_queries), (candidates, n_candidates) = (
-        blocks(clean.where(is_query), QUERY_ROWS, "query"), blocks(clean, CANDIDATE_ROWS, "candidate"))
-    pairs = queries.withColumn("candidate", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_candidates - 1).cast("long")))).join(
+        blocks(clean.where(is_query), "query"), blocks(clean, "candidate"))
+    # a merge join, as the planner takes the copied blocks for small and would collect them for a broadcast
+    pairs = queries.withColumn("candidate", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_candidates - 1).cast("long")))).hint("merge").join(
         candidates.withColumn("query", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_queries - 1).cast("long")))),
         ["query", "candidate", "width"])
 

@@ -184,6 +184,14 @@ def test_vector_search_matches_brute_force(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_vector_blocks_are_never_broadcast(spark):
+    vectors = spark.range(3000).selectExpr("id AS vec_id", "array(cast(id % 7 AS float), cast(id % 11 AS float)) AS embedding")
+    found = vector_search.nearest(vectors, vector_search.F.col("vec_id") % 50 == 0)
+    assert found.count() == 300
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vectors_that_share_an_id_are_candidates_each(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.0, 9.0]), (1, [0.0, 9.0]), (1, [-1.0, 9.5]), (1, [0.5, -9.0]), (2, [0.25, 0.0])]
     found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), vector_search.F.col("vec_id") == 0, 3).collect()
