@@ -102,6 +102,17 @@ def test_layout_dedupe_spreads_a_hot_value_and_stays_exact(spark):
     assert len(tasks) > 1 and len(small) == 1
 
 
+def test_layout_tasks_hold_a_bounded_number_of_rows(spark):
+    # 60 days of 90 rows, one of 1,000 and one without a name, in a session with 8 shuffle partitions
+    rows = [(f"day{d:02d}", i) for d in range(60) for i in range(90)] + [("hot", i) for i in range(1000)] + [(None, 1), (None, 1)]
+    df = spark.createDataFrame(rows, "day string, k long")
+    out = prep.distinct_for_layout(df, "day", ["k"], rows_per_file=100)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange REPARTITION") <= 1
+    per_task = {r[0]: r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()}
+    assert sum(per_task.values()) == 60 * 90 + 1000 + 1
+    assert max(per_task.values()) <= 150
+
+
 def test_all_pairs_beyond_the_broadcast_bound_gives_the_same_pairs(spark, monkeypatch):
     # 40 entrants, one school listed twice and one without a name
     rows = [(f"school{i:02d}", i % 16 + 1) for i in range(38)] + [("school05", 9), (None, 3)]
