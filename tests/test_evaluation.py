@@ -91,6 +91,40 @@ def test_cross_validation_scores_folds_by_the_others(spark):
     assert set(found) == {0.01, 1.0} and all(len(aucs) == 3 and aucs[2] == 0.0 for aucs in found.values())
 
 
+def test_cross_validation_counts_equal_rows_and_finds_the_same_weights(spark, monkeypatch):
+    """Made-up rows, most of them equal: each fit sees a row once and weighs it as often as it comes."""
+    draw = np.random.default_rng(1)
+    kinds = [(float(x), c, y, f) for x in (0, 1, 5) for c in "ab" for y in (0, 1) for f in (0, 1, 2)]
+    df = spark.createDataFrame([k for k in kinds for _ in range(int(draw.integers(1, 40)) * (1 + 8 * (k[0] == 0)))], "x double, c string, label long, fold int")
+    features = [M.Feature("x", M.NUMERIC), M.Feature("c", M.CATEGORY)]
+    fit, seen = M.LogisticRegression.fit, []
+
+    def watched(self, rows):
+        fitted = fit(self, rows)
+        seen.append((rows.count(), fitted.coefficients.toArray()))
+        return fitted
+
+    monkeypatch.setattr(M.LogisticRegression, "fit", watched)
+    found = M.cross_validate(df, "label", features, [0.5], "fold", parallel=1)[0.5]
+    monkeypatch.undo()
+    for left_out, (rows, weights) in enumerate(seen):
+        model = M.fit(df.where(F.col("fold") != left_out), "label", M.LOGISTIC, "m", features=features, reg=0.5)
+        plain = [model.numeric_weights["x"], *[w for _, w in model.category_weights["c"]]]
+        assert rows == 24 and weights == pytest.approx(plain, rel=1e-3, abs=1e-4)
+        assert found[left_out] == pytest.approx(MET.classifier_summary(model, df.where(F.col("fold") == left_out))["roc_auc"])
+
+
+def test_auc_by_group_counts_pairs_over_many_ranges(spark):
+    draw = np.random.default_rng(2)
+    rows = [(g, float(draw.integers(0, 60)), float(draw.integers(0, 2)), float(draw.integers(1, 4))) for g in "ab" for _ in range(300)] + [("one class", 0.5, 1.0, 1.0)]
+    found = MET.roc_auc_by_group(spark.createDataFrame(rows, "g string, p double, y double, n double"), "g", "y", "p", "n")
+    for g in "ab":
+        good, bad = ([(p, n) for h, p, y, n in rows if h == g and y == value] for value in (1.0, 0.0))
+        won = sum(n * m * ((p > q) + (p == q) / 2) for p, n in good for q, m in bad)
+        assert found[g] == pytest.approx(won / sum(n for _, n in good) / sum(m for _, m in bad))
+    assert found["one class"] is None
+
+
 def test_tuning_stores_the_chosen_model(spark):
     base = dataset("sf0.01")
     rows = web.return_model_tuning(spark, base).collect()
