@@ -122,7 +122,8 @@ def means_resampled(rows: DataFrame, values: list[str], unit: Column, resamples:
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 unit_hash, *found = (c.to_numpy(zero_copy_only=False) for c in batch.slice(start, SLICE_ROWS).columns)
-                sums += np.stack([np.ones(len(unit_hash)), *found]) @ unit_counts(unit_hash, resamples).astype(np.float64)
+                counts = unit_counts(unit_hash, resamples).astype(np.float64)
+                sums += np.stack([v @ counts for v in (np.ones(len(unit_hash)), *found)])  # one by one, so that equal values round alike
         yield pa.RecordBatch.from_arrays(
             [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([sums.ravel()], pa.list_(pa.float64()))], ["task", "sums"])
 
