@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabula.operators.prep import distinct_for_layout, split_valid
-from tabula.plans.web import session_rules
+from tabula.plans.web import SESSIONS_PER_FILE, session_rules
 from tabula.sources.store import Store
 from tabula.streaming.sessions import row_fingerprint
 
@@ -20,7 +20,7 @@ def shard_states(sessions: DataFrame) -> DataFrame:
     return prints.groupBy("table_suffix").agg(F.count(F.lit(1)).alias("rows"), F.concat_ws("-", half(1), half(17)).alias("digest"))
 
 
-def refresh_sessions(store: Store, export: DataFrame, rows_per_file: int = 200_000) -> DataFrame:
+def refresh_sessions(store: Store, export: DataFrame, rows_per_file: int = SESSIONS_PER_FILE) -> DataFrame:
     """Bring table ``sessions`` of ``store`` to the valid rows of ``export``, each once.
 
     New and changed shards are written, shards without a valid row are dropped and the others keep their files. Readers see

@@ -49,6 +49,15 @@ def test_a_full_load_drops_shards_that_left_the_export(spark, scratch):
     assert web.sessions_load(spark, scratch).count() == 5
 
 
+def test_a_loading_task_holds_a_bounded_number_of_sessions(spark, scratch):
+    # made-up sessions of one day, without hits
+    rows = spark.range(120_000).selectExpr("cast(id AS string) AS fullVisitorId", "id AS visitId", "'20170101' AS date", "'20170101' AS table_suffix")
+    missing = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in WEB_SESSIONS if f.name not in rows.columns]
+    rows.selectExpr("*", *missing).select(*WEB_SESSIONS.names).write.parquet(f"{scratch}/web_sessions.parquet")
+    per_file = [r["count"] for r in web.sessions_load(spark, scratch).groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 120_000 and max(per_file) <= 55_000
+
+
 def test_daily_totals_ignore_the_order_of_shards(spark, scratch):
     """Two made-up sessions differ only in where a NULL stands."""
     rows = [*ROWS, session("009", 9, "20170101", "20170103", "Spain", "Linux", None, 1), session("009", 9, "20170101", "20170103", "Spain", "Linux", 1)]
