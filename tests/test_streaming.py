@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -79,3 +80,19 @@ def test_daily_sales_counts_late_rows_in_their_day_and_repeats_once(spark, shard
     assert got == batch
     assert {r.date: (r.sessions, r.transactions, r.revenue)
             for r in S.daily_sales(spark, path, out, cp).collect()} == got
+
+
+def test_daily_sales_reads_stored_rows_of_the_arriving_dates_only(spark, scratch):
+    whole = spark.createDataFrame(ROWS, WEB_SESSIONS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins as those of large tables
+    try:
+        for shard in ("20170101", "20170103"):
+            whole.where(F.col("table_suffix") == shard).coalesce(1).write.mode("append").partitionBy("table_suffix").parquet(f"{scratch}/shards")
+            found = S.daily_sales(spark, f"{scratch}/shards", f"{scratch}/out", f"{scratch}/checkpoint").collect()
+            # damaged on purpose for the test: the stored rows of a day that gets no more sessions
+            for stored in glob.glob(f"{scratch}/out/rows/date=20170101/*/*.parquet"):
+                with open(stored, "wb") as file:
+                    file.write(b"not a table")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r["date"], r["sessions"]) for r in found) == [("20170101", 2), ("20170103", 1)]
